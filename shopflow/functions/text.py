@@ -20,4 +20,4 @@ def space_words(text: Column) -> Column:
 
     Inner double spaces give an empty word and an empty line gives one empty word.
     """
-    return F.split(F.regexp_replace(text, " +$", ""), " ", -1)
+    return F.split(F.regexp_replace(text, r" +\z", ""), " ", -1)

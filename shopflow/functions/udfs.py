@@ -8,7 +8,10 @@ never needs a whole large group in one Python worker.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -34,4 +37,6 @@ def weighted_mean(value: pd.Series, weight: pd.Series) -> float:
 
 def register_avg_amount(spark: SparkSession) -> None:
     """Register ``avg_amount(value, weight)``; ``avg_amount(x, 1)`` is the plain mean of x."""
+    # Ship the aggregate by value, so Python workers need not import this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.udf.register("avg_amount", weighted_mean)

@@ -185,3 +185,16 @@ def active_user_summary_job(spark, data_dir):
 
 def user_cart_skus_job(spark, data_dir):
     return carts_by_user(C.cart_additions(C.all_changes(spark, data_dir)))
+
+
+def cart_user_summary(adds: DataFrame, seconds: int = 10) -> DataFrame:
+    """Per window: users making their first cart addition of the UTC day (never zero)."""
+    from shopflow.operators.keyed import first_per_key
+    from shopflow.plans.traffic import windowed
+    days = adds.withColumn("day", F.to_date("ts"))
+    firsts = first_per_key(days, ["user_id", "day"], ["ts", "change_offset"], ["ts"])
+    return windowed(firsts, "ts", seconds, [], [F.count(F.lit(1)).alias("cart_add_uu_ct")])
+
+
+def cart_user_window_job(spark, data_dir):
+    return cart_user_summary(C.cart_additions(C.all_changes(spark, data_dir)))
