@@ -199,3 +199,76 @@ def bucketed_cart_pay_course_job(spark, data_dir):
     course, cart, pay = _tables(spark, data_dir)
     cart_t, pay_t = write_bucketed(spark, cart, pay, run_dir(spark, "bucketed_tables"))
     return bucketed_join(spark, cart_t, pay_t, course)
+
+
+# ---- reference SQL (DuckDB dialect, tables as views under their names) ------------------
+
+CART_SALES_DETAIL_SQL = """
+SELECT k.courseid, k.coursename, c.status, c.pointlistid, c.majorid, c.chapterid, c.chaptername,
+       c.edusubjectid, c.edusubjectname, c.teacherid, c.teachername, c.coursemanager, c.money,
+       k.orderid, k.discount, k.sellmoney, k.createtime, p.paymoney, p.createtime AS pay_createtime,
+       k.dt, k.dn
+FROM course_cart k
+LEFT JOIN sale_course c ON k.courseid = c.courseid AND k.dt = c.dt AND k.dn = c.dn
+LEFT JOIN course_pay p ON k.orderid = p.orderid AND k.dt = p.dt AND k.dn = p.dn
+"""
+
+BUCKETED_CART_PAY_COURSE_SQL = f"""
+SELECT courseid, coursename, orderid, sellmoney, paymoney, chaptername, money, dt, dn
+FROM ({CART_SALES_DETAIL_SQL})
+"""
+
+COURSE_SALES_DETAIL_SQL = """
+SELECT c.courseid, c.coursename, c.status, c.pointlistid, c.majorid, c.chapterid, c.chaptername,
+       c.edusubjectid, c.edusubjectname, c.teacherid, c.teachername, c.coursemanager, c.money,
+       k.orderid, k.discount, k.sellmoney, k.createtime, p.paymoney, p.createtime AS pay_createtime,
+       c.dt, c.dn
+FROM sale_course c
+LEFT JOIN course_cart k ON c.courseid = k.courseid
+LEFT JOIN course_pay p ON k.orderid = p.orderid
+"""
+
+COURSE_REVENUE_SQL = """
+SELECT c.courseid, c.coursename,
+       CAST(SUM(TRY_CAST(k.sellmoney AS DECIMAL(20,2))) AS DECIMAL(20,2)) AS revenue
+FROM course_cart k JOIN sale_course c ON k.courseid = c.courseid AND k.dt = c.dt AND k.dn = c.dn
+GROUP BY c.courseid, c.coursename
+"""
+
+DISCOUNTED_CART_COURSES_SQL = """
+SELECT k.orderid, k.courseid, k.discount, c.coursename, c.chaptername, k.dt, k.dn
+FROM course_cart k
+LEFT JOIN sale_course c ON k.courseid = c.courseid AND k.dt = c.dt AND k.dn = c.dn
+  AND TRY_CAST(k.discount AS DECIMAL(20,6)) < 1.0
+"""
+
+UNPAID_CART_ORDERS_SQL = """
+SELECT orderid, courseid, sellmoney, dt, dn FROM course_cart k
+WHERE NOT EXISTS (SELECT 1 FROM course_pay p WHERE p.orderid = k.orderid)
+"""
+
+PAID_CART_ORDERS_SQL = """
+SELECT orderid, courseid, sellmoney, dt, dn FROM course_cart
+WHERE orderid IN (SELECT orderid FROM course_pay)
+"""
+
+UNMATCHED_ORDERS_SQL = """
+SELECT orderid, 'cart' AS side FROM (SELECT DISTINCT orderid FROM course_cart) a
+WHERE NOT EXISTS (SELECT 1 FROM course_pay p WHERE p.orderid = a.orderid)
+UNION ALL
+SELECT orderid, 'pay' AS side FROM (SELECT DISTINCT orderid FROM course_pay) b
+WHERE NOT EXISTS (SELECT 1 FROM course_cart k WHERE k.orderid = b.orderid)
+"""
+
+TOP_COURSE_BY_BUYERS_SQL = """
+SELECT courseid, COUNT(DISTINCT orderid) AS order_count FROM course_cart
+GROUP BY courseid ORDER BY order_count DESC, courseid LIMIT 1
+"""
+
+COURSE_PAGE_SQL = """
+SELECT pos, orderid, courseid, createtime, sellmoney FROM (
+  SELECT row_number() OVER (ORDER BY createtime DESC NULLS LAST, orderid) AS pos,
+         orderid, courseid, createtime, sellmoney
+  FROM course_cart) t
+WHERE pos BETWEEN 21 AND 30
+"""

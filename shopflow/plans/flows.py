@@ -112,3 +112,48 @@ def flow_sorted_within_prefix_job(spark, data_dir):
 def routed_line_export_job(spark, data_dir):
     lines = read_table(spark, data_dir, "flow_lines").select("line")
     return routed_lines(spark, lines, run_dir(spark, "routed_lines"))
+
+
+# ---- reference SQL (DuckDB dialect) -----------------------------------------------------
+
+PARSE_FLOW_LOG_SQL = r"""
+WITH s AS (SELECT string_split(line, chr(9)) AS f FROM flow_lines),
+t AS (
+  SELECT CASE WHEN regexp_matches(f[1], '^\s*[+-]?\d+\s*$') THEN TRY_CAST(trim(f[1]) AS BIGINT) END AS id,
+         f[2] AS phone,
+         CASE WHEN regexp_matches(f[len(f) - 2], '^\s*[+-]?\d+\s*$') THEN TRY_CAST(trim(f[len(f) - 2]) AS BIGINT) END AS up,
+         CASE WHEN regexp_matches(f[len(f) - 1], '^\s*[+-]?\d+\s*$') THEN TRY_CAST(trim(f[len(f) - 1]) AS BIGINT) END AS down,
+         f[len(f)] AS status
+  FROM s WHERE len(f) >= 6)
+SELECT * FROM t WHERE up IS NOT NULL AND down IS NOT NULL
+"""
+
+FLOW_TOTALS_SQL = f"""
+SELECT phone, CAST(SUM(up) AS BIGINT) AS up_total, CAST(SUM(down) AS BIGINT) AS down_total,
+       CAST(SUM(up) + SUM(down) AS BIGINT) AS sum_total
+FROM ({PARSE_FLOW_LOG_SQL}) GROUP BY phone
+"""
+
+FLOW_SORTED_SQL = f"""
+SELECT row_number() OVER (ORDER BY sum_total DESC, up_total, phone) AS pos, phone, up_total,
+       down_total, sum_total
+FROM ({FLOW_TOTALS_SQL})
+"""
+
+FLOW_BY_PHONE_PREFIX_SQL = f"""
+SELECT CASE WHEN starts_with(phone, '136') THEN 0 WHEN starts_with(phone, '137') THEN 1
+            WHEN starts_with(phone, '138') THEN 2 WHEN starts_with(phone, '139') THEN 3 ELSE 4 END AS bucket,
+       phone, up_total, down_total, sum_total
+FROM ({FLOW_TOTALS_SQL})
+"""
+
+FLOW_SORTED_WITHIN_PREFIX_SQL = f"""
+SELECT bucket, row_number() OVER (PARTITION BY bucket ORDER BY sum_total DESC, up_total, phone) AS pos,
+       phone, up_total, down_total, sum_total
+FROM ({FLOW_BY_PHONE_PREFIX_SQL})
+"""
+
+ROUTED_LINE_EXPORT_SQL = """
+SELECT CASE WHEN contains(line, 'shop.example') THEN 'shop' ELSE 'other' END AS route, line
+FROM flow_lines
+"""

@@ -172,3 +172,97 @@ def click_area_lookup_job(spark, data_dir):
 
 def order_product_names_job(spark, data_dir):
     return ordered_products(_actions(spark, data_dir), _dims(spark, data_dir)[1])
+
+
+# ---- reference SQL (DuckDB dialect) -----------------------------------------------------
+
+_ID_LIST = r"""CASE WHEN {f} <> 'null'
+      AND list_bool_and(list_transform(string_split({f}, ','), lambda x: regexp_matches(x, '^\s*[+-]?\d+\s*$')))
+    THEN list_transform(string_split({f}, ','), lambda x: TRY_CAST(trim(x) AS BIGINT)) END"""
+
+PARSE_VISIT_ACTIONS_SQL = f"""
+WITH s AS (SELECT string_split(line, '_') AS f FROM visit_action_lines)
+SELECT TRY_CAST(f[1] AS DATE) AS date, TRY_CAST(f[2] AS BIGINT) AS user_id, f[3] AS session_id,
+       TRY_CAST(f[4] AS BIGINT) AS page_id,
+       TRY_STRPTIME(f[5], '%Y-%m-%d %H:%M:%S') AS action_time,
+       NULLIF(f[6], 'null') AS search_keyword,
+       CASE WHEN f[7] <> '-1' THEN TRY_CAST(f[7] AS BIGINT) END AS click_category_id,
+       CASE WHEN f[8] <> '-1' THEN TRY_CAST(f[8] AS BIGINT) END AS click_product_id,
+       {_ID_LIST.format(f="f[9]")} AS order_category_ids,
+       {_ID_LIST.format(f="f[10]")} AS order_product_ids,
+       {_ID_LIST.format(f="f[11]")} AS pay_category_ids,
+       {_ID_LIST.format(f="f[12]")} AS pay_product_ids,
+       TRY_CAST(f[13] AS BIGINT) AS city_id
+FROM s WHERE len(f) = 13
+"""
+
+CATEGORY_FUNNEL_SQL = f"""
+WITH p AS ({PARSE_VISIT_ACTIONS_SQL}),
+e AS (SELECT click_category_id AS c, 0 AS k FROM p
+      UNION ALL SELECT unnest(order_category_ids) AS c, 1 AS k FROM p
+      UNION ALL SELECT unnest(pay_category_ids) AS c, 2 AS k FROM p)
+SELECT c AS category_id, COUNT(*) FILTER (WHERE k = 0) AS click_count,
+       COUNT(*) FILTER (WHERE k = 1) AS order_count, COUNT(*) FILTER (WHERE k = 2) AS pay_count
+FROM e WHERE c IS NOT NULL GROUP BY c
+"""
+
+TOP_CATEGORIES_SQL = f"""
+WITH f AS ({CATEGORY_FUNNEL_SQL}),
+s AS (SELECT *, CAST(CAST(click_count * 2 + order_count * 3 + pay_count * 5 AS DECIMAL(21,0)) / 10
+                     AS DECIMAL(22,1)) AS score FROM f)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, category_id) AS INTEGER) AS rnk, category_id,
+       click_count, order_count, pay_count, score
+FROM s ORDER BY score DESC, category_id LIMIT 10
+"""
+
+_CLICKS = f"""
+SELECT ci.area, ci.city_name, pi.product_name, p.*
+FROM ({PARSE_VISIT_ACTIONS_SQL}) p
+JOIN city_info ci ON p.city_id = ci.city_id
+JOIN product_info pi ON p.click_product_id = pi.product_id
+WHERE p.click_product_id IS NOT NULL
+"""
+
+AREA_PRODUCT_CLICKS_SQL = f"""
+SELECT area, product_name, COUNT(*) AS click_count FROM ({_CLICKS}) GROUP BY area, product_name
+"""
+
+_HUNDREDTHS = "CAST(({n} * 20000 + {t}) // (2 * {t}) AS BIGINT)"
+_PCT = ("CAST({h} // 100 AS VARCHAR) || '.' || lpad(CAST({h} % 100 AS VARCHAR), 2, '0') || '%'")
+
+TOP_PRODUCTS_PER_AREA_SQL = f"""
+WITH c AS ({_CLICKS}),
+pc AS (SELECT area, product_name, city_name, COUNT(*) AS n FROM c GROUP BY area, product_name, city_name),
+tot AS (SELECT area, product_name, SUM(n) AS total FROM pc GROUP BY area, product_name),
+rk AS (SELECT pc.*, tot.total,
+              rank() OVER (PARTITION BY pc.area, pc.product_name ORDER BY n DESC) AS r
+       FROM pc JOIN tot USING (area, product_name)),
+txt AS (SELECT area, product_name,
+               string_agg(city_name || {_PCT.format(h=_HUNDREDTHS.format(n="n", t="total"))}, ','
+                          ORDER BY n DESC, city_name) FILTER (WHERE r <= 2) AS shown,
+               SUM(n) FILTER (WHERE r > 2) AS rest, MAX(total) AS total
+        FROM rk GROUP BY area, product_name),
+ranked AS (SELECT area, product_name, CAST(total AS BIGINT) AS click_count,
+                  CAST(rank() OVER (PARTITION BY area ORDER BY total DESC) AS INTEGER) AS rnk FROM tot)
+SELECT r.area, r.product_name, r.click_count, r.rnk,
+       CASE WHEN t.rest IS NULL THEN t.shown
+            ELSE t.shown || ',{OTHERS}' || {_PCT.format(h=_HUNDREDTHS.format(n="t.rest", t="t.total"))} END
+         AS city_remark
+FROM ranked r JOIN txt t USING (area, product_name) WHERE r.rnk <= 3
+"""
+
+CLICK_AREA_LOOKUP_SQL = f"""
+SELECT p.user_id, p.session_id, p.action_time, p.click_category_id, p.click_product_id, p.city_id,
+       ci.city_name, ci.area
+FROM ({PARSE_VISIT_ACTIONS_SQL}) p LEFT JOIN city_info ci ON p.city_id = ci.city_id
+WHERE p.click_product_id IS NOT NULL
+"""
+
+ORDER_PRODUCT_NAMES_SQL = f"""
+WITH e AS (SELECT session_id, action_time,
+                  CAST(generate_subscripts(order_product_ids, 1) - 1 AS INTEGER) AS position,
+                  unnest(order_product_ids) AS product_id
+           FROM ({PARSE_VISIT_ACTIONS_SQL}) WHERE order_product_ids IS NOT NULL)
+SELECT e.session_id, e.action_time, e.position, e.product_id, pi.product_name
+FROM e LEFT JOIN product_info pi ON e.product_id = pi.product_id
+"""

@@ -35,3 +35,15 @@ def word_count_job(spark, data_dir):
 def word_count_export_job(spark, data_dir):
     counts = word_counts(read_table(spark, data_dir, "documents"))
     return export_counts(spark, counts, run_dir(spark, "word_count_export"))
+
+
+# Reference SQL (DuckDB dialect).
+WORD_COUNT_SQL = """
+WITH l AS (SELECT unnest(string_split(text, chr(10))) AS line FROM documents WHERE text IS NOT NULL),
+w AS (SELECT unnest(string_split(regexp_replace(line, ' +$', ''), ' ')) AS word FROM l)
+SELECT word, COUNT(*) AS word_count FROM w GROUP BY word
+"""
+
+WORD_COUNT_TEXT_EXPORT_SQL = f"""
+SELECT word || chr(9) || CAST(word_count AS VARCHAR) AS line FROM ({WORD_COUNT_SQL})
+"""
