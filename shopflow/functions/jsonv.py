@@ -7,36 +7,38 @@ number", "common is an object") are checked without a second parse or Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def parse_single_object(line: Column) -> Column:
-    """VARIANT of ``line`` when it is exactly one JSON object, else NULL.
+def with_parsed(df: DataFrame, line_col: str = "line", name: str = "v") -> DataFrame:
+    """Add ``name``: the VARIANT of the line when it is exactly one JSON object, else NULL.
 
     The parser stops after the first complete value, so the line is wrapped in an
     array: trailing text (a second object, a stray brace) then breaks the parse or
     yields a second element.  Leading byte-order marks and blank lines fail too.
+
+    The parse is produced by a generator over a one-element array.  Filters on
+    fields of the value cannot be pushed beneath a generator, so each line is
+    parsed exactly once instead of once per predicate.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    first = items.getItem(0)
-    return F.when((F.size(items) == 1) & is_object(first), first)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")))
+    out = df.select("*", F.explode(F.array(wrapped)).alias("_wrapped"))
+    first = F.try_variant_get(F.col("_wrapped"), "$[0]", "variant")
+    single = F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
+    return out.withColumn(name, F.when(single & is_object(first), first)).drop("_wrapped")
 
 
 def json_type(value: Column) -> Column:
-    """Type name of a VARIANT value: OBJECT<...>, ARRAY<...>, STRING, BIGINT, VOID..."""
+    """Type name of a scalar VARIANT value: STRING, BIGINT, DECIMAL(p,s), VOID..."""
     return F.schema_of_variant(value)
 
 
 def is_object(value: Column) -> Column:
-    return F.coalesce(F.startswith(json_type(value), F.lit("OBJECT<")), F.lit(False))
-
-
-def is_array(value: Column) -> Column:
-    return F.coalesce(F.startswith(json_type(value), F.lit("ARRAY<")), F.lit(False))
+    """True for a JSON object; a cast to a struct looks up one key, it does not walk the object."""
+    return F.try_variant_get(value, "$", "struct<_probe:string>").isNotNull()
 
 
 def is_string(value: Column) -> Column:

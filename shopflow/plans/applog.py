@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopflow.functions import jsonv as J
 from shopflow.functions.timefmt import day_of
 from shopflow.operators.keyed import first_per_key
+from shopflow.operators.stage import stage
 from shopflow.session import use_utc
 from shopflow.sources.tables import read_table
 
@@ -26,8 +27,7 @@ def parse_log(raw: DataFrame) -> DataFrame:
     Valid: the unchanged line is one JSON object whose ``common`` is an object
     holding ``mid`` as a non-empty string, and whose ``ts`` is a JSON whole number.
     """
-    v = J.parse_single_object(F.col("line"))
-    df = raw.select("log_offset", "log_partition", "arrival_ts", "line", v.alias("v"))
+    df = J.with_parsed(raw.select("log_offset", "log_partition", "arrival_ts", "line"))
     mid = J.field(F.col("v"), "$.common.mid")
     valid = (F.col("v").isNotNull()
              & J.is_object(J.field(F.col("v"), "$.common"))
@@ -114,10 +114,11 @@ def _slim_records(raw: DataFrame, extra: dict) -> DataFrame:
     """Valid records, each once, with the device fields and ``extra`` columns read from ``v``.
 
     Fields are extracted before the de-duplicating shuffle, so it moves typed narrow
-    rows, and the same exchange feeds both the output rows and the first-visit table.
+    rows; the result is staged once and feeds both the output rows and the
+    first-visit table without a second parse.
     """
     records = valid_records(raw)
-    return records.select(*_BASE, *[c.alias(k) for k, c in extra.items()]).dropDuplicates(KEY)
+    return stage(records.select(*_BASE, *[c.alias(k) for k, c in extra.items()]).dropDuplicates(KEY))
 
 
 def _with_repair(records: DataFrame, rows: DataFrame) -> DataFrame:

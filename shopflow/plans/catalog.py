@@ -193,35 +193,35 @@ def cart_first_rows(changes: DataFrame) -> DataFrame:
 # ---- jobs ------------------------------------------------------------------------------
 
 def sku_attribute_sets_job(spark, data_dir):
-    return attribute_sets(C.catalog_changes(spark, data_dir))
+    return attribute_sets(C.records(spark, data_dir, ("catalog",)))
 
 
 def sku_order_window_job(spark, data_dir):
-    changes = C.all_changes(spark, data_dir)
+    changes = C.records(spark, data_dir)
     return sku_order_summary(C.order_wide(changes), sku_names(changes))
 
 
 def top_visitors_per_brand_job(spark, data_dir):
     pages = applog.page_rows(read_table(spark, data_dir, "app_log"))
-    return brand_top_visitors(pages, skus(C.catalog_changes(spark, data_dir)))
+    return brand_top_visitors(pages, skus(C.records(spark, data_dir, ("catalog",))))
 
 
 def above_average_all_categories_job(spark, data_dir):
-    changes = C.all_changes(spark, data_dir)
+    changes = C.records(spark, data_dir)
     return above_category_average(C.order_wide(changes), skus(changes))
 
 
 def province_source_grid_job(spark, data_dir):
-    changes = C.all_changes(spark, data_dir)
+    changes = C.records(spark, data_dir)
     return province_source_counts(changes, C.order_wide(changes))
 
 
 def distinct_user_skus_job(spark, data_dir):
-    return C.order_wide(C.all_changes(spark, data_dir)).select("user_id", "sku_id").distinct()
+    return C.order_wide(C.records(spark, data_dir)).select("user_id", "sku_id").distinct()
 
 
 def cart_or_order_skus_job(spark, data_dir):
-    changes = C.all_changes(spark, data_dir)
+    changes = C.records(spark, data_dir)
     carts = C.cart_additions(changes).select("sku_id")
     orders = C.order_wide(changes).select("sku_id")
     return carts.union(orders).filter(F.col("sku_id").isNotNull()).distinct()

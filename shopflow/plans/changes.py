@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import jsonv as J
 from shopflow.operators.keyed import latest_per_key
+from shopflow.operators.stage import stage
 from shopflow.session import use_utc
 from shopflow.sources.tables import read_table
 
@@ -22,9 +23,8 @@ MARKERS = ["bootstrap-start", "bootstrap-complete"]
 
 def parse_changes(changes: DataFrame, source: str) -> DataFrame:
     """Raw change rows of one source with ``v``, table, type, ts (s), data, old and flags."""
-    v = J.parse_single_object(F.col("line"))
-    df = changes.select(F.lit(source).alias("source"), "change_offset", "arrival_ts", "line",
-                        v.alias("v"))
+    df = J.with_parsed(changes.select(F.lit(source).alias("source"), "change_offset", "arrival_ts",
+                                      "line"))
     v = F.col("v")
     table_ok = J.is_string(J.field(v, "$.table"))
     type_ok = J.is_string(J.field(v, "$.type"))
@@ -70,15 +70,33 @@ def usable(changes: DataFrame) -> DataFrame:
     return changes.filter(F.col("well_formed") & ~F.col("type").isin(MARKERS))
 
 
-def table_changes(changes: DataFrame, table: str, columns: dict[str, Column],
+def usable_records(changes: DataFrame) -> DataFrame:
+    """Usable records, each once: source, change_offset, table, type, ts, data, old.
+
+    Staged once per job, so the tables a job reads (orders, details, activities,
+    dictionary...) all come from one parse of the change log.
+    """
+    rows = usable(changes).select("source", "change_offset", "table", "type", "ts", "data", "old")
+    return stage(rows.dropDuplicates(KEY))
+
+
+def records(spark: SparkSession, data_dir: str, sources: tuple[str, ...] = ("biz", "catalog")) -> DataFrame:
+    """Staged usable records of the named sources ('biz', 'catalog')."""
+    parsed = None
+    for source in sources:
+        one = biz_changes(spark, data_dir) if source == "biz" else catalog_changes(spark, data_dir)
+        parsed = one if parsed is None else parsed.unionByName(one)
+    return usable_records(parsed)
+
+
+def table_changes(recs: DataFrame, table: str, columns: dict[str, Column],
                   types: list[str] | None = None) -> DataFrame:
-    """One table's usable records, each once, with payload ``columns`` read from ``data``."""
-    rows = usable(changes).filter(F.col("table") == table)
+    """One table's records (from :func:`records`) with payload ``columns`` read from ``data``."""
+    rows = recs.filter(F.col("table") == table)
     if types:
         rows = rows.filter(F.col("type").isin(types))
-    rows = rows.select("source", "change_offset", "type", "ts",
+    return rows.select("source", "change_offset", "type", "ts",
                        *[c.alias(k) for k, c in columns.items()])
-    return rows.dropDuplicates(KEY)
 
 
 def current_state(rows: DataFrame, key: str = "id", keep_deleted: bool = False,
@@ -255,8 +273,8 @@ def change_quarantine_job(spark, data_dir):
 
 
 def cart_add_fact_job(spark, data_dir):
-    return cart_additions(all_changes(spark, data_dir))
+    return cart_additions(records(spark, data_dir))
 
 
 def order_wide_detail_job(spark, data_dir):
-    return order_wide(all_changes(spark, data_dir)).select(*WIDE_COLUMNS)
+    return order_wide(records(spark, data_dir)).select(*WIDE_COLUMNS)

@@ -81,7 +81,7 @@ WIDE_CHANGELOG_SCHEMA = ("id BIGINT, order_id BIGINT, order_status STRING, oi_ts
 
 
 def order_wide_changelog_job(spark, data_dir):
-    joined = C.order_wide(C.all_changes(spark, data_dir), newest_only=False)
+    joined = C.order_wide(C.records(spark, data_dir), newest_only=False)
     value = F.to_json(F.struct("id", "order_id", "order_status", F.unix_millis("oi_ts").alias("oi_ts"),
                                "split_total_amount"))
     seq = F.struct("oi_ts_s", "oi_offset", "a_offset", "c_offset")
@@ -93,7 +93,7 @@ def order_wide_changelog_job(spark, data_dir):
 
 
 def cart_first_load_job(spark, data_dir):
-    rows = K.cart_first_rows(C.all_changes(spark, data_dir))
+    rows = K.cart_first_rows(C.records(spark, data_dir))
     path = run_dir(spark, "cart_info_full")
     partition_overwrite(rows, path, ["dt"])
     back = spark.read.parquet(path)
@@ -102,7 +102,7 @@ def cart_first_load_job(spark, data_dir):
 
 
 def dim_sku_snapshot_job(spark, data_dir, day: str = "2026-03-14"):
-    snap = K.sku_snapshot(C.catalog_changes(spark, data_dir), day)
+    snap = K.sku_snapshot(C.records(spark, data_dir, ("catalog",)), day)
     path = run_dir(spark, "dim_sku")
     partition_overwrite(snap, path, ["dt"])
     back = spark.read.parquet(path).filter(F.col("dt") == F.lit(day).cast("date"))

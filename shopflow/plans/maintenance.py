@@ -119,12 +119,12 @@ def constraint_report(orders: DataFrame, details: DataFrame) -> DataFrame:
 # ---- jobs ------------------------------------------------------------------------------
 
 def order_status_update_job(spark, data_dir):
-    orders = C.current_orders(C.biz_changes(spark, data_dir))
+    orders = C.current_orders(C.records(spark, data_dir, ("biz",)))
     return write_version(spark, order_status_rewrite(orders), "order_info")
 
 
 def cancelled_order_purge_job(spark, data_dir):
-    changes = C.biz_changes(spark, data_dir)
+    changes = C.records(spark, data_dir, ("biz",))
     orders = C.current_orders(changes)
     details = C.current_details(changes).select("id", "order_id", "sku_id", "sku_num")
     kept, rest = purge_cancelled(orders, details)
@@ -133,12 +133,12 @@ def cancelled_order_purge_job(spark, data_dir):
 
 
 def cart_schema_evolve_job(spark, data_dir):
-    carts = C.current_state(C.cart_changes(C.biz_changes(spark, data_dir)))
+    carts = C.current_state(C.cart_changes(C.records(spark, data_dir, ("biz",))))
     return write_version(spark, evolve_cart(carts), "cart_info")
 
 
 def order_constraint_report_job(spark, data_dir):
-    changes = C.biz_changes(spark, data_dir)
+    changes = C.records(spark, data_dir, ("biz",))
     return constraint_report(C.current_orders(changes), C.current_details(changes))
 
 
@@ -150,7 +150,7 @@ def user_dim_append_job(spark, data_dir, cutoff: str = "2026-03-08"):
     defaults filled and fresh ids generated after the table's largest id.
     """
     from shopflow.plans.catalog import day_end_ts
-    users = C.user_changes(C.biz_changes(spark, data_dir))
+    users = C.user_changes(C.records(spark, data_dir, ("biz",)))
     cut = day_end_ts(cutoff)
     table = C.current_state(users, as_of_ts=cut).select("id", "name", "login_name", "user_level",
                                                         "gender", "birthday", "create_time")

@@ -13,7 +13,7 @@ from shopflow.sources.tables import read_table
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.current_orders(C.biz_changes(spark, data_dir))
+    return C.current_orders(C.records(spark, data_dir, ("biz",)))
 
 
 def _created(col: str = "create_time"):
@@ -174,17 +174,17 @@ def avg_order_amount_job(spark, data_dir):
 
 
 def user_label_job(spark, data_dir):
-    return user_labels(spark, C.current_users(C.biz_changes(spark, data_dir)))
+    return user_labels(spark, C.current_users(C.records(spark, data_dir, ("biz",))))
 
 
 def active_user_summary_job(spark, data_dir):
     pages = applog.page_rows(read_table(spark, data_dir, "app_log"))
-    users = C.current_users(C.biz_changes(spark, data_dir))
+    users = C.current_users(C.records(spark, data_dir, ("biz",)))
     return active_summary(user_ages(pages, users))
 
 
 def user_cart_skus_job(spark, data_dir):
-    return carts_by_user(C.cart_additions(C.all_changes(spark, data_dir)))
+    return carts_by_user(C.cart_additions(C.records(spark, data_dir)))
 
 
 def cart_user_summary(adds: DataFrame, seconds: int = 10) -> DataFrame:
@@ -197,4 +197,4 @@ def cart_user_summary(adds: DataFrame, seconds: int = 10) -> DataFrame:
 
 
 def cart_user_window_job(spark, data_dir):
-    return cart_user_summary(C.cart_additions(C.all_changes(spark, data_dir)))
+    return cart_user_summary(C.cart_additions(C.records(spark, data_dir)))
