@@ -28,13 +28,16 @@ def parse_log(raw: DataFrame) -> DataFrame:
     holding ``mid`` as a non-empty string, and whose ``ts`` is a JSON whole number.
     """
     df = J.with_parsed(raw.select("log_offset", "log_partition", "arrival_ts", "line"))
-    mid = J.field(F.col("v"), "$.common.mid")
-    valid = (F.col("v").isNotNull()
-             & J.is_object(J.field(F.col("v"), "$.common"))
-             & J.is_string(mid)
-             & (F.coalesce(J.text(F.col("v"), "$.common.mid"), F.lit("")) != "")
-             & J.is_integer(J.field(F.col("v"), "$.ts")))
-    return df.withColumn("valid", valid)
+    return df.withColumn("valid", parse_validity(F.col("v")))
+
+
+def parse_validity(v):
+    """True for a parsed record with an object ``common`` holding a non-empty string mid and a whole ``ts``."""
+    return (v.isNotNull()
+            & J.is_object(J.field(v, "$.common"))
+            & J.is_string(J.field(v, "$.common.mid"))
+            & (F.coalesce(J.text(v, "$.common.mid"), F.lit("")) != "")
+            & J.is_integer(J.field(v, "$.ts")))
 
 
 def dirty_records(raw: DataFrame) -> DataFrame:
@@ -56,16 +59,20 @@ def _common(v):
 
 def valid_records(raw: DataFrame) -> DataFrame:
     """Valid records with ``v``, their device fields, event time and record kind (not deduplicated)."""
+    return typed_records(parse_log(raw).filter("valid"))
+
+
+def typed_records(parsed: DataFrame) -> DataFrame:
+    """Device fields, event time, UTC day and record kind of parsed valid records."""
     v = F.col("v")
-    parsed = parse_log(raw).filter("valid")
     cols = {k: c for k, c in _common(v).items()}
     cols["ts_ms"] = J.whole_number(v, "$.ts")
     cols["has_start"] = J.is_object(J.field(v, "$.start"))
     cols["has_page"] = J.is_object(J.field(v, "$.page"))
-    parsed = parsed.select("log_offset", "log_partition", "line", "v",
-                           *[c.alias(k) for k, c in cols.items()])
-    return (parsed.withColumn("event_ts", F.timestamp_millis("ts_ms"))
-                  .withColumn("day", day_of(F.col("event_ts"))))
+    out = parsed.select("log_offset", "log_partition", "line", "v",
+                        *[c.alias(k) for k, c in cols.items()])
+    return (out.withColumn("event_ts", F.timestamp_millis("ts_ms"))
+               .withColumn("day", day_of(F.col("event_ts"))))
 
 
 def device_first_visit(records: DataFrame) -> DataFrame:
@@ -160,8 +167,12 @@ def start_rows(raw: DataFrame) -> DataFrame:
 
 def error_rows(raw: DataFrame) -> DataFrame:
     """The error output: every valid record whose err is an object, start or page alike."""
+    return error_rows_from(valid_records(raw))
+
+
+def error_rows_from(records: DataFrame) -> DataFrame:
     v = F.col("v")
-    records = valid_records(raw).filter(J.is_object(J.field(v, "$.err")))
+    records = records.filter(J.is_object(J.field(v, "$.err")))
     kind = (F.when(F.col("has_start"), F.lit("start"))
              .when(F.col("has_page"), F.lit("page")).otherwise(F.lit("other")))
     return records.select(
@@ -170,9 +181,9 @@ def error_rows(raw: DataFrame) -> DataFrame:
         J.text(v, "$.err.msg").alias("msg"), "event_ts").dropDuplicates(KEY)
 
 
-def _array_rows(raw: DataFrame, path: str, index_col: str) -> DataFrame:
+def _array_rows(records: DataFrame, path: str, index_col: str) -> DataFrame:
     v = F.col("v")
-    records = valid_records(raw).filter(~F.col("has_start"))
+    records = records.filter(~F.col("has_start"))
     items = F.try_variant_get(v, path, "array<variant>")
     exploded = records.select("log_offset", "log_partition", "mid", "uid",
                               J.text(v, "$.page.page_id").alias("page_id"),
@@ -183,7 +194,11 @@ def _array_rows(raw: DataFrame, path: str, index_col: str) -> DataFrame:
 
 def action_rows(raw: DataFrame) -> DataFrame:
     """One row per action object of a non-start record; its own ts, not the record's."""
-    rows = _array_rows(raw, "$.actions", "action_index")
+    return action_rows_from(valid_records(raw))
+
+
+def action_rows_from(records: DataFrame) -> DataFrame:
+    rows = _array_rows(records, "$.actions", "action_index")
     e = F.col("e")
     return rows.select(
         "log_offset", "log_partition", F.col("action_index").cast("int").alias("action_index"),
@@ -196,7 +211,11 @@ def action_rows(raw: DataFrame) -> DataFrame:
 
 def display_rows(raw: DataFrame) -> DataFrame:
     """One row per display object of a non-start record, with the record's time."""
-    rows = _array_rows(raw, "$.displays", "display_index")
+    return display_rows_from(valid_records(raw))
+
+
+def display_rows_from(records: DataFrame) -> DataFrame:
+    rows = _array_rows(records, "$.displays", "display_index")
     e = F.col("e")
     return rows.select(
         "log_offset", "log_partition", F.col("display_index").cast("int").alias("display_index"),
