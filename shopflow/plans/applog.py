@@ -16,7 +16,7 @@ from shopflow.functions.timefmt import day_of
 from shopflow.operators.keyed import first_per_key
 from shopflow.operators.stage import stage
 from shopflow.session import use_utc
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import read_table, spread
 
 KEY = ["log_partition", "log_offset"]
 
@@ -27,7 +27,7 @@ def parse_log(raw: DataFrame) -> DataFrame:
     Valid: the unchanged line is one JSON object whose ``common`` is an object
     holding ``mid`` as a non-empty string, and whose ``ts`` is a JSON whole number.
     """
-    df = J.with_parsed(raw.select("log_offset", "log_partition", "arrival_ts", "line"))
+    df = J.with_parsed(spread(raw.select("log_offset", "log_partition", "arrival_ts", "line")))
     return df.withColumn("valid", parse_validity(F.col("v")))
 
 

@@ -15,16 +15,19 @@ from shopflow.functions import jsonv as J
 from shopflow.operators.keyed import latest_per_key
 from shopflow.operators.stage import stage
 from shopflow.session import use_utc
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import read_table, spread
 
 KEY = ["source", "change_offset"]
 MARKERS = ["bootstrap-start", "bootstrap-complete"]
 
 
-def parse_changes(changes: DataFrame, source: str) -> DataFrame:
-    """Raw change rows of one source with ``v``, table, type, ts (s), data, old and flags."""
-    df = J.with_parsed(changes.select(F.lit(source).alias("source"), "change_offset", "arrival_ts",
-                                      "line"))
+def parse_changes(changes: DataFrame, source: str | None) -> DataFrame:
+    """Raw change rows with ``v``, table, type, ts (s), data, old and flags.
+
+    ``source`` tags the rows ('biz' or 'catalog'); None keeps an existing ``source`` column.
+    """
+    tag = F.col("source") if source is None else F.lit(source).alias("source")
+    df = J.with_parsed(spread(changes.select(tag, "change_offset", "arrival_ts", "line")))
     v = F.col("v")
     table_ok = J.is_string(J.field(v, "$.table"))
     type_ok = J.is_string(J.field(v, "$.type"))

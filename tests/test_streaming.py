@@ -61,3 +61,17 @@ def test_keyword_summary_stream_equals_batch(spark):
     stream = log_split.log_stream(spark, f"{data}/app_log*.parquet", raw.schema)
     got = windows.run_keyword_summary(spark, stream, f"{base}/out", f"{base}/ck")
     _same(got, traffic.keyword_window_job(spark, data))
+
+
+def test_dimension_upsert_stream_equals_batch(spark):
+    from shopflow.plans import changes, dims
+    from shopflow.streaming import dim_upsert
+    data = os.path.join(data_root(), "sf0.01")
+    schema = read_table(spark, data, "biz_changes").schema
+    base = tempfile.mkdtemp(prefix="dims-")
+    stream = dim_upsert.change_stream(spark, {"biz": f"{data}/biz_changes*.parquet",
+                                              "catalog": f"{data}/catalog_changes*.parquet"}, schema)
+    config = lambda: read_table(spark, data, "table_config")
+    dim_upsert.start_dim_upsert(spark, stream, config, f"{base}/out", f"{base}/ck").awaitTermination()
+    want = dims.upserted(changes.all_changes(spark, data), read_table(spark, data, "table_config"))
+    _same(dim_upsert.read_dimensions(spark, f"{base}/out"), want)
