@@ -13,6 +13,9 @@ from shopflow.sources.tables import read_table
 
 ATTR_FIELDS = ["attr_id", "value_id", "attr_name", "value_name"]
 SALE_ATTR_FIELDS = ["sale_attr_id", "sale_attr_value_id", "sale_attr_name", "sale_attr_value_name"]
+ATTR_SET_TYPE = "array<struct<attr_id:bigint,value_id:bigint,attr_name:string,value_name:string>>"
+SALE_ATTR_SET_TYPE = ("array<struct<sale_attr_id:bigint,sale_attr_value_id:bigint,"
+                      "sale_attr_name:string,sale_attr_value_name:string>>")
 
 
 def _state(changes: DataFrame, table: str, columns: dict, keep_deleted: bool,
@@ -78,11 +81,12 @@ def attribute_sets(changes: DataFrame, as_of_ts: int | None = None) -> DataFrame
     s = sale.filter(F.col("sku_id").isNotNull()).groupBy("sku_id").agg(
         F.sort_array(F.collect_set(F.struct(*SALE_ATTR_FIELDS))).alias("sku_sale_attr_values"))
     out = a.join(s, "sku_id", "full")
-    empty_a = F.array().cast("array<struct<attr_id:bigint,value_id:bigint,attr_name:string,value_name:string>>")
-    empty_s = F.array().cast("array<struct<sale_attr_id:bigint,sale_attr_value_id:bigint,"
-                             "sale_attr_name:string,sale_attr_value_name:string>>")
-    return out.select("sku_id", F.coalesce("sku_attr_values", empty_a).alias("sku_attr_values"),
-                      F.coalesce("sku_sale_attr_values", empty_s).alias("sku_sale_attr_values"))
+    return out.select("sku_id", _or_empty("sku_attr_values", ATTR_SET_TYPE),
+                      _or_empty("sku_sale_attr_values", SALE_ATTR_SET_TYPE))
+
+
+def _or_empty(col: str, array_type: str):
+    return F.coalesce(F.col(col), F.array().cast(array_type)).alias(col)
 
 
 def day_end_ts(day: str) -> int:
@@ -102,14 +106,10 @@ def sku_snapshot(changes: DataFrame, day: str = "2026-03-14") -> DataFrame:
     base = sku_names(changes, keep_deleted=False, as_of_ts=cut)
     sets = attribute_sets(changes, as_of_ts=cut)
     out = base.join(sets, "sku_id", "left")
-    empty = attribute_sets(changes).schema
-    out = out.select(
+    return out.select(
         F.col("sku_id").alias("id"), *SNAPSHOT_COLUMNS[1:17],
-        F.coalesce("sku_attr_values", F.array().cast(empty["sku_attr_values"].dataType)).alias("sku_attr_values"),
-        F.coalesce("sku_sale_attr_values", F.array().cast(empty["sku_sale_attr_values"].dataType))
-         .alias("sku_sale_attr_values"),
+        _or_empty("sku_attr_values", ATTR_SET_TYPE), _or_empty("sku_sale_attr_values", SALE_ATTR_SET_TYPE),
         F.lit(day).cast("date").alias("dt"))
-    return out
 
 
 def sku_order_summary(wide: DataFrame, names: DataFrame, seconds: int = 10) -> DataFrame:

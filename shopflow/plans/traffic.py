@@ -248,12 +248,92 @@ def login_window_job(spark, data_dir):
     return login_summary(_pages(spark, data_dir))
 
 
+def item_log_rows(raw: DataFrame) -> DataFrame:
+    """The item logs of :func:`item_logs` from one parse of the log.
+
+    Page items, display items and actions are read from each record in the same
+    pass and staged once; the three log kinds are then projections of that.
+    """
+    from shopflow.functions import jsonv as J
+    from shopflow.operators.stage import stage
+    v = F.col("v")
+
+    def elements(path, fields):
+        items = F.try_variant_get(v, path, "array<variant>")
+        return F.transform(items, lambda e: F.struct(J.is_object(e).alias("ok"), *[f(e).alias(n) for n, f in fields]))
+
+    records = applog.valid_records(raw).filter(~F.col("has_start")).select(
+        *applog.KEY, "has_page", "event_ts",
+        J.text(v, "$.page.item").alias("item"), J.text(v, "$.page.item_type").alias("item_type"),
+        elements("$.displays", [("item", lambda e: J.text(e, "$.item"))]).alias("displays"),
+        elements("$.actions", [("action_id", lambda e: J.text(e, "$.action_id")),
+                               ("item", lambda e: J.text(e, "$.item")),
+                               ("item_type", lambda e: J.text(e, "$.item_type")),
+                               ("ts", lambda e: J.whole_number(e, "$.ts"))]).alias("actions"))
+    records = stage(records.dropDuplicates(applog.KEY))
+    buys = records.filter(F.col("has_page") & (F.col("item_type") == "sku_ids")).select(
+        F.lit("buy").alias("log_name"), F.col("event_ts").alias("ts"),
+        F.explode(F.split("item", ",", -1)).alias("item_id"))
+    shown = records.select("event_ts", F.explode("displays").alias("d")).filter("d.ok")
+    refresh = shown.select(F.lit("refresh").alias("log_name"), F.col("event_ts").alias("ts"),
+                           F.col("d.item").alias("item_id"))
+    acted = records.select(F.explode("actions").alias("a")).filter(
+        F.col("a.ok") & (F.col("a.item_type") == "sku_id"))
+    acts = acted.select(F.col("a.action_id").alias("log_name"),
+                        F.timestamp_millis("a.ts").alias("ts"), F.col("a.item").alias("item_id"))
+    logs = buys.unionByName(refresh).unionByName(acts).withColumn("item_id", F.trim("item_id"))
+    return logs.filter((F.col("item_id") != "") & F.col("ts").isNotNull())
+
+
 def item_action_window_job(spark, data_dir):
     use_utc(spark)
-    raw = read_table(spark, data_dir, "app_log")
-    logs = item_logs(applog.page_rows(raw), applog.display_rows(raw), applog.action_rows(raw))
-    return item_action_summary(logs)
+    return item_action_summary(item_log_rows(read_table(spark, data_dir, "app_log")))
 
 
 def approx_daily_visitors_job(spark, data_dir):
     return daily_visitor_estimate(_pages(spark, data_dir))
+
+
+# ---- further summaries -------------------------------------------------------------------
+
+def visitor_retention(raw: DataFrame, days: int = 7) -> DataFrame:
+    """Per first-visit cohort day: new devices and how many came back on each of the next ``days`` days.
+
+    A device's cohort is its repaired first-visit day.  Activity is the distinct
+    (device, day) set, so a device sending a huge share of records adds only one row
+    per active day before the join to its cohort.
+    """
+    from shopflow.operators.stage import stage
+    records = stage(applog.valid_records(raw).select("mid", "ts_ms", *applog.KEY, "day", "is_new_sent")
+                    .dropDuplicates(applog.KEY))
+    firsts = applog.device_first_visit(records)
+    active = records.select("mid", "day").distinct()
+    back = (active.join(firsts, "mid").withColumn("offset", F.datediff("day", "first_visit_day"))
+                  .filter(F.col("offset").between(1, days)))
+    returned = back.groupBy("first_visit_day", "offset").agg(F.count(F.lit(1)).alias("retained_devices"))
+    cohorts = firsts.groupBy("first_visit_day").agg(F.count(F.lit(1)).alias("new_devices"))
+    grid = cohorts.select("first_visit_day", "new_devices", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("offset"))
+    out = grid.join(returned, ["first_visit_day", "offset"], "left")
+    kept = F.coalesce("retained_devices", F.lit(0)).cast("bigint")
+    return out.select("first_visit_day", F.col("offset").cast("int").alias("day_offset"), "new_devices",
+                      kept.alias("retained_devices"),
+                      F.round(kept / F.col("new_devices"), 4).alias("retention_rate"))
+
+
+def top_transitions(pages: DataFrame, n: int = 10) -> DataFrame:
+    """Per UTC day, the ``n`` most frequent (previous page -> page) moves, ties kept."""
+    from shopflow.operators.ranking import top_n_with_ties
+    moves = pages.filter(F.col("last_page_id").isNotNull()).groupBy(
+        F.col("day").alias("dt"), F.col("last_page_id").alias("from_page"), F.col("page_id").alias("to_page")
+    ).agg(F.count(F.lit(1)).alias("move_count"))
+    ranked = top_n_with_ties(moves, ["dt"], [F.desc("move_count")], n)
+    return ranked.select("dt", "from_page", "to_page", "move_count", F.col("rnk").cast("int"))
+
+
+def visitor_retention_job(spark, data_dir):
+    use_utc(spark)
+    return visitor_retention(read_table(spark, data_dir, "app_log"))
+
+
+def page_transitions_job(spark, data_dir):
+    return top_transitions(_pages(spark, data_dir))

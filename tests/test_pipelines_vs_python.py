@@ -120,3 +120,41 @@ def test_current_orders_summary(spark, scale):
     got = collect(orders.monthly_order_summary_job(spark, d),
                   ["month", "order_count", "user_count", "order_amount"])
     assert got == expect((k, v[0], len(v[1]), v[2]) for k, v in months.items())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_visitor_retention(spark, scale):
+    import datetime as dt
+    d = folder(scale)
+    valid, _ = pyref.log_records(d)
+    first, active = {}, set()
+    for r, v, is_new, fvd in pyref.repaired(valid):
+        first[v["common"]["mid"]] = fvd
+        active.add((v["common"]["mid"], pyref.ms_ts(v["ts"]).date()))
+    cohorts = Counter(first.values())
+    back = Counter()
+    for mid, day in active:
+        off = (day - first[mid]).days
+        if 1 <= off <= 7:
+            back[(first[mid], off)] += 1
+    want = expect((c, k, n, back[(c, k)]) for c, n in cohorts.items() for k in range(1, 8))
+    got = collect(traffic.visitor_retention_job(spark, d),
+                  ["first_visit_day", "day_offset", "new_devices", "retained_devices"])
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_page_transitions(spark, scale):
+    d = folder(scale)
+    moves = Counter((p["event_ts"].date(), p["last_page_id"], p["page_id"])
+                    for p in pyref.pages(d) if p["last_page_id"] is not None)
+    want = []
+    for day in {k[0] for k in moves}:
+        counts = sorted((n for k, n in moves.items() if k[0] == day), reverse=True)
+        for k, n in moves.items():
+            if k[0] == day:
+                rank = 1 + sum(1 for m in counts if m > n)
+                if rank <= 10:
+                    want.append((*k, n, rank))
+    got = collect(traffic.page_transitions_job(spark, d), ["dt", "from_page", "to_page", "move_count", "rnk"])
+    assert got == expect(want)
