@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.text import space_words
 from shopflow.session import run_dir
 from shopflow.sources.sinks import text_sink
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import read_table, spread
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -28,12 +28,16 @@ def export_counts(spark: SparkSession, counts: DataFrame, out_path: str) -> Data
     return spark.read.option("lineSep", "\n").text(out_path).select(F.col("value").alias("line"))
 
 
+def _documents(spark, data_dir):
+    return spread(read_table(spark, data_dir, "documents").select("text"))
+
+
 def word_count_job(spark, data_dir):
-    return word_counts(read_table(spark, data_dir, "documents"))
+    return word_counts(_documents(spark, data_dir))
 
 
 def word_count_export_job(spark, data_dir):
-    counts = word_counts(read_table(spark, data_dir, "documents"))
+    counts = word_counts(_documents(spark, data_dir))
     return export_counts(spark, counts, run_dir(spark, "word_count_export"))
 
 

@@ -158,3 +158,128 @@ def test_page_transitions(spark, scale):
                     want.append((*k, n, rank))
     got = collect(traffic.page_transitions_job(spark, d), ["dt", "from_page", "to_page", "move_count", "rnk"])
     assert got == expect(want)
+
+
+def _orders(scale):
+    return pyref.current_orders(pyref.change_records(folder(scale), ("biz",)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_order_analytics(spark, scale):
+    from decimal import Decimal
+    d = folder(scale)
+    cur = list(_orders(scale).values())
+    amounts = [o["total_amount"] for o in cur if o["total_amount"] is not None]
+    mean = sum(amounts) / len(amounts)
+    got = collect(orders.orders_above_average_job(spark, d), ["order_id"])
+    assert got == expect((o["order_id"],) for o in cur if o["total_amount"] is not None and o["total_amount"] > mean)
+
+    per_user = {}
+    for o in cur:
+        if o["user_id"] is not None and o["total_amount"] is not None:
+            per_user[o["user_id"]] = max(per_user.get(o["user_id"], o["total_amount"]), o["total_amount"])
+    got = collect(orders.largest_order_job(spark, d), ["user_id", "order_id", "total_amount"])
+    assert got == expect((o["user_id"], o["order_id"], o["total_amount"]) for o in cur
+                         if o["user_id"] is not None and o["total_amount"] is not None
+                         and o["total_amount"] == per_user[o["user_id"]])
+
+    ids = {}
+    for o in cur:
+        if o["user_id"] is not None:
+            ids.setdefault(o["user_id"], []).append(o["order_id"])
+    got = collect(orders.user_order_ids_job(spark, d), ["user_id", "order_count", "order_ids"])
+    assert got == expect((u, len(v), ",".join(str(x) for x in sorted(v))) for u, v in ids.items())
+
+    prov = Counter(o["province_id"] for o in cur if o["province_id"] is not None)
+    avg = sum(prov.values()) / len(prov)
+    got = collect(orders.busy_provinces_job(spark, d), ["province_id", "order_count"])
+    assert got == expect((p, n) for p, n in prov.items() if n > avg)
+
+    groups = {}
+    for o in cur:
+        groups.setdefault(o["province_id"], []).append(o["total_amount"])
+    got = {r.province_id: (r.order_count, r.amount_sum) for r in orders.amount_stats_job(spark, d).collect()}
+    want = {p: (len(v), sum((x for x in v if x is not None), Decimal(0)) if any(x is not None for x in v) else None)
+            for p, v in groups.items()}
+    assert got == want
+    got = {r.province_id: r.avg_amount for r in orders.avg_order_amount_job(spark, d).collect()}
+    for p, v in groups.items():
+        vals = [float(x) for x in v if x is not None]
+        assert (got[p] is None) if not vals else abs(got[p] - sum(vals) / len(vals)) < 1e-6
+
+    firsts = {}
+    for o in cur:
+        if o["user_id"] is not None and o["create_time"]:
+            day = o["create_time"][:10]
+            firsts[o["user_id"]] = min(firsts.get(o["user_id"], day), day)
+    got = collect(orders.new_customers_job(spark, d), ["month", "new_user_count"])
+    assert got == expect([("2026-03", sum(1 for v in firsts.values() if v[:7] == "2026-03"))])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_order_maintenance(spark, scale):
+    from shopflow.plans import maintenance
+    d = folder(scale)
+    cur = list(_orders(scale).values())
+    recs = pyref.change_records(d, ("biz",))
+    details = {k: r["v"]["data"] for k, r in pyref.current(recs, "order_detail").items()}
+    cancelled = {o["order_id"] for o in cur if o["order_status"] == "1003"}
+    got = collect(maintenance.cancelled_order_purge_job(spark, d), ["id"])
+    assert got == expect((pyref.whole(k),) for k, v in details.items()
+                         if pyref.whole(v.get("order_id")) not in cancelled)
+    latest = max(o["create_time"] for o in cur if o["create_time"])
+    import datetime as dt
+    cut = dt.datetime.fromisoformat(latest) - dt.timedelta(days=1)
+    got = {r.order_id: r.order_status for r in maintenance.order_status_update_job(spark, d).collect()}
+    for o in cur:
+        stale = o["order_status"] == "1001" and o["create_time"] and dt.datetime.fromisoformat(o["create_time"]) < cut
+        assert got[o["order_id"]] == ("1003" if stale else o["order_status"])
+    ids = {o["order_id"] for o in cur}
+    breaks = []
+    for o in cur:
+        if o["user_id"] is None:
+            breaks.append(("order_info", o["order_id"], "not_null", "user_id"))
+        if o["order_status"] is not None and o["order_status"] not in ("1001", "1002", "1003", "1004"):
+            breaks.append(("order_info", o["order_id"], "enum", "order_status"))
+        if o["province_id"] is None:
+            breaks.append(("order_info", o["order_id"], "not_null", "province_id"))
+    for k, v in details.items():
+        oid = pyref.whole(v.get("order_id"))
+        if oid is not None and oid not in ids:
+            breaks.append(("order_detail", pyref.whole(k), "foreign_key", "order_id"))
+        n = pyref.whole_or_text(v.get("sku_num"))
+        if n is None or n <= 0:
+            breaks.append(("order_detail", pyref.whole(k), "check", "sku_num"))
+    got = collect(maintenance.order_constraint_report_job(spark, d), ["table_name", "row_id", "rule", "column_name"])
+    assert got == expect(breaks)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_page_history_queries(spark, scale):
+    d = folder(scale)
+    pg = pyref.pages(d)
+    months = Counter((p["uid"], p["event_ts"].strftime("%Y-%m")) for p in pg if p["uid"] is not None)
+    run = Counter()
+    want = []
+    for uid in {k[0] for k in months}:
+        total = 0
+        for m in sorted(k[1] for k in months if k[0] == uid):
+            total += months[(uid, m)]
+            want.append((uid, m, months[(uid, m)], total))
+    got = collect(traffic.cumulative_monthly_visits_job(spark, d), ["uid", "month", "visit_count", "cumulative_count"])
+    assert got == expect(want)
+
+    firsts = {}
+    for p in pg:
+        if p["page_id"] in ("home", "good_detail"):
+            k = (p["mid"], p["event_ts"].date(), p["page_id"])
+            if k not in firsts or pyref._order(p) < pyref._order(firsts[k]):
+                firsts[k] = p
+    acc = {}
+    for p in pg:
+        if p["page_id"] in ("home", "good_detail"):
+            acc.setdefault(pyref.window_label(p["event_ts"], 10), [0, 0])
+    for (_, _, page), p in firsts.items():
+        acc[pyref.window_label(p["event_ts"], 10)][0 if page == "home" else 1] += 1
+    got = collect(traffic.home_detail_window_job(spark, d), ["stt", "edt", "home_uv_ct", "good_detail_uv_ct"])
+    assert got == expect((*k, *v) for k, v in acc.items())
