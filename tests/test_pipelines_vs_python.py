@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from shopflow.plans import applog, changes, orders, traffic
+from shopflow.sources.tables import read_table
 from tests import pyref
 from tests.compare import norm
 from tests.conftest import data_root
@@ -283,3 +284,88 @@ def test_page_history_queries(spark, scale):
         acc[pyref.window_label(p["event_ts"], 10)][0 if page == "home" else 1] += 1
     got = collect(traffic.home_detail_window_job(spark, d), ["stt", "edt", "home_uv_ct", "good_detail_uv_ct"])
     assert got == expect((*k, *v) for k, v in acc.items())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_start_error_action_display(spark, scale):
+    d = folder(scale)
+    valid, _ = pyref.log_records(d)
+    starts, errors, acts, shows = [], [], [], []
+    for r, v, is_new, _ in pyref.repaired(valid):
+        key = (r["log_offset"], r["log_partition"])
+        has_start = isinstance(v.get("start"), dict)
+        if has_start:
+            st = v["start"]
+            starts.append((*key, is_new, pyref.text(st.get("entry")), pyref.whole(st.get("loading_time")),
+                           pyref.whole(st.get("open_ad_id"))))
+        if isinstance(v.get("err"), dict):
+            kind = "start" if has_start else ("page" if isinstance(v.get("page"), dict) else "other")
+            errors.append((*key, kind, pyref.whole(v["err"].get("error_code")), pyref.text(v["err"].get("msg"))))
+        if has_start:
+            continue
+        for i, e in enumerate(v.get("actions") if isinstance(v.get("actions"), list) else []):
+            if isinstance(e, dict):
+                ts = pyref.ms_ts(e["ts"]) if pyref.is_int(e.get("ts")) else None
+                acts.append((*key, i, pyref.text(e.get("action_id")), pyref.text(e.get("item")), ts))
+        for i, e in enumerate(v.get("displays") if isinstance(v.get("displays"), list) else []):
+            if isinstance(e, dict):
+                shows.append((*key, i, pyref.text(e.get("item")), pyref.whole(e.get("order")),
+                              pyref.whole(e.get("pos_id"))))
+    assert collect(applog.start_log_job(spark, d), ["log_offset", "log_partition", "is_new", "entry",
+                                                    "loading_time", "open_ad_id"]) == expect(starts)
+    assert collect(applog.error_log_job(spark, d), ["log_offset", "log_partition", "kind", "error_code",
+                                                    "msg"]) == expect(errors)
+    assert collect(applog.action_log_job(spark, d), ["log_offset", "log_partition", "action_index", "action_id",
+                                                     "item", "action_ts"]) == expect(acts)
+    assert collect(applog.display_log_job(spark, d), ["log_offset", "log_partition", "display_index", "item",
+                                                      "display_order", "pos_id"]) == expect(shows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_active_user_summary(spark, scale):
+    import datetime as dt
+    from decimal import ROUND_HALF_UP, Decimal
+    d = folder(scale)
+    users = pyref.current(pyref.change_records(d, ("biz",)), "user_info")
+    born = {}
+    for k, r in users.items():
+        b = r["v"]["data"].get("birthday")
+        if isinstance(b, str):
+            born[str(k)] = dt.date.fromisoformat(b)
+    visits = {(p["uid"], p["event_ts"].date()) for p in pyref.pages(d) if p["uid"] is not None}
+    ages = {}
+    for uid, day in visits:
+        if uid in born:
+            b = born[uid]
+            age = day.year - b.year - ((day.month, day.day) < (b.month, b.day))
+            ages[uid] = min(ages.get(uid, age), age)
+    days = {}
+    for uid, day in visits:
+        if uid in born:
+            days.setdefault(uid, set()).add(day)
+    active = [u for u, ds in days.items() if any(x + dt.timedelta(days=1) in ds for x in ds)]
+
+    def mean(vals, places):
+        if not vals:
+            return None
+        return (Decimal(sum(vals)) / Decimal(len(vals))).quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP)
+
+    want = (len(ages), mean(list(ages.values()), 1), len(active), mean([ages[u] for u in active], 2))
+    row = orders.active_user_summary_job(spark, d).collect()[0]
+    assert tuple(norm(x) for x in row) == tuple(norm(x) for x in want)
+
+
+def test_landings_read_back(spark):
+    from shopflow.plans import landing
+    from shopflow.session import run_dir
+    d = folder("odd")
+    rows = applog.landing_rows(read_table(spark, d, "app_log"))
+    path = run_dir(spark, "landing-test")
+    landing.land_lines(rows, path, ["dt"])
+    back = spark.read.option("lineSep", "\n").text(path)
+    assert collect(back, ["dt", "value"]) == collect(rows, ["dt", "line"])
+    changes_rows = landing.landed_change_rows(changes.all_changes(spark, d))
+    path = run_dir(spark, "change-landing-test")
+    landing.land_lines(changes_rows, path, ["table_name", "dt"])
+    back = spark.read.option("lineSep", "\n").text(path)
+    assert collect(back, ["table_name", "dt", "value"]) == collect(changes_rows, ["table_name", "dt", "line"])
