@@ -241,7 +241,10 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dirty_records(_log(spark, data_dir))
+    """Dirty records, written to the quarantine output and read back."""
+    from shopflow.session import run_dir
+    from shopflow.sources.sinks import publish
+    return publish(dirty_records(_log(spark, data_dir)), run_dir(spark, "log_quarantine"))
 
 
 def new_visitor_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:

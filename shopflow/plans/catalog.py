@@ -197,8 +197,10 @@ def sku_attribute_sets_job(spark, data_dir):
 
 
 def sku_order_window_job(spark, data_dir):
+    from shopflow.plans.traffic import write_summary
     changes = C.records(spark, data_dir)
-    return sku_order_summary(C.order_wide(changes), sku_names(changes))
+    return write_summary(spark, sku_order_summary(C.order_wide(changes), sku_names(changes)),
+                         "sku_order_window")
 
 
 def top_visitors_per_brand_job(spark, data_dir):

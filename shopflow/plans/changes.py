@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from shopflow.functions import jsonv as J
 from shopflow.operators.keyed import latest_per_key
 from shopflow.operators.stage import stage
-from shopflow.session import use_utc
+from shopflow.session import run_dir, use_utc
+from shopflow.sources.sinks import publish
 from shopflow.sources.tables import read_table, spread
 
 KEY = ["source", "change_offset"]
@@ -272,12 +273,21 @@ WIDE_COLUMNS = ["id", "order_id", "user_id", "province_id", "order_status", "sku
 # ---- jobs ------------------------------------------------------------------------------
 
 def change_quarantine_job(spark, data_dir):
-    return quarantined(all_changes(spark, data_dir))
+    """Quarantined change records, written to their own output and read back."""
+    return publish(quarantined(all_changes(spark, data_dir)), run_dir(spark, "change_quarantine"),
+                   {"source_part": F.col("source")})
 
 
 def cart_add_fact_job(spark, data_dir):
-    return cart_additions(records(spark, data_dir))
+    """Cart-add facts written to the fact table (one folder per day) and read back."""
+    return publish(cart_additions(records(spark, data_dir)), run_dir(spark, "dwd_cart_add"),
+                   {"dt": F.col("date_id").cast("string")})
 
 
 def order_wide_detail_job(spark, data_dir):
-    return order_wide(records(spark, data_dir)).select(*WIDE_COLUMNS)
+    """The order wide table, also written as a keyed changelog (last value per detail id wins)."""
+    from shopflow.sources.sinks import message_sink
+    wide = stage(order_wide(records(spark, data_dir)).select(*WIDE_COLUMNS))
+    message_sink(wide, run_dir(spark, "dwd_order_wide"), F.col("id"),
+                 F.to_json(F.struct(*WIDE_COLUMNS)), F.struct(F.unix_millis("oi_ts")))
+    return wide

@@ -197,4 +197,6 @@ def cart_user_summary(adds: DataFrame, seconds: int = 10) -> DataFrame:
 
 
 def cart_user_window_job(spark, data_dir):
-    return cart_user_summary(C.cart_additions(C.records(spark, data_dir)))
+    from shopflow.plans.traffic import write_summary
+    return write_summary(spark, cart_user_summary(C.cart_additions(C.records(spark, data_dir))),
+                         "cart_user_window")

@@ -232,20 +232,27 @@ def cumulative_monthly_visits_job(spark, data_dir):
     return monthly_visits(_pages(spark, data_dir))
 
 
+def write_summary(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write window rows to the summary table ``name`` by column name, one folder per day of stt."""
+    from shopflow.session import run_dir
+    from shopflow.sources.sinks import publish
+    return publish(rows, run_dir(spark, f"summary/{name}"), {"dt": F.substring("stt", 1, 10)})
+
+
 def keyword_window_job(spark, data_dir):
-    return keyword_counts(_pages(spark, data_dir))
+    return write_summary(spark, keyword_counts(_pages(spark, data_dir)), "keyword_window")
 
 
 def traffic_window_job(spark, data_dir):
-    return traffic_summary(traffic_measures(_pages(spark, data_dir)))
+    return write_summary(spark, traffic_summary(traffic_measures(_pages(spark, data_dir))), "traffic_window")
 
 
 def home_detail_window_job(spark, data_dir):
-    return home_detail_summary(_pages(spark, data_dir))
+    return write_summary(spark, home_detail_summary(_pages(spark, data_dir)), "home_detail_window")
 
 
 def login_window_job(spark, data_dir):
-    return login_summary(_pages(spark, data_dir))
+    return write_summary(spark, login_summary(_pages(spark, data_dir)), "login_window")
 
 
 def item_log_rows(raw: DataFrame) -> DataFrame:

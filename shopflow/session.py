@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.legacy.createHiveTableByDefault": "false",
+    # Staged checkpoint files are removed once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 WORK_DIR_CONF = "spark.shopflow.workDir"

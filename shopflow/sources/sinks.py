@@ -81,3 +81,21 @@ def jdbc_sink(df: DataFrame, url: str, table: str, exclude: Sequence[str] = (),
     """Append rows to a database table by column name, in batches, skipping transient fields."""
     (df.drop(*exclude).write.mode("append")
        .option("batchsize", batch_size).jdbc(url, table, properties=properties or {}))
+
+
+def publish(df: DataFrame, path: str, partitions: dict[str, Column] | None = None) -> DataFrame:
+    """Write rows to a table folder by column name and return them read back from it.
+
+    ``partitions`` maps folder-level partition names to expressions; they shape the
+    folder layout only, and re-running replaces just the partitions it writes.  The
+    read-back keeps the original column order and types.
+    """
+    cols = df.columns
+    parts = partitions or {}
+    out = df.select(*cols, *[expr.alias(name) for name, expr in parts.items()])
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.parquet(path)
+    back = df.sparkSession.read.parquet(path)
+    return back.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in cols])
