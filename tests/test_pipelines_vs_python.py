@@ -369,3 +369,48 @@ def test_landings_read_back(spark):
     landing.land_lines(changes_rows, path, ["table_name", "dt"])
     back = spark.read.option("lineSep", "\n").text(path)
     assert collect(back, ["table_name", "dt", "value"]) == collect(changes_rows, ["table_name", "dt", "line"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_daily_visitors_bounds(spark, scale):
+    d = folder(scale)
+    devices, views = {}, Counter()
+    for p in pyref.pages(d):
+        k = (p["event_ts"].date(), p["ch"])
+        devices.setdefault(k, set()).add(p["mid"])
+        views[k] += 1
+    got = {(r.dt, r.ch): (r.uv_estimate, r.pv_ct) for r in traffic.approx_daily_visitors_job(spark, d).collect()}
+    assert set(got) == set(devices)
+    for k, mids in devices.items():
+        est, pv = got[k]
+        assert pv == views[k]
+        exact = len(mids)
+        assert est == exact if exact < 100 else abs(est - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_above_average_all_categories(spark, scale):
+    from shopflow.plans import catalog
+    d = folder(scale)
+    recs = pyref.change_records(d)
+    wide = pyref.order_wide(recs)
+    cats = {pyref.whole(k): pyref.whole(r["v"]["data"].get("category3_id"))
+            for k, r in pyref.current(recs, "sku_info", keep_deleted=True).items()}
+    scores = {}
+    for w in wide.values():
+        if w["user_id"] is None:
+            continue
+        key = (w["user_id"], cats.get(w["sku_id"]))
+        prev = scores.get(key, 0)
+        scores[key] = None if prev is None or w["split_total_amount"] is None else prev + w["split_total_amount"]
+    means = {}
+    for (u, c), s in scores.items():
+        means.setdefault(c, []).append(s)
+    mean = {c: (sum(x for x in v if x is not None) / len([x for x in v if x is not None]))
+            if any(x is not None for x in v) else None for c, v in means.items()}
+    users = {}
+    for (u, c), s in scores.items():
+        ok = s is not None and mean[c] is not None and s > mean[c]
+        users[u] = users.get(u, True) and ok
+    got = collect(catalog.above_average_all_categories_job(spark, d), ["user_id"])
+    assert got == expect((u,) for u, ok in users.items() if ok)
