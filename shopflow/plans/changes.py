@@ -197,17 +197,18 @@ def dictionary(changes: DataFrame, parent_code: str | None = None) -> DataFrame:
 
 # ---- facts -----------------------------------------------------------------------------
 
-def cart_additions(changes: DataFrame) -> DataFrame:
+def cart_additions(changes: DataFrame, dic: DataFrame | None = None) -> DataFrame:
     """Cart inserts, and updates that raise sku_num, named by the dictionary (unknown codes drop).
 
-    sku_num is the new quantity, not the increase.
+    sku_num is the new quantity, not the increase.  ``dic`` is the dictionary to
+    look codes up in (dic_code, dic_name); by default the current one in ``changes``.
     """
     carts = cart_changes(changes, ["insert", "update"])
     raised = (F.col("type") == "update") & F.col("old_sku_num").isNotNull() & \
              (F.col("sku_num") > F.col("old_sku_num"))
     adds = carts.filter((F.col("type") == "insert") | raised)
-    dic = dictionary(changes).select(F.col("dic_code").alias("source_type"),
-                                     F.col("dic_name").alias("source_type_name"))
+    dic = (dic if dic is not None else dictionary(changes)).select(
+        F.col("dic_code").alias("source_type"), F.col("dic_name").alias("source_type_name"))
     out = adds.join(dic, "source_type", "inner")
     ts = F.timestamp_seconds("ts")
     return out.select("change_offset", "id", "user_id", "sku_id", "sku_num", "source_type",

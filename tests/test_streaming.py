@@ -33,7 +33,7 @@ def test_log_split_restart_without_loss_or_repeats(spark):
     # Three arrival slices; the first two land before a stop, the third after the restart.
     slices = raw.withColumn("_slice", F.pmod(F.col("log_offset"), F.lit(3)))
     for i in range(3):
-        slices.filter(F.col("_slice") == i).drop("_slice").write.parquet(f"{src}/part-{i}")
+        slices.filter(F.col("_slice") == i).drop("_slice").coalesce(1).write.parquet(f"{src}/part-{i}")
     glob = f"{src}/part-[0-1]/*.parquet"
     out, ck = f"{base}/out", f"{base}/ck"
     log_split.start_log_split(spark, glob, raw.schema, out, ck, files_per_batch=1).awaitTermination()
@@ -75,3 +75,20 @@ def test_dimension_upsert_stream_equals_batch(spark):
     dim_upsert.start_dim_upsert(spark, stream, config, f"{base}/out", f"{base}/ck").awaitTermination()
     want = dims.upserted(changes.all_changes(spark, data), read_table(spark, data, "table_config"))
     _same(dim_upsert.read_dimensions(spark, f"{base}/out"), want)
+
+
+def test_cart_fact_stream_equals_batch(spark):
+    from shopflow.plans import changes
+    from shopflow.streaming import cart_facts
+    data = os.path.join(data_root(), "odd")
+    raw = read_table(spark, data, "biz_changes")
+    base = tempfile.mkdtemp(prefix="cart-")
+    # Two arrival slices of the change log, streamed one file per micro-batch.
+    for i in range(2):
+        raw.filter(F.pmod("change_offset", F.lit(2)) == i).coalesce(1).write.parquet(f"{base}/topic/part-{i}")
+    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(
+        f"{base}/topic/part-*/*.parquet").select("change_offset", "arrival_ts", "line")
+    dictionary = lambda: changes.dictionary(changes.records(spark, data, ("catalog",)))
+    cart_facts.start_cart_facts(spark, stream, dictionary, f"{base}/out", f"{base}/ck").awaitTermination()
+    got = cart_facts.read_cart_facts(spark, f"{base}/out")
+    _same(got, changes.cart_additions(changes.records(spark, data)))
