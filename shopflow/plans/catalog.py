@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators.lookup import bounded_broadcast
 from shopflow.plans import applog, changes as C
 from shopflow.plans.traffic import windowed
 from shopflow.sources.tables import read_table
@@ -63,9 +64,10 @@ def sku_names(changes: DataFrame, keep_deleted: bool = True, as_of_ts: int | Non
         F.col("id").alias("category2_id"), F.col("name").alias("category2_name"), "category1_id")
     c1 = categories(changes, 1, keep_deleted, as_of_ts).select(
         F.col("id").alias("category1_id"), F.col("name").alias("category1_name"))
-    return (sku.join(spu, "spu_id", "left").join(tm, "tm_id", "left")
-               .join(c3, "category3_id", "left").join(c2, "category2_id", "left")
-               .join(c1, "category1_id", "left"))
+    return (sku.join(bounded_broadcast(spu), "spu_id", "left").join(bounded_broadcast(tm), "tm_id", "left")
+               .join(bounded_broadcast(c3), "category3_id", "left")
+               .join(bounded_broadcast(c2), "category2_id", "left")
+               .join(bounded_broadcast(c1), "category1_id", "left"))
 
 
 def attribute_sets(changes: DataFrame, as_of_ts: int | None = None) -> DataFrame:
@@ -131,7 +133,7 @@ def sku_order_summary(wide: DataFrame, names: DataFrame, seconds: int = 10) -> D
     dims = names.select("sku_id", "sku_name", "spu_id", "spu_name", F.col("tm_id").alias("trademark_id"),
                         F.col("tm_name").alias("trademark_name"), "category3_id", "category3_name",
                         "category2_id", "category2_name", "category1_id", "category1_name")
-    out = sums.join(dims, "sku_id", "left")
+    out = sums.join(bounded_broadcast(dims), "sku_id", "left")
     return out.select("stt", "edt", "sku_id", "sku_name", "spu_id", "spu_name", "trademark_id",
                       "trademark_name", "category3_id", "category3_name", "category2_id",
                       "category2_name", "category1_id", "category1_name", "original_amount",
@@ -144,7 +146,7 @@ def brand_top_visitors(pages: DataFrame, sku: DataFrame, n: int = 3) -> DataFram
     views = pages.filter((F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id")
                          & F.col("uid").isNotNull())
     views = views.select("uid", F.col("item").try_cast("bigint").alias("sku_id"))
-    mapped = views.join(sku.select(F.col("id").alias("sku_id"), "tm_id"), "sku_id", "inner") \
+    mapped = views.join(bounded_broadcast(sku.select(F.col("id").alias("sku_id"), "tm_id")), "sku_id", "inner") \
                   .filter(F.col("tm_id").isNotNull())
     counts = mapped.groupBy("tm_id", "uid").agg(F.count(F.lit(1)).alias("visit_count"))
     ranked = top_n_with_ties(counts, ["tm_id"], [F.desc("visit_count")], n)
@@ -154,9 +156,10 @@ def brand_top_visitors(pages: DataFrame, sku: DataFrame, n: int = 3) -> DataFram
 def above_category_average(wide: DataFrame, sku: DataFrame) -> DataFrame:
     """Buyers scoring strictly above the category mean in every category they bought from."""
     rows = wide.filter(F.col("user_id").isNotNull()).join(
-        sku.select(F.col("id").alias("sku_id"), "category3_id"), "sku_id", "left")
+        bounded_broadcast(sku.select(F.col("id").alias("sku_id"), "category3_id")), "sku_id", "left")
     scores = rows.groupBy("user_id", "category3_id").agg(F.sum("split_total_amount").alias("score"))
     means = scores.groupBy("category3_id").agg(F.avg("score").alias("mean"))
+    means = bounded_broadcast(means)
     joined = scores.join(means, scores["category3_id"].eqNullSafe(means["category3_id"]), "left")
     passed = F.coalesce(F.col("score") > F.col("mean"), F.lit(False))
     return joined.groupBy("user_id").agg(F.bool_and(passed).alias("ok")).filter("ok").select("user_id")

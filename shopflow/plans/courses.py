@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators.lookup import bounded_broadcast
 from shopflow.operators.ranking import pick_one
 from shopflow.session import run_dir
 from shopflow.sources.files import json_scan
@@ -29,22 +30,33 @@ def _pay(pay: DataFrame) -> DataFrame:
 
 def cart_wide(course: DataFrame, cart: DataFrame, pay: DataFrame) -> DataFrame:
     """Every cart row with its course on (courseid, dt, dn) and payments on (orderid, dt, dn)."""
-    c = course.select("courseid", *COURSE_COLUMNS, "dt", "dn")
+    c = bounded_broadcast(course.select("courseid", *COURSE_COLUMNS, "dt", "dn"))
     out = cart.join(c, ["courseid", "dt", "dn"], "left").join(_pay(pay), ["orderid", "dt", "dn"], "left")
     return out.select(*WIDE_COLUMNS)
 
 
 def course_wide(course: DataFrame, cart: DataFrame, pay: DataFrame) -> DataFrame:
-    """Every course with its carts on courseid and their payments on orderid."""
+    """Every course with its carts on courseid and their payments on orderid.
+
+    Written as carts inner-joined to the broadcast course table, plus the courses
+    no cart names: a course-first left join would put a hot course's carts on the
+    non-preserved side, where skewed partitions cannot be split.
+    """
     k = cart.select("courseid", "orderid", "discount", "sellmoney", "createtime")
     p = pay.select("orderid", "paymoney", F.col("createtime").alias("pay_createtime"))
-    out = course.join(k, "courseid", "left").join(p, "orderid", "left")
+    matched = k.join(bounded_broadcast(course), "courseid", "inner")
+    named = k.select("courseid").distinct()
+    lonely = course.join(bounded_broadcast(named), "courseid", "left_anti")
+    for name, kind in (("orderid", "string"), ("discount", "string"), ("sellmoney", "string"),
+                       ("createtime", "string")):
+        lonely = lonely.withColumn(name, F.lit(None).cast(kind))
+    out = matched.unionByName(lonely.select(*matched.columns)).join(p, "orderid", "left")
     return out.select(*WIDE_COLUMNS)
 
 
 def revenue(course: DataFrame, cart: DataFrame) -> DataFrame:
     joined = cart.select("courseid", "dt", "dn", "sellmoney").join(
-        course.select("courseid", "dt", "dn", "coursename"), ["courseid", "dt", "dn"], "inner")
+        bounded_broadcast(course.select("courseid", "dt", "dn", "coursename")), ["courseid", "dt", "dn"], "inner")
     return joined.groupBy("courseid", "coursename").agg(
         F.sum(F.col("sellmoney").try_cast("decimal(20,2)")).cast("decimal(20,2)").alias("revenue"))
 
@@ -52,7 +64,7 @@ def revenue(course: DataFrame, cart: DataFrame) -> DataFrame:
 def discounted(course: DataFrame, cart: DataFrame, below: float = 1.0) -> DataFrame:
     """Carts left-joined to courses with the discount test inside the join condition."""
     k = cart.alias("k")
-    c = course.select("courseid", "coursename", "chaptername", "dt", "dn").alias("c")
+    c = bounded_broadcast(course.select("courseid", "coursename", "chaptername", "dt", "dn")).alias("c")
     cond = ((F.col("k.courseid") == F.col("c.courseid")) & (F.col("k.dt") == F.col("c.dt"))
             & (F.col("k.dn") == F.col("c.dn"))
             & (F.col("k.discount").try_cast("decimal(20,6)") < F.lit(below)))
@@ -132,7 +144,7 @@ def bucketed_join(spark: SparkSession, cart_table: str, pay_table: str, course:
     spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     cart = spark.table(cart_table)
     pay = spark.table(pay_table).select("orderid", "paymoney", "dt", "dn")
-    c = course.select("courseid", "chaptername", "money", "dt", "dn")
+    c = bounded_broadcast(course.select("courseid", "chaptername", "money", "dt", "dn"))
     out = cart.join(pay, ["orderid", "dt", "dn"], "left").join(c, ["courseid", "dt", "dn"], "left")
     return out.select(F.col("courseid").cast("bigint"), "coursename", "orderid", "sellmoney",
                       "paymoney", "chaptername", "money", "dt", "dn")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopflow.operators.lookup import bounded_broadcast
 from shopflow.operators.ranking import top_n_with_ties
 from shopflow.session import use_utc
 from shopflow.sources.tables import read_table
@@ -68,8 +69,8 @@ def top_by_score(counts: DataFrame, n: int = 10) -> DataFrame:
 
 def clicks_with_area(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     clicks = actions.filter(F.col("click_product_id").isNotNull())
-    return (clicks.join(cities, "city_id", "inner")
-                  .join(products.withColumnRenamed("product_id", "click_product_id"),
+    return (clicks.join(bounded_broadcast(cities), "city_id", "inner")
+                  .join(bounded_broadcast(products.withColumnRenamed("product_id", "click_product_id")),
                         "click_product_id", "inner"))
 
 
@@ -120,7 +121,7 @@ def top_products_by_area(actions, cities, products, n: int = 3) -> DataFrame:
 
 def click_lookup(actions: DataFrame, cities: DataFrame) -> DataFrame:
     clicks = actions.filter(F.col("click_product_id").isNotNull())
-    out = clicks.join(cities, "city_id", "left")
+    out = clicks.join(bounded_broadcast(cities), "city_id", "left")
     return out.select("user_id", "session_id", "action_time", "click_category_id", "click_product_id",
                       "city_id", "city_name", "area")
 
@@ -128,7 +129,7 @@ def click_lookup(actions: DataFrame, cities: DataFrame) -> DataFrame:
 def ordered_products(actions: DataFrame, products: DataFrame) -> DataFrame:
     rows = actions.filter(F.col("order_product_ids").isNotNull()).select(
         "session_id", "action_time", F.posexplode("order_product_ids").alias("position", "product_id"))
-    out = rows.join(products.select("product_id", "product_name"), "product_id", "left")
+    out = rows.join(bounded_broadcast(products.select("product_id", "product_name")), "product_id", "left")
     return out.select("session_id", "action_time", F.col("position").cast("int"), "product_id",
                       "product_name")
 
