@@ -20,15 +20,17 @@ def with_parsed(df: DataFrame, line_col: str = "line", name: str = "v") -> DataF
     array: trailing text (a second object, a stray brace) then breaks the parse or
     yields a second element.  Leading byte-order marks and blank lines fail too.
 
-    The parse is produced by a generator over a one-element array.  Filters on
-    fields of the value cannot be pushed beneath a generator, so each line is
-    parsed exactly once instead of once per predicate.
+    Both the parse and the unwrapped record come out of generators over one-element
+    arrays, so they are computed once per row: filters and field reads on the
+    record cannot be pushed beneath a generator and re-run the parse, and every
+    field read works on the materialized record instead of re-extracting it.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")))
     out = df.select("*", F.explode(F.array(wrapped)).alias("_wrapped"))
-    first = F.try_variant_get(F.col("_wrapped"), "$[0]", "variant")
     single = F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
-    return out.withColumn(name, F.when(single & is_object(first), first)).drop("_wrapped")
+    record = F.when(single & is_object_at(F.col("_wrapped"), "$[0]"),
+                    F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))
+    return out.select(*df.columns, F.explode(F.array(record)).alias(name))
 
 
 def json_type(value: Column) -> Column:
@@ -38,7 +40,12 @@ def json_type(value: Column) -> Column:
 
 def is_object(value: Column) -> Column:
     """True for a JSON object; a cast to a struct looks up one key, it does not walk the object."""
-    return F.try_variant_get(value, "$", "struct<_probe:string>").isNotNull()
+    return is_object_at(value, "$")
+
+
+def is_object_at(value: Column, path: str) -> Column:
+    """True when the value at ``path`` is a JSON object, without copying it out."""
+    return F.try_variant_get(value, path, "struct<_probe:string>").isNotNull()
 
 
 def is_string(value: Column) -> Column:

@@ -34,7 +34,7 @@ def parse_log(raw: DataFrame) -> DataFrame:
 def parse_validity(v):
     """True for a parsed record with an object ``common`` holding a non-empty string mid and a whole ``ts``."""
     return (v.isNotNull()
-            & J.is_object(J.field(v, "$.common"))
+            & J.is_object_at(v, "$.common")
             & J.is_string(J.field(v, "$.common.mid"))
             & (F.coalesce(J.text(v, "$.common.mid"), F.lit("")) != "")
             & J.is_integer(J.field(v, "$.ts")))
@@ -67,8 +67,8 @@ def typed_records(parsed: DataFrame) -> DataFrame:
     v = F.col("v")
     cols = {k: c for k, c in _common(v).items()}
     cols["ts_ms"] = J.whole_number(v, "$.ts")
-    cols["has_start"] = J.is_object(J.field(v, "$.start"))
-    cols["has_page"] = J.is_object(J.field(v, "$.page"))
+    cols["has_start"] = J.is_object_at(v, "$.start")
+    cols["has_page"] = J.is_object_at(v, "$.page")
     out = parsed.select("log_offset", "log_partition", "line", "v",
                         *[c.alias(k) for k, c in cols.items()])
     return (out.withColumn("event_ts", F.timestamp_millis("ts_ms"))
@@ -172,7 +172,7 @@ def error_rows(raw: DataFrame) -> DataFrame:
 
 def error_rows_from(records: DataFrame) -> DataFrame:
     v = F.col("v")
-    records = records.filter(J.is_object(J.field(v, "$.err")))
+    records = records.filter(J.is_object_at(v, "$.err"))
     kind = (F.when(F.col("has_start"), F.lit("start"))
              .when(F.col("has_page"), F.lit("page")).otherwise(F.lit("other")))
     return records.select(

@@ -34,7 +34,7 @@ def parse_changes(changes: DataFrame, source: str | None) -> DataFrame:
     table_ok = J.is_string(J.field(v, "$.table"))
     type_ok = J.is_string(J.field(v, "$.type"))
     ts_ok = J.is_integer(J.field(v, "$.ts"))
-    data_ok = J.is_object(J.field(v, "$.data"))
+    data_ok = J.is_object_at(v, "$.data")
     well_formed = v.isNotNull() & table_ok & type_ok & ts_ok & data_ok
     return df.select(
         "source", "change_offset", "arrival_ts", "line", "v",

@@ -124,9 +124,7 @@ def traffic_backfill(pages: DataFrame, day_from: str, day_to: str) -> DataFrame:
 
 
 def traffic_backfill_job(spark, data_dir, day_from: str = "2026-03-03", day_to: str = "2026-03-05"):
-    use_utc(spark)
-    pages = applog.page_rows(read_table(spark, data_dir, "app_log"))
-    rows = traffic_backfill(pages, day_from, day_to)
+    rows = traffic_backfill(T.read_pages(spark, data_dir, staged=True), day_from, day_to)
     path = run_dir(spark, "traffic_window")
     partition_overwrite(rows.withColumn("dt", F.substring("stt", 1, 10)), path, ["dt"])
     return spark.read.parquet(path).drop("dt")

@@ -23,9 +23,14 @@ ORDER = ["event_ts", "log_partition", "log_offset"]
 GROUP4 = ["vc", "ch", "ar", "is_new"]
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_pages(spark: SparkSession, data_dir: str, staged: bool = False) -> DataFrame:
+    """Page rows of the log; ``staged`` pins them once for jobs that read them in several branches."""
     use_utc(spark)
-    return applog.page_rows(read_table(spark, data_dir, "app_log"))
+    pages = applog.page_rows(read_table(spark, data_dir, "app_log"))
+    if staged:
+        from shopflow.operators.stage import stage
+        pages = stage(pages)
+    return pages
 
 
 def windowed(df: DataFrame, ts_col: str, seconds: int, keys: list[str], aggs: list) -> DataFrame:
@@ -213,23 +218,23 @@ def daily_visitor_estimate(pages: DataFrame, lg_k: int = 14) -> DataFrame:
 # ---- jobs ------------------------------------------------------------------------------
 
 def unique_visitor_job(spark, data_dir):
-    return unique_visitors(_pages(spark, data_dir))
+    return unique_visitors(read_pages(spark, data_dir))
 
 
 def bounce_job(spark, data_dir):
-    return bounces(_pages(spark, data_dir))
+    return bounces(read_pages(spark, data_dir))
 
 
 def sequence_match_job(spark, data_dir):
-    return sequence_matches(_pages(spark, data_dir))
+    return sequence_matches(read_pages(spark, data_dir))
 
 
 def consecutive_day_users_job(spark, data_dir):
-    return longest_streaks(user_days(_pages(spark, data_dir)))
+    return longest_streaks(user_days(read_pages(spark, data_dir)))
 
 
 def cumulative_monthly_visits_job(spark, data_dir):
-    return monthly_visits(_pages(spark, data_dir))
+    return monthly_visits(read_pages(spark, data_dir))
 
 
 def write_summary(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
@@ -240,19 +245,20 @@ def write_summary(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
 
 
 def keyword_window_job(spark, data_dir):
-    return write_summary(spark, keyword_counts(_pages(spark, data_dir)), "keyword_window")
+    return write_summary(spark, keyword_counts(read_pages(spark, data_dir)), "keyword_window")
 
 
 def traffic_window_job(spark, data_dir):
-    return write_summary(spark, traffic_summary(traffic_measures(_pages(spark, data_dir))), "traffic_window")
+    pages = read_pages(spark, data_dir, staged=True)
+    return write_summary(spark, traffic_summary(traffic_measures(pages)), "traffic_window")
 
 
 def home_detail_window_job(spark, data_dir):
-    return write_summary(spark, home_detail_summary(_pages(spark, data_dir)), "home_detail_window")
+    return write_summary(spark, home_detail_summary(read_pages(spark, data_dir, staged=True)), "home_detail_window")
 
 
 def login_window_job(spark, data_dir):
-    return write_summary(spark, login_summary(_pages(spark, data_dir)), "login_window")
+    return write_summary(spark, login_summary(read_pages(spark, data_dir, staged=True)), "login_window")
 
 
 def item_log_rows(raw: DataFrame) -> DataFrame:
@@ -298,7 +304,7 @@ def item_action_window_job(spark, data_dir):
 
 
 def approx_daily_visitors_job(spark, data_dir):
-    return daily_visitor_estimate(_pages(spark, data_dir))
+    return daily_visitor_estimate(read_pages(spark, data_dir))
 
 
 # ---- further summaries -------------------------------------------------------------------
@@ -343,4 +349,4 @@ def visitor_retention_job(spark, data_dir):
 
 
 def page_transitions_job(spark, data_dir):
-    return top_transitions(_pages(spark, data_dir))
+    return top_transitions(read_pages(spark, data_dir))
