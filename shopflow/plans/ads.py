@@ -32,6 +32,6 @@ TOP_ADS_PER_PROVINCE_SQL = """
 WITH s AS (SELECT regexp_split_to_array(trim(line, ' '), ' +') AS f FROM ad_click_lines),
 c AS (SELECT f[2] AS province, f[5] AS ad, COUNT(*) AS click_count FROM s WHERE len(f) = 5
       GROUP BY province, ad),
-r AS (SELECT *, rank() OVER (PARTITION BY province ORDER BY click_count DESC) AS rnk FROM c)
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY province ORDER BY click_count DESC) AS INTEGER) AS rnk FROM c)
 SELECT province, ad, click_count, rnk FROM r WHERE rnk <= 3
 """
