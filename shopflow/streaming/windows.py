@@ -68,3 +68,52 @@ def run_keyword_summary(spark: SparkSession, raw_stream: DataFrame, out_dir: str
     query = start_summary(keyword_summary_stream(raw_stream, delay=delay), out_dir, checkpoint)
     query.awaitTermination()
     return read_summary(spark, out_dir, ["stt", "keyword"])
+
+
+def item_summary_stream(raw_stream: DataFrame, seconds: int = 5, delay: str = "1 day") -> DataFrame:
+    """Buy and other item logs per item and window over a raw log stream.
+
+    Records are de-duplicated within the watermark before their pages, displays and
+    actions become item logs; logs are windowed on their own time (an action's ts).
+    A query has one watermark (on the record time), so counts are also keyed by the
+    record's day window: that key lets state be evicted, and the reader sums it away.
+    """
+    parsed = J.with_parsed(raw_stream)
+    v = F.col("v")
+    records = applog.typed_records(parsed.filter(applog.parse_validity(v))).filter(~F.col("has_start"))
+    records = records.select(*applog.KEY, "has_page", "event_ts", "v").withWatermark("event_ts", delay) \
+                     .dropDuplicatesWithinWatermark(applog.KEY)
+    buys = records.filter(F.col("has_page") & (J.text(v, "$.page.item_type") == "sku_ids")).select(
+        F.lit("buy").alias("log_name"), F.col("event_ts").alias("ts"),
+        F.explode(F.split(J.text(v, "$.page.item"), ",", -1)).alias("item_id"))
+    shown = records.select("event_ts", F.explode(F.try_variant_get(v, "$.displays", "array<variant>")).alias("e"))
+    refresh = shown.filter(J.is_object(F.col("e"))).select(
+        F.lit("refresh").alias("log_name"), F.col("event_ts").alias("ts"), J.text(F.col("e"), "$.item").alias("item_id"))
+    acted = records.select("event_ts", F.explode(F.try_variant_get(v, "$.actions", "array<variant>")).alias("e"))
+    e = F.col("e")
+    acts = acted.filter(J.is_object(e) & (J.text(e, "$.item_type") == "sku_id")).select(
+        J.text(e, "$.action_id").alias("log_name"),
+        F.timestamp_millis(J.whole_number(e, "$.ts")).alias("ts"), J.text(e, "$.item").alias("item_id"),
+        "event_ts")
+    buys = buys.withColumn("event_ts", F.col("ts"))
+    refresh = refresh.withColumn("event_ts", F.col("ts"))
+    logs = buys.unionByName(refresh).unionByName(acts).withColumn("item_id", F.trim("item_id"))
+    logs = logs.filter((F.col("item_id") != "") & F.col("ts").isNotNull())
+    is_buy = F.coalesce(F.col("log_name") == "buy", F.lit(False))
+    # The item window is epoch-bucket arithmetic: an aggregation allows one window
+    # expression, which is the watermark-derived record day.
+    start = F.floor(F.unix_micros("ts") / (seconds * 1_000_000)) * seconds
+    counts = logs.groupBy(start.alias("w_start"), "item_id",
+                          F.window("event_ts", "1 day").alias("record_day")).agg(
+        F.count_if(is_buy).alias("buy"), F.count_if(~is_buy).alias("refresh"))
+    return counts.select(label(F.timestamp_seconds("w_start")).alias("stt"),
+                         label(F.timestamp_seconds(F.col("w_start") + seconds)).alias("edt"),
+                         "item_id", F.col("record_day.start").alias("record_day"), "buy", "refresh")
+
+
+def run_item_summary(spark: SparkSession, raw_stream: DataFrame, out_dir: str, checkpoint: str,
+                     delay: str = "1 day") -> DataFrame:
+    query = start_summary(item_summary_stream(raw_stream, delay=delay), out_dir, checkpoint)
+    query.awaitTermination()
+    parts = read_summary(spark, out_dir, ["stt", "item_id", "record_day"])
+    return parts.groupBy("stt", "edt", "item_id").agg(F.sum("buy").alias("buy"), F.sum("refresh").alias("refresh"))

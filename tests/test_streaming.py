@@ -92,3 +92,12 @@ def test_cart_fact_stream_equals_batch(spark):
     cart_facts.start_cart_facts(spark, stream, dictionary, f"{base}/out", f"{base}/ck").awaitTermination()
     got = cart_facts.read_cart_facts(spark, f"{base}/out")
     _same(got, changes.cart_additions(changes.records(spark, data)))
+
+
+def test_item_summary_stream_equals_batch(spark):
+    data = os.path.join(data_root(), "odd")
+    raw = read_table(spark, data, "app_log")
+    base = tempfile.mkdtemp(prefix="items-")
+    stream = log_split.log_stream(spark, f"{data}/app_log*.parquet", raw.schema)
+    got = windows.run_item_summary(spark, stream, f"{base}/out", f"{base}/ck")
+    _same(got, traffic.item_action_window_job(spark, data))
