@@ -117,3 +117,47 @@ def run_item_summary(spark: SparkSession, raw_stream: DataFrame, out_dir: str, c
     query.awaitTermination()
     parts = read_summary(spark, out_dir, ["stt", "item_id", "record_day"])
     return parts.groupBy("stt", "edt", "item_id").agg(F.sum("buy").alias("buy"), F.sum("refresh").alias("refresh"))
+
+
+def home_detail_stream(raw_stream: DataFrame, seconds: int = 10, delay: str = "1 day") -> DataFrame:
+    """Per (device, page, UTC day): the first view's time and the windows any view fell in.
+
+    One update-mode aggregation keyed by the watermark-derived day window, so state
+    for a day is evicted once the watermark passes it.  The window set per key is
+    bounded by the windows in a day.
+    """
+    parsed = J.with_parsed(raw_stream)
+    v = F.col("v")
+    pages = applog.typed_records(parsed.filter(applog.parse_validity(v))).filter(
+        ~F.col("has_start") & F.col("has_page")).select(
+        *applog.KEY, "mid", "event_ts", J.text(v, "$.page.page_id").alias("page_id"))
+    pages = pages.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(applog.KEY)
+    visits = pages.filter(F.col("page_id").isin("home", "good_detail"))
+    start = F.floor(F.unix_micros("event_ts") / (seconds * 1_000_000)) * seconds
+    firsts = visits.groupBy("mid", "page_id", F.window("event_ts", "1 day").alias("day")).agg(
+        F.min(F.struct("event_ts", "log_partition", "log_offset")).alias("first"),
+        F.collect_set(start).alias("windows"))
+    return firsts.select("mid", "page_id", F.col("day.start").alias("day"),
+                         F.col("first.event_ts").alias("first_ts"), "windows")
+
+
+def read_home_detail(spark: SparkSession, out_dir: str, seconds: int = 10) -> DataFrame:
+    """Window rows from the newest first-visit state: first views counted, empty windows kept."""
+    state = read_summary(spark, out_dir, ["mid", "page_id", "day"])
+    start = F.floor(F.unix_micros("first_ts") / (seconds * 1_000_000)) * seconds
+    flags = state.select(start.alias("w"), (F.col("page_id") == "home").cast("bigint").alias("home"),
+                         (F.col("page_id") == "good_detail").cast("bigint").alias("detail"))
+    zero = F.lit(0).cast("bigint")
+    every = state.select(F.explode("windows").alias("w"), zero.alias("home"), zero.alias("detail"))
+    out = every.unionByName(flags).groupBy("w").agg(F.sum("home").alias("home_uv_ct"),
+                                                    F.sum("detail").alias("good_detail_uv_ct"))
+    return out.select(label(F.timestamp_seconds("w")).alias("stt"),
+                      label(F.timestamp_seconds(F.col("w") + seconds)).alias("edt"),
+                      "home_uv_ct", "good_detail_uv_ct")
+
+
+def run_home_detail(spark: SparkSession, raw_stream: DataFrame, out_dir: str, checkpoint: str,
+                    delay: str = "1 day") -> DataFrame:
+    query = start_summary(home_detail_stream(raw_stream, delay=delay), out_dir, checkpoint)
+    query.awaitTermination()
+    return read_home_detail(spark, out_dir)

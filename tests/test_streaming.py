@@ -101,3 +101,12 @@ def test_item_summary_stream_equals_batch(spark):
     stream = log_split.log_stream(spark, f"{data}/app_log*.parquet", raw.schema)
     got = windows.run_item_summary(spark, stream, f"{base}/out", f"{base}/ck")
     _same(got, traffic.item_action_window_job(spark, data))
+
+
+def test_home_detail_stream_equals_batch(spark):
+    data = os.path.join(data_root(), "odd")
+    raw = read_table(spark, data, "app_log")
+    base = tempfile.mkdtemp(prefix="home-")
+    stream = log_split.log_stream(spark, f"{data}/app_log*.parquet", raw.schema)
+    got = windows.run_home_detail(spark, stream, f"{base}/out", f"{base}/ck")
+    _same(got, traffic.home_detail_window_job(spark, data))
