@@ -161,3 +161,44 @@ def run_home_detail(spark: SparkSession, raw_stream: DataFrame, out_dir: str, ch
     query = start_summary(home_detail_stream(raw_stream, delay=delay), out_dir, checkpoint)
     query.awaitTermination()
     return read_home_detail(spark, out_dir)
+
+
+def login_stream(raw_stream: DataFrame, seconds: int = 10, delay: str = "1 day") -> DataFrame:
+    """Per (user, UTC day): the first login's time and the windows any login fell in."""
+    parsed = J.with_parsed(raw_stream)
+    v = F.col("v")
+    pages = applog.typed_records(parsed.filter(applog.parse_validity(v))).filter(
+        ~F.col("has_start") & F.col("has_page")).select(
+        *applog.KEY, "uid", "event_ts", J.text(v, "$.page.last_page_id").alias("last_page_id"))
+    pages = pages.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(applog.KEY)
+    logins = pages.filter(F.col("uid").isNotNull()
+                          & (F.col("last_page_id").isNull() | (F.col("last_page_id") == "login")))
+    start = F.floor(F.unix_micros("event_ts") / (seconds * 1_000_000)) * seconds
+    firsts = logins.groupBy("uid", F.window("event_ts", "1 day").alias("day")).agg(
+        F.min(F.struct("event_ts", "log_partition", "log_offset")).alias("first"),
+        F.collect_set(start).alias("windows"))
+    return firsts.select("uid", F.col("day.start").alias("day"), F.col("first.event_ts").alias("first_ts"),
+                         "windows")
+
+
+def read_logins(spark: SparkSession, out_dir: str, seconds: int = 10, gap_days: int = 7) -> DataFrame:
+    """Window rows from the kept per-day login state; the gap to the previous login day is
+    taken over the user's whole history of days."""
+    from pyspark.sql import Window
+    state = read_summary(spark, out_dir, ["uid", "day"]).withColumn("d", F.to_date("day"))
+    prev = F.lag("d").over(Window.partitionBy("uid").orderBy("d"))
+    back = F.coalesce((F.datediff("d", prev) >= gap_days).cast("bigint"), F.lit(0).cast("bigint"))
+    start = F.floor(F.unix_micros("first_ts") / (seconds * 1_000_000)) * seconds
+    flags = state.select(start.alias("w"), back.alias("back"), F.lit(1).cast("bigint").alias("uu"))
+    zero = F.lit(0).cast("bigint")
+    every = state.select(F.explode("windows").alias("w"), zero.alias("back"), zero.alias("uu"))
+    out = every.unionByName(flags).groupBy("w").agg(F.sum("back").alias("back_ct"), F.sum("uu").alias("uu_ct"))
+    return out.select(label(F.timestamp_seconds("w")).alias("stt"),
+                      label(F.timestamp_seconds(F.col("w") + seconds)).alias("edt"), "back_ct", "uu_ct")
+
+
+def run_logins(spark: SparkSession, raw_stream: DataFrame, out_dir: str, checkpoint: str,
+               delay: str = "1 day") -> DataFrame:
+    query = start_summary(login_stream(raw_stream, delay=delay), out_dir, checkpoint)
+    query.awaitTermination()
+    return read_logins(spark, out_dir)

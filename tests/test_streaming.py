@@ -110,3 +110,12 @@ def test_home_detail_stream_equals_batch(spark):
     stream = log_split.log_stream(spark, f"{data}/app_log*.parquet", raw.schema)
     got = windows.run_home_detail(spark, stream, f"{base}/out", f"{base}/ck")
     _same(got, traffic.home_detail_window_job(spark, data))
+
+
+def test_login_stream_equals_batch(spark):
+    data = os.path.join(data_root(), "odd")
+    raw = read_table(spark, data, "app_log")
+    base = tempfile.mkdtemp(prefix="login-")
+    stream = log_split.log_stream(spark, f"{data}/app_log*.parquet", raw.schema)
+    got = windows.run_logins(spark, stream, f"{base}/out", f"{base}/ck")
+    _same(got, traffic.login_window_job(spark, data))
