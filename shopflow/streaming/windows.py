@@ -202,3 +202,34 @@ def run_logins(spark: SparkSession, raw_stream: DataFrame, out_dir: str, checkpo
     query = start_summary(login_stream(raw_stream, delay=delay), out_dir, checkpoint)
     query.awaitTermination()
     return read_logins(spark, out_dir)
+
+
+def cart_user_stream(change_stream: DataFrame, dictionary: DataFrame, delay: str = "1 day") -> DataFrame:
+    """Per (user, UTC day): the first cart addition's time, from a shop change stream.
+
+    The dictionary is a static lookup joined to the stream; records are de-duplicated
+    by offset within the watermark.
+    """
+    from shopflow.plans import changes as C
+    records = C.usable(C.parse_changes(change_stream, "biz")).select(
+        "source", "change_offset", "table", "type", "ts", "data", "old")
+    adds = C.cart_additions(records, dictionary).withWatermark("ts", delay) \
+            .dropDuplicatesWithinWatermark(["change_offset"])
+    firsts = adds.groupBy("user_id", F.window("ts", "1 day").alias("day")).agg(
+        F.min(F.struct("ts", "change_offset")).alias("first"))
+    return firsts.select("user_id", F.col("day.start").alias("day"), F.col("first.ts").alias("first_ts"))
+
+
+def read_cart_users(spark: SparkSession, out_dir: str, seconds: int = 10) -> DataFrame:
+    state = read_summary(spark, out_dir, ["user_id", "day"])
+    start = F.floor(F.unix_micros("first_ts") / (seconds * 1_000_000)) * seconds
+    out = state.groupBy(start.alias("w")).agg(F.count(F.lit(1)).alias("cart_add_uu_ct"))
+    return out.select(label(F.timestamp_seconds("w")).alias("stt"),
+                      label(F.timestamp_seconds(F.col("w") + seconds)).alias("edt"), "cart_add_uu_ct")
+
+
+def run_cart_users(spark: SparkSession, change_stream: DataFrame, dictionary: DataFrame, out_dir: str,
+                   checkpoint: str, delay: str = "1 day") -> DataFrame:
+    query = start_summary(cart_user_stream(change_stream, dictionary, delay), out_dir, checkpoint)
+    query.awaitTermination()
+    return read_cart_users(spark, out_dir)

@@ -119,3 +119,15 @@ def test_login_stream_equals_batch(spark):
     stream = log_split.log_stream(spark, f"{data}/app_log*.parquet", raw.schema)
     got = windows.run_logins(spark, stream, f"{base}/out", f"{base}/ck")
     _same(got, traffic.login_window_job(spark, data))
+
+
+def test_cart_user_stream_equals_batch(spark):
+    from shopflow.plans import changes, orders
+    data = os.path.join(data_root(), "odd")
+    raw = read_table(spark, data, "biz_changes")
+    base = tempfile.mkdtemp(prefix="cartu-")
+    stream = spark.readStream.schema(raw.schema).parquet(f"{data}/biz_changes*.parquet").select(
+        "change_offset", "arrival_ts", "line")
+    dictionary = changes.dictionary(changes.records(spark, data, ("catalog",)))
+    got = windows.run_cart_users(spark, stream, dictionary, f"{base}/out", f"{base}/ck")
+    _same(got, orders.cart_user_window_job(spark, data))
