@@ -27,7 +27,7 @@ def top_ads_per_province_job(spark, data_dir):
     return top_ads(read_table(spark, data_dir, "ad_click_lines"))
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect): states the same result; tests compare the query with it.
 TOP_ADS_PER_PROVINCE_SQL = """
 WITH s AS (SELECT regexp_split_to_array(trim(line, ' '), ' +') AS f FROM ad_click_lines),
 c AS (SELECT f[2] AS province, f[5] AS ad, COUNT(*) AS click_count FROM s WHERE len(f) = 5

@@ -213,7 +213,7 @@ def bucketed_cart_pay_course_job(spark, data_dir):
     return bucketed_join(spark, cart_t, pay_t, course)
 
 
-# ---- reference SQL (DuckDB dialect, tables as views under their names) ------------------
+# ---- equivalent SQL (DuckDB dialect, tables as views under their names) -----------------
 
 CART_SALES_DETAIL_SQL = """
 SELECT k.courseid, k.coursename, c.status, c.pointlistid, c.majorid, c.chapterid, c.chaptername,

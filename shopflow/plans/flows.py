@@ -114,7 +114,7 @@ def routed_line_export_job(spark, data_dir):
     return routed_lines(spark, lines, run_dir(spark, "routed_lines"))
 
 
-# ---- reference SQL (DuckDB dialect) -----------------------------------------------------
+# ---- equivalent SQL (DuckDB dialect) ----------------------------------------------------
 
 PARSE_FLOW_LOG_SQL = r"""
 WITH s AS (SELECT string_split(line, chr(9)) AS f FROM flow_lines),

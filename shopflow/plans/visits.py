@@ -175,7 +175,7 @@ def order_product_names_job(spark, data_dir):
     return ordered_products(_actions(spark, data_dir), _dims(spark, data_dir)[1])
 
 
-# ---- reference SQL (DuckDB dialect) -----------------------------------------------------
+# ---- equivalent SQL (DuckDB dialect) ----------------------------------------------------
 
 _ID_LIST = r"""CASE WHEN {f} <> 'null'
       AND list_bool_and(list_transform(string_split({f}, ','), lambda x: regexp_matches(x, '^\s*[+-]?\d+\s*$')))

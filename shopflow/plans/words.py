@@ -41,7 +41,7 @@ def word_count_export_job(spark, data_dir):
     return export_counts(spark, counts, run_dir(spark, "word_count_export"))
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect): states the same result; tests compare the query with it.
 WORD_COUNT_SQL = """
 WITH l AS (SELECT unnest(string_split(text, chr(10))) AS line FROM documents WHERE text IS NOT NULL),
 w AS (SELECT unnest(string_split(regexp_replace(line, ' +$', ''), ' ')) AS word FROM l)
