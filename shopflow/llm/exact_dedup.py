@@ -44,6 +44,8 @@ def update_state(spark: SparkSession, source: str, path: str, digest=sha256, byt
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Else every partition's store reserves megabytes of disk before it holds a row.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     schema = spark.read.parquet(source).select("doc_id", "text").schema
     # As a pattern, the path may name one file as well as a folder of files.
