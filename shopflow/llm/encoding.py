@@ -68,8 +68,9 @@ class TextEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.chars = byte_chars()
+        self.before = self._in_vocabulary(self.space)
         self.model = self.tokenizer.model
-        self.words = Recent(remember)
+        self.words, self.others = Recent(remember), Recent(remember // 8)
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text; an empty text has none."""
@@ -98,7 +99,9 @@ class TextEncoder:
         ids = self.words.get(word)
         if ids is None:
             plain = word.lower() if self.lower else word
-            if plain.isalpha() and max(word) < END_OF_LATIN:
+            if plain.isascii() and plain.isalpha():
+                ids = self._merge(self.before + plain)
+            elif plain.isalpha() and max(word) < END_OF_LATIN:
                 ids = self._merge(self._in_vocabulary(self.space + plain))
             else:
                 ids = self._chunk(" " + word)
@@ -126,7 +129,11 @@ class TextEncoder:
         word = piece.removeprefix(self.space)
         if word.isalpha() and len(word) + len(self.space) == len(piece):
             return self._word(word)
-        return self._merge(self._in_vocabulary(piece))
+        ids = self.others.get(piece)
+        if ids is None:
+            ids = self._merge(self._in_vocabulary(piece))
+            self.others.put(piece, ids)
+        return ids
 
     def _in_vocabulary(self, piece: str) -> str:
         """The characters that stand for the piece's bytes."""
