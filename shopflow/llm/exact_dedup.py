@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators.stage import stage
 from shopflow.session import run_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -78,7 +79,8 @@ def dedup(spark: SparkSession, source: str, path: str, digest=sha256, bytes_per_
     the normalised text.  ``path`` takes the state; running again with it reads new files only.
     """
     update_state(spark, source, path, digest, bytes_per_batch)
-    state = current_state(spark, path)
+    # Stored, so that both sides of the join are plain shuffles and a digest with many copies is split.
+    state = stage(current_state(spark, path))
     rows = spark.read.parquet(source).select("doc_id", "text", _place().alias("place")).select(
         "doc_id", normalised(F.col("text")).alias("text"), _rank(F.col("place")).alias("rank"))
     found = rows.withColumn("digest", digest(F.col("text"))).join(state.hint("merge"), "digest")
