@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+END_MARK = "end of line"
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -17,17 +18,18 @@ def with_parsed(df: DataFrame, line_col: str = "line", name: str = "v") -> DataF
     """Add ``name``: the VARIANT of the line when it is exactly one JSON object, else NULL.
 
     The parser stops after the first complete value, so the line is wrapped in an
-    array: trailing text (a second object, a stray brace) then breaks the parse or
-    yields a second element.  Leading byte-order marks and blank lines fail too.
+    array before an end mark: trailing text (a second object, a stray brace or bracket)
+    then breaks the parse, hides the mark or moves it.  Byte-order marks and blank lines fail too.
 
     Both the parse and the unwrapped record come out of generators over one-element
     arrays, so they are computed once per row: filters and field reads on the
     record cannot be pushed beneath a generator and re-run the parse, and every
     field read works on the materialized record instead of re-extracting it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(f',"{END_MARK}"]')))
     out = df.select("*", F.explode(F.array(wrapped)).alias("_wrapped"))
-    single = F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
+    single = (F.try_variant_get(F.col("_wrapped"), "$[1]", "string") == END_MARK) \
+        & F.try_variant_get(F.col("_wrapped"), "$[2]", "variant").isNull()
     record = F.when(single & is_object_at(F.col("_wrapped"), "$[0]"),
                     F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))
     return out.select(*df.columns, F.explode(F.array(record)).alias(name))

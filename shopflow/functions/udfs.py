@@ -26,8 +26,10 @@ def register_labels(spark: SparkSession) -> None:
 
 
 @F.pandas_udf(DoubleType())
-def weighted_mean(value: pd.Series, weight: pd.Series) -> float:
-    """Mean of non-null values, each counted ``weight`` times; NULL when there are none."""
+def weighted_mean(value: pd.Series, weight: pd.Series = None) -> float:
+    """Mean of non-null values, each counted ``weight`` times (once by default); NULL when there are none."""
+    if weight is None:
+        weight = pd.Series(1, index=value.index)
     ok = value.notna() & weight.notna() & (weight > 0)
     total = float(weight[ok].sum())
     if total == 0:
@@ -36,7 +38,7 @@ def weighted_mean(value: pd.Series, weight: pd.Series) -> float:
 
 
 def register_avg_amount(spark: SparkSession) -> None:
-    """Register ``avg_amount(value, weight)``; ``avg_amount(x, 1)`` is the plain mean of x."""
+    """Register ``avg_amount(value, weight)``; ``avg_amount(x)`` is the plain mean of x."""
     # Ship the aggregate by value, so Python workers need not import this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.udf.register("avg_amount", weighted_mean)

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.lookup import bounded_broadcast
+from shopflow.operators.stage import stage
 from shopflow.plans import applog, changes as C
 from shopflow.plans.traffic import windowed
+from shopflow.session import use_utc
 from shopflow.sources.tables import read_table
 
 ATTR_FIELDS = ["attr_id", "value_id", "attr_name", "value_name"]
@@ -21,7 +23,7 @@ SALE_ATTR_SET_TYPE = ("array<struct<sale_attr_id:bigint,sale_attr_value_id:bigin
 
 def _state(changes: DataFrame, table: str, columns: dict, keep_deleted: bool,
            as_of_ts: int | None = None) -> DataFrame:
-    rows = C.table_changes(changes, table, {"id": C.whole("id"), **columns})
+    rows = C.table_changes(changes, table, {"id": C.whole("id"), **columns}, once=False)
     return C.current_state(rows, keep_deleted=keep_deleted, as_of_ts=as_of_ts)
 
 
@@ -157,9 +159,9 @@ def above_category_average(wide: DataFrame, sku: DataFrame) -> DataFrame:
     """Buyers scoring strictly above the category mean in every category they bought from."""
     rows = wide.filter(F.col("user_id").isNotNull()).join(
         bounded_broadcast(sku.select(F.col("id").alias("sku_id"), "category3_id")), "sku_id", "left")
-    scores = rows.groupBy("user_id", "category3_id").agg(F.sum("split_total_amount").alias("score"))
+    scores = stage(rows.groupBy("user_id", "category3_id").agg(F.sum("split_total_amount").alias("score")))
     means = scores.groupBy("category3_id").agg(F.avg("score").alias("mean"))
-    means = bounded_broadcast(means)
+    means = bounded_broadcast(stage(means))
     joined = scores.join(means, scores["category3_id"].eqNullSafe(means["category3_id"]), "left")
     passed = F.coalesce(F.col("score") > F.col("mean"), F.lit(False))
     return joined.groupBy("user_id").agg(F.bool_and(passed).alias("ok")).filter("ok").select("user_id")
@@ -207,6 +209,7 @@ def sku_order_window_job(spark, data_dir):
 
 
 def top_visitors_per_brand_job(spark, data_dir):
+    use_utc(spark)
     pages = applog.page_rows(read_table(spark, data_dir, "app_log"))
     return brand_top_visitors(pages, skus(C.records(spark, data_dir, ("catalog",))))
 

@@ -8,6 +8,8 @@ latest usable record per id by (ts, change_offset) as a partial aggregate.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from shopflow.sources.tables import read_table, spread
 
 KEY = ["source", "change_offset"]
 MARKERS = ["bootstrap-start", "bootstrap-complete"]
+# Tables of the shop database; all others belong to the catalog.
+SHOP_TABLES = ["cart_info", "order_info", "order_detail", "order_detail_activity", "order_detail_coupon", "user_info"]
 
 
 def parse_changes(changes: DataFrame, source: str | None) -> DataFrame:
@@ -75,33 +79,32 @@ def usable(changes: DataFrame) -> DataFrame:
     return changes.filter(F.col("well_formed") & ~F.col("type").isin(MARKERS))
 
 
-def usable_records(changes: DataFrame) -> DataFrame:
-    """Usable records, each once: source, change_offset, table, type, ts, data, old.
-
-    Staged once per job, so the tables a job reads (orders, details, activities,
-    dictionary...) all come from one parse of the change log.
-    """
-    rows = usable(changes).select("source", "change_offset", "table", "type", "ts", "data", "old")
-    return stage(rows.dropDuplicates(KEY))
-
-
 def records(spark: SparkSession, data_dir: str, sources: tuple[str, ...] = ("biz", "catalog")) -> DataFrame:
-    """Staged usable records of the named sources ('biz', 'catalog')."""
-    parsed = None
-    for source in sources:
-        one = biz_changes(spark, data_dir) if source == "biz" else catalog_changes(spark, data_dir)
-        parsed = one if parsed is None else parsed.unionByName(one)
-    return usable_records(parsed)
+    """Raw change lines of the named sources ('biz', 'catalog'), for :func:`table_changes`."""
+    use_utc(spark)
+    lines = [read_table(spark, data_dir, f"{source}_changes").select(
+        F.lit(source).alias("source"), "change_offset", "arrival_ts", "line") for source in sources]
+    return functools.reduce(DataFrame.unionByName, lines)
 
 
 def table_changes(recs: DataFrame, table: str, columns: dict[str, Column],
-                  types: list[str] | None = None) -> DataFrame:
-    """One table's records (from :func:`records`) with payload ``columns`` read from ``data``."""
+                  types: list[str] | None = None, once: bool = True) -> DataFrame:
+    """One table's usable records with payload ``columns`` read from ``data``.
+
+    ``recs`` holds raw lines (:func:`records`) or parsed records.  Of raw lines, only those that can
+    name the table are parsed, and only typed fields leave the scan.  ``once`` removes copies of a record;
+    a latest-per-key step does not need that.
+    """
+    if "line" in recs.columns:
+        source = "biz" if table in SHOP_TABLES else "catalog"
+        # A name may also be written with escapes.
+        named = F.col("line").contains(table) | F.col("line").contains("\\u")
+        recs = usable(parse_changes(recs.filter((F.col("source") == source) & named), None))
     rows = recs.filter(F.col("table") == table)
     if types:
         rows = rows.filter(F.col("type").isin(types))
-    return rows.select("source", "change_offset", "type", "ts",
-                       *[c.alias(k) for k, c in columns.items()])
+    rows = rows.select("source", "change_offset", "type", "ts", *[c.alias(k) for k, c in columns.items()])
+    return rows.dropDuplicates(KEY) if once else rows
 
 
 def current_state(rows: DataFrame, key: str = "id", keep_deleted: bool = False,
@@ -137,21 +140,21 @@ def money(field: str, precision: int = 16) -> Column:
 
 # ---- payload layouts -------------------------------------------------------------------
 
-def orders_changes(changes: DataFrame) -> DataFrame:
+def orders_changes(changes: DataFrame, once: bool = True) -> DataFrame:
     return table_changes(changes, "order_info", {
         "id": whole("id"), "user_id": whole("user_id"), "province_id": whole("province_id"),
         "order_status": txt("order_status"), "total_amount": money("total_amount"),
-        "create_time": txt("create_time"), "operate_time": txt("operate_time")})
+        "create_time": txt("create_time"), "operate_time": txt("operate_time")}, once=once)
 
 
 def current_orders(changes: DataFrame) -> DataFrame:
     """Current order table: order_id, user_id, province_id, order_status, total_amount, create_time."""
-    cur = current_state(orders_changes(changes))
+    cur = current_state(orders_changes(changes, once=False))
     return cur.select(F.col("id").alias("order_id"), "user_id", "province_id", "order_status",
                       "total_amount", "create_time")
 
 
-def detail_changes(changes: DataFrame, types: list[str] | None = None) -> DataFrame:
+def detail_changes(changes: DataFrame, types: list[str] | None = None, once: bool = True) -> DataFrame:
     return table_changes(changes, "order_detail", {
         "id": whole("id"), "order_id": whole("order_id"), "sku_id": whole("sku_id"),
         "sku_name": txt("sku_name"), "order_price": money("order_price"),
@@ -159,11 +162,11 @@ def detail_changes(changes: DataFrame, types: list[str] | None = None) -> DataFr
         "source_type": txt("source_type"), "source_id": whole("source_id"),
         "split_total_amount": money("split_total_amount"),
         "split_activity_amount": money("split_activity_amount"),
-        "split_coupon_amount": money("split_coupon_amount")}, types)
+        "split_coupon_amount": money("split_coupon_amount")}, types, once)
 
 
 def current_details(changes: DataFrame) -> DataFrame:
-    return current_state(detail_changes(changes))
+    return current_state(detail_changes(changes, once=False))
 
 
 def cart_changes(changes: DataFrame, types: list[str] | None = None) -> DataFrame:
@@ -176,10 +179,11 @@ def cart_changes(changes: DataFrame, types: list[str] | None = None) -> DataFram
 
 
 def user_changes(changes: DataFrame) -> DataFrame:
+    """User records with their typed fields; copies of a record are not removed."""
     return table_changes(changes, "user_info", {
         "id": whole("id"), "name": txt("name"), "user_level": txt("user_level"),
         "birthday": txt("birthday"), "gender": txt("gender"), "create_time": txt("create_time"),
-        "login_name": txt("login_name"), "nick_name": txt("nick_name"), "email": txt("email")})
+        "login_name": txt("login_name"), "nick_name": txt("nick_name"), "email": txt("email")}, once=False)
 
 
 def current_users(changes: DataFrame) -> DataFrame:
@@ -189,7 +193,7 @@ def current_users(changes: DataFrame) -> DataFrame:
 def dictionary(changes: DataFrame, parent_code: str | None = None) -> DataFrame:
     """Current base_dic entries (latest per dic_code, deletes excluded): dic_code, dic_name, parent_code."""
     rows = table_changes(changes, "base_dic", {
-        "dic_code": txt("dic_code"), "dic_name": txt("dic_name"), "parent_code": txt("parent_code")})
+        "dic_code": txt("dic_code"), "dic_name": txt("dic_name"), "parent_code": txt("parent_code")}, once=False)
     cur = current_state(rows, key="dic_code")
     if parent_code is not None:
         cur = cur.filter(F.col("parent_code") == parent_code)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.ranking import positions
 from shopflow.session import run_dir
-from shopflow.sources.sinks import routed_sink
+from shopflow.sources.sinks import read_back, routed_sink
 from shopflow.sources.tables import read_table
 
 # Phone-number prefixes that get their own output, in bucket order; others go last.
@@ -61,18 +61,18 @@ def sorted_totals(spark: SparkSession, tot: DataFrame, out_path: str,
 
 def bucketed_totals(spark: SparkSession, tot: DataFrame, out_path: str) -> DataFrame:
     """Totals written into one folder per phone-prefix bucket, read back with the bucket."""
-    tot.withColumn("bucket", prefix_bucket(F.col("phone"))).write.mode("overwrite") \
-       .partitionBy("bucket").parquet(out_path)
-    back = spark.read.parquet(out_path)
+    rows = tot.withColumn("bucket", prefix_bucket(F.col("phone")))
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(out_path)
+    back = read_back(rows, out_path)
     return back.select(F.col("bucket").cast("int"), *TOTAL_COLUMNS)
 
 
 def sorted_within_buckets(spark: SparkSession, bucketed: DataFrame, out_path: str) -> DataFrame:
     """Per bucket, totals in order with positions; each bucket folder's files are in that order."""
     ranked = positions(bucketed, total_order(), group="bucket")
-    ranked.select("bucket", "pos", *TOTAL_COLUMNS).write.mode("overwrite") \
-          .partitionBy("bucket").parquet(out_path)
-    back = spark.read.parquet(out_path)
+    rows = ranked.select("bucket", "pos", *TOTAL_COLUMNS)
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(out_path)
+    back = read_back(rows, out_path)
     return back.select(F.col("bucket").cast("int"), "pos", *TOTAL_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from shopflow.operators.keyed import latest_per_key
 from shopflow.operators.partitions import map_partitions
 from shopflow.plans import applog, catalog as K, changes as C, dims as D, traffic as T
 from shopflow.session import run_dir, use_utc
-from shopflow.sources.sinks import message_sink, partition_overwrite
+from shopflow.sources.sinks import message_sink, partition_overwrite, read_back
 from shopflow.sources.tables import read_table
 
 PAGE_SCHEMA = ("log_offset BIGINT, log_partition INT, mid STRING, uid STRING, is_new STRING, "
@@ -96,7 +96,7 @@ def cart_first_load_job(spark, data_dir):
     rows = K.cart_first_rows(C.records(spark, data_dir))
     path = run_dir(spark, "cart_info_full")
     partition_overwrite(rows, path, ["dt"])
-    back = spark.read.parquet(path)
+    back = read_back(rows, path)
     return back.select("id", "user_id", "sku_id", "sku_num", "source_type", "source_type_name",
                        "source_id", "create_time", F.col("dt").cast("date"))
 
@@ -105,7 +105,7 @@ def dim_sku_snapshot_job(spark, data_dir, day: str = "2026-03-14"):
     snap = K.sku_snapshot(C.records(spark, data_dir, ("catalog",)), day)
     path = run_dir(spark, "dim_sku")
     partition_overwrite(snap, path, ["dt"])
-    back = spark.read.parquet(path).filter(F.col("dt") == F.lit(day).cast("date"))
+    back = read_back(snap, path).filter(F.col("dt") == F.lit(day).cast("date"))
     return back.select(*K.SNAPSHOT_COLUMNS[:-1], F.col("dt").cast("date"))
 
 
@@ -113,7 +113,7 @@ def dim_table_upsert_job(spark, data_dir):
     rows = D.upserted(C.all_changes(spark, data_dir), D._config(spark, data_dir))
     path = run_dir(spark, "dim_tables")
     rows.write.mode("overwrite").partitionBy("sink_table").parquet(path)
-    return spark.read.parquet(path).select("sink_table", "pk", "columns", "ts")
+    return read_back(rows, path).select("sink_table", "pk", "columns", "ts")
 
 
 def traffic_backfill(pages: DataFrame, day_from: str, day_to: str) -> DataFrame:
@@ -124,10 +124,11 @@ def traffic_backfill(pages: DataFrame, day_from: str, day_to: str) -> DataFrame:
 
 
 def traffic_backfill_job(spark, data_dir, day_from: str = "2026-03-03", day_to: str = "2026-03-05"):
-    rows = traffic_backfill(T.read_pages(spark, data_dir, staged=True), day_from, day_to)
+    rows = traffic_backfill(T.read_pages(spark, data_dir, staged=True), day_from, day_to).withColumn(
+        "dt", F.substring("stt", 1, 10))
     path = run_dir(spark, "traffic_window")
-    partition_overwrite(rows.withColumn("dt", F.substring("stt", 1, 10)), path, ["dt"])
-    return spark.read.parquet(path).drop("dt")
+    partition_overwrite(rows, path, ["dt"])
+    return read_back(rows, path).drop("dt")
 
 
 def partition_profile(rows: pd.DataFrame, index: int | None) -> pd.DataFrame:

@@ -14,7 +14,7 @@ from shopflow.plans import changes as C
 from shopflow.session import run_dir
 
 ORDER_STATUSES = ["1001", "1002", "1003", "1004"]  # allowed order_status codes
-USER_DEFAULTS = {"user_level": "1", "gender": "F", "status": "active"}  # filled when absent
+USER_DEFAULTS = {"user_level": "1", "status": "active"}  # filled when absent
 
 
 def write_version(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
@@ -155,6 +155,7 @@ def user_dim_append_job(spark, data_dir, cutoff: str = "2026-03-08"):
     table = C.current_state(users, as_of_ts=cut).select("id", "name", "login_name", "user_level",
                                                         "gender", "birthday", "create_time")
     new = (users.filter((F.col("type") == "insert") & (F.col("ts") >= cut))
-           .select("name", "login_name", "birthday", "create_time",
+           .dropDuplicates(C.KEY)
+           .select("name", "login_name", "user_level", "gender", "birthday", "create_time",
                    F.col("ts").alias("_order_ts"), F.col("change_offset").alias("_order_off")))
     return write_version(spark, append_rows(table, new, defaults=USER_DEFAULTS), "user_info")

@@ -9,6 +9,7 @@ from shopflow.functions.udfs import register_avg_amount, register_labels
 from shopflow.plans import changes as C
 from shopflow.plans.traffic import longest_streaks, user_days
 from shopflow.plans import applog
+from shopflow.session import use_utc
 from shopflow.sources.tables import read_table
 
 
@@ -178,6 +179,7 @@ def user_label_job(spark, data_dir):
 
 
 def active_user_summary_job(spark, data_dir):
+    use_utc(spark)
     pages = applog.page_rows(read_table(spark, data_dir, "app_log"))
     users = C.current_users(C.records(spark, data_dir, ("biz",)))
     return active_summary(user_ages(pages, users))

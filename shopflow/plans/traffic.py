@@ -148,8 +148,8 @@ def traffic_summary(measures: DataFrame, seconds: int = 10) -> DataFrame:
     out = windowed(measures, "event_ts", seconds, GROUP4, [
         F.sum("uv").alias("uv_ct"), F.sum("sv").alias("sv_ct"), F.sum("pv").alias("pv_ct"),
         F.sum("dur").alias("dur_sum"), F.sum("uj").alias("uj_ct")])
-    nonzero = (F.col("uv_ct") + F.col("sv_ct") + F.col("pv_ct") + F.col("dur_sum") + F.col("uj_ct")) != 0
-    return out.filter(nonzero)
+    # Each measure counts by itself: a negative duration may cancel the others in a sum.
+    return out.filter("uv_ct <> 0 OR sv_ct <> 0 OR pv_ct <> 0 OR dur_sum <> 0 OR uj_ct <> 0")
 
 
 def home_detail_summary(pages: DataFrame, seconds: int = 10) -> DataFrame:
@@ -312,14 +312,16 @@ def approx_daily_visitors_job(spark, data_dir):
 def visitor_retention(raw: DataFrame, days: int = 7) -> DataFrame:
     """Per first-visit cohort day: new devices and how many came back on each of the next ``days`` days.
 
-    A device's cohort is its repaired first-visit day.  Activity is the distinct
+    A device's cohort is the day of its first record; devices that were known before it (sent
+    with is_new '0') are in no cohort.  Activity is the distinct
     (device, day) set, so a device sending a huge share of records adds only one row
     per active day before the join to its cohort.
     """
     from shopflow.operators.stage import stage
     records = stage(applog.valid_records(raw).select("mid", "ts_ms", *applog.KEY, "day", "is_new_sent")
                     .dropDuplicates(applog.KEY))
-    firsts = applog.device_first_visit(records)
+    firsts = first_per_key(records, ["mid"], ["ts_ms", *applog.KEY], ["day", "is_new_sent"]).filter(
+        F.coalesce(F.col("is_new_sent") != "0", F.lit(True))).select("mid", F.col("day").alias("first_visit_day"))
     active = records.select("mid", "day").distinct()
     back = (active.join(firsts, "mid").withColumn("offset", F.datediff("day", "first_visit_day"))
                   .filter(F.col("offset").between(1, days)))

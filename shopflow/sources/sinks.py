@@ -83,6 +83,11 @@ def jdbc_sink(df: DataFrame, url: str, table: str, exclude: Sequence[str] = (),
        .option("batchsize", batch_size).jdbc(url, table, properties=properties or {}))
 
 
+def read_back(written: DataFrame, path: str) -> DataFrame:
+    """The Parquet folder that ``written`` went to; its known schema also serves a folder without rows."""
+    return written.sparkSession.read.schema(written.schema).parquet(path)
+
+
 def publish(df: DataFrame, path: str, partitions: dict[str, Column] | None = None) -> DataFrame:
     """Write rows to a table folder by column name and return them read back from it.
 
@@ -97,5 +102,5 @@ def publish(df: DataFrame, path: str, partitions: dict[str, Column] | None = Non
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    back = read_back(out, path)
     return back.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in cols])

@@ -132,6 +132,9 @@ def test_visitor_retention(spark, scale):
     for r, v, is_new, fvd in pyref.repaired(valid):
         first[v["common"]["mid"]] = fvd
         active.add((v["common"]["mid"], pyref.ms_ts(v["ts"]).date()))
+    # The first visit of a device that was known before lies before its records.
+    first = {mid: day for mid, day in first.items() if (mid, day) in active}
+    active = {(mid, day) for mid, day in active if mid in first}
     cohorts = Counter(first.values())
     back = Counter()
     for mid, day in active:

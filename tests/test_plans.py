@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from shopflow.plans import courses, visits
+from shopflow.plans import courses, orders, visits
 from tests.conftest import data_root
 
 
@@ -48,3 +48,10 @@ def test_small_dimension_join_is_broadcast_after_measuring(spark):
     df.write.format("noop").mode("overwrite").save()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in final
+
+
+def test_change_tables_shuffle_typed_fields_only(spark):
+    plan = orders.monthly_order_summary_job(spark, os.path.join(data_root(), "sf0.01"))._jdf.queryExecution().toString()
+    plan = plan[plan.index("== Physical Plan =="):]
+    shuffled = plan[:plan.rindex("Exchange hashpartitioning")]
+    assert "Scan ExistingRDD" not in plan and "variant" not in shuffled.lower() and "line#" not in shuffled
