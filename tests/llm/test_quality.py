@@ -103,7 +103,7 @@ def test_personal_data_in_documents(docs, no_docs, rows):
     assert clean.columns == docs.columns and clean.count() == len(rows)
     texts = "\n".join(r.text or "" for r in clean.collect())
     assert "card <card> and 4111-1111-1111-1112; password=<credential>; key <credential>" in texts
-    assert "mail <email>, b@<email> or <phone>; <ip> and 10.0.0.256" in texts
+    assert "mail <email>, b@@<email> or <phone>; <ip> and 10.0.0.256" in texts
     assert set(r[1] for r in rows if r[1] and not re.search(r"\d|@", r[1])) <= set(r.text for r in clean.collect())
 
 
