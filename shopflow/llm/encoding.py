@@ -55,7 +55,7 @@ class Recent:
 class TextEncoder:
     """Whole texts to token ids, as little-endian unsigned 32-bit integers in ``bytes``."""
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         spec = json.loads(self.tokenizer.to_str())
         steps = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
