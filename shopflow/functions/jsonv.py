@@ -83,6 +83,18 @@ def whole_number_or_text(v: Column, path: str) -> Column:
                    F.trim(as_text).try_cast("bigint")))
 
 
+# Everything up to the next number outside quotes, then that number.
+BARE_NUMBER = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'
+
+
+def sent_texts(line: Column, name: str) -> Column:
+    """Members of the line's object ``name`` as a map of their exact text: 88.50 stays 88.50, as a VARIANT would not keep it.
+
+    Numbers inside nested arrays and objects come out quoted; take those members from the VARIANT.
+    """
+    return F.from_json(F.regexp_replace(line, BARE_NUMBER, '$1"$2"'), f"{name} map<string,string>")[name]
+
+
 def decimal(v: Column, path: str, precision: int = 16, scale: int = 2) -> Column:
     """Field as DECIMAL; JSON numbers are exact in VARIANT, so no float rounding creeps in."""
     return F.try_variant_get(v, path, f"decimal({precision},{scale})")

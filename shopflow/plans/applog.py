@@ -75,6 +75,12 @@ def typed_records(parsed: DataFrame) -> DataFrame:
                .withColumn("day", day_of(F.col("event_ts"))))
 
 
+def device_first_record(records: DataFrame) -> DataFrame:
+    """Per device: time, key, day and sent is_new of its first record; also merges earlier results of its own."""
+    columns = ["ts_ms", *KEY, "day", "is_new_sent"]
+    return first_per_key(records.select("mid", *columns), ["mid"], ["ts_ms", *KEY], columns)
+
+
 def device_first_visit(records: DataFrame) -> DataFrame:
     """Per device: the first-visit day fixed by its first record in (ts, partition, offset).
 
@@ -82,8 +88,7 @@ def device_first_visit(records: DataFrame) -> DataFrame:
     Computed as a partial aggregate, so a device with a huge share of records is
     combined map-side.
     """
-    first = first_per_key(records.select("mid", "ts_ms", *KEY, "day", "is_new_sent"),
-                          ["mid"], ["ts_ms", *KEY], ["day", "is_new_sent"])
+    first = device_first_record(records)
     fixed = F.when(F.coalesce(F.col("is_new_sent") != "0", F.lit(True)), F.col("day")) \
              .otherwise(F.date_sub("day", 1))
     return first.select("mid", fixed.alias("first_visit_day"))
@@ -113,6 +118,9 @@ def new_visitor_flags(raw: DataFrame) -> DataFrame:
 PAGE_COLUMNS = ["log_offset", "log_partition", "mid", "uid", "is_new", "vc", "ch", "ar", "page_id",
                 "last_page_id", "item", "item_type", "during_time", "event_ts"]
 
+START_COLUMNS = ["log_offset", "log_partition", "mid", "uid", "is_new", "vc", "ch", "ar", "entry", "loading_time",
+                 "open_ad_id", "open_ad_ms", "open_ad_skip_ms", "event_ts"]
+
 _BASE = ["log_offset", "log_partition", "mid", "uid", "is_new_sent", "vc", "ch", "ar", "ts_ms",
          "event_ts", "day", "has_start", "has_page"]
 
@@ -132,37 +140,52 @@ def _with_repair(records: DataFrame, rows: DataFrame) -> DataFrame:
     return repair_is_new(rows, device_first_visit(records))
 
 
-def page_rows(raw: DataFrame) -> DataFrame:
-    """The page output of the split: one row per valid non-start record with a page object.
-
-    Keeps ``ts_ms`` and ``day`` for downstream jobs; :data:`PAGE_COLUMNS` is the published row.
-    """
-    v = F.col("v")
-    records = _slim_records(raw, {
+def page_fields(v) -> dict:
+    """The page fields of a parsed record."""
+    return {
         "page_id": J.text(v, "$.page.page_id"),
         "last_page_id": J.text(v, "$.page.last_page_id"),
         "item": J.text(v, "$.page.item"),
         "item_type": J.text(v, "$.page.item_type"),
         "during_time": J.whole_number(v, "$.page.during_time"),
-    })
-    pages = records.filter(~F.col("has_start") & F.col("has_page"))
-    return _with_repair(records, pages).select(*PAGE_COLUMNS, "ts_ms", "day")
+    }
 
 
-def start_rows(raw: DataFrame) -> DataFrame:
-    """The start output: valid records whose start is an object, with repaired is_new."""
-    v = F.col("v")
-    records = _slim_records(raw, {
+def start_fields(v) -> dict:
+    """The start fields of a parsed record."""
+    return {
         "entry": J.text(v, "$.start.entry"),
         "loading_time": J.whole_number(v, "$.start.loading_time"),
         "open_ad_id": J.whole_number(v, "$.start.open_ad_id"),
         "open_ad_ms": J.whole_number(v, "$.start.open_ad_ms"),
         "open_ad_skip_ms": J.whole_number(v, "$.start.open_ad_skip_ms"),
-    })
+    }
+
+
+def unrepaired_rows(records: DataFrame, kind: str) -> DataFrame:
+    """Start or page rows (``kind``) of parsed records, each once, with ``is_new_sent`` and ``day`` for the later repair."""
+    start = kind == "start"
+    rows = records.filter("has_start" if start else "has_page AND NOT has_start")
+    fields = (start_fields if start else page_fields)(F.col("v"))
+    columns = [c for c in (START_COLUMNS if start else PAGE_COLUMNS) if c != "is_new" and c not in fields]
+    return rows.select(*columns, *[c.alias(k) for k, c in fields.items()], "is_new_sent", "day").dropDuplicates(KEY)
+
+
+def page_rows(raw: DataFrame) -> DataFrame:
+    """The page output of the split: one row per valid non-start record with a page object.
+
+    Keeps ``ts_ms`` and ``day`` for downstream jobs; :data:`PAGE_COLUMNS` is the published row.
+    """
+    records = _slim_records(raw, page_fields(F.col("v")))
+    pages = records.filter(~F.col("has_start") & F.col("has_page"))
+    return _with_repair(records, pages).select(*PAGE_COLUMNS, "ts_ms", "day")
+
+
+def start_rows(raw: DataFrame) -> DataFrame:
+    """The start output: valid records whose start is an object, with repaired is_new."""
+    records = _slim_records(raw, start_fields(F.col("v")))
     starts = records.filter("has_start")
-    return _with_repair(records, starts).select(
-        "log_offset", "log_partition", "mid", "uid", "is_new", "vc", "ch", "ar", "entry",
-        "loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms", "event_ts")
+    return _with_repair(records, starts).select(*START_COLUMNS)
 
 
 def error_rows(raw: DataFrame) -> DataFrame:

@@ -55,14 +55,14 @@ def sorted_totals(spark: SparkSession, tot: DataFrame, out_path: str,
                   sum_desc: bool = True, up_desc: bool = False) -> DataFrame:
     """Totals with 1-based global positions, written as files whose concatenation is ordered."""
     ranked = positions(tot, total_order(sum_desc, up_desc))
-    ranked.select("pos", *TOTAL_COLUMNS).write.mode("overwrite").parquet(out_path)
+    ranked.select("pos", *TOTAL_COLUMNS).write.parquet(out_path)
     return spark.read.parquet(out_path).select("pos", *TOTAL_COLUMNS)
 
 
 def bucketed_totals(spark: SparkSession, tot: DataFrame, out_path: str) -> DataFrame:
     """Totals written into one folder per phone-prefix bucket, read back with the bucket."""
     rows = tot.withColumn("bucket", prefix_bucket(F.col("phone")))
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(out_path)
+    rows.write.partitionBy("bucket").parquet(out_path)
     back = read_back(rows, out_path)
     return back.select(F.col("bucket").cast("int"), *TOTAL_COLUMNS)
 
@@ -71,7 +71,7 @@ def sorted_within_buckets(spark: SparkSession, bucketed: DataFrame, out_path: st
     """Per bucket, totals in order with positions; each bucket folder's files are in that order."""
     ranked = positions(bucketed, total_order(), group="bucket")
     rows = ranked.select("bucket", "pos", *TOTAL_COLUMNS)
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(out_path)
+    rows.write.partitionBy("bucket").parquet(out_path)
     back = read_back(rows, out_path)
     return back.select(F.col("bucket").cast("int"), "pos", *TOTAL_COLUMNS)
 

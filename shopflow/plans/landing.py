@@ -1,7 +1,7 @@
 """Landings, keyed changelogs and message encodings, each written and read back.
 
-Outputs go to a folder that belongs to the run; partitioned outputs use dynamic
-partition overwrite, so re-running a job replaces exactly the partitions it writes.
+Landings, snapshots and summaries go to standing tables, where a rerun replaces exactly the
+partitions that it writes; jobs return the rows of their own run.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.keyed import latest_per_key
 from shopflow.operators.partitions import map_partitions
+from shopflow.operators.stage import stage
 from shopflow.plans import applog, catalog as K, changes as C, dims as D, traffic as T
-from shopflow.session import run_dir, use_utc
-from shopflow.sources.sinks import message_sink, partition_overwrite, read_back
+from shopflow.session import run_dir, table_dir, use_utc
+from shopflow.sources.sinks import message_sink
+from shopflow.sources.standing import write_partitions
 from shopflow.sources.tables import read_table
 
 PAGE_SCHEMA = ("log_offset BIGINT, log_partition INT, mid STRING, uid STRING, is_new STRING, "
@@ -22,10 +24,9 @@ PAGE_SCHEMA = ("log_offset BIGINT, log_partition INT, mid STRING, uid STRING, is
                "item_type STRING, during_time BIGINT, event_ts BIGINT")
 
 
-def land_lines(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write the unchanged ``line`` column as text into partition folders."""
-    (df.select("line", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .option("lineSep", "\n").partitionBy(*partition_by).text(path))
+def land_lines(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Land the unchanged ``line`` column as text in the standing table at ``path``; return the landed lines."""
+    return write_partitions(df.select("line", *partition_by), path, partition_by, "text")
 
 
 def landed_change_rows(changes: DataFrame) -> DataFrame:
@@ -56,15 +57,15 @@ def compact_changelog(messages: DataFrame) -> DataFrame:
 # ---- jobs ------------------------------------------------------------------------------
 
 def change_landing_job(spark, data_dir):
-    rows = landed_change_rows(C.all_changes(spark, data_dir))
-    land_lines(rows, run_dir(spark, "change_landing"), ["table_name", "dt"])
+    rows = stage(landed_change_rows(C.all_changes(spark, data_dir)))
+    land_lines(rows, table_dir(spark, "change_lines"), ["table_name", "dt"])
     return rows
 
 
 def log_landing_job(spark, data_dir):
     use_utc(spark)
-    rows = applog.landing_rows(read_table(spark, data_dir, "app_log"))
-    land_lines(rows, run_dir(spark, "log_landing"), ["dt"])
+    rows = stage(applog.landing_rows(read_table(spark, data_dir, "app_log")))
+    land_lines(rows, table_dir(spark, "log_lines"), ["dt"])
     return rows
 
 
@@ -94,26 +95,20 @@ def order_wide_changelog_job(spark, data_dir):
 
 def cart_first_load_job(spark, data_dir):
     rows = K.cart_first_rows(C.records(spark, data_dir))
-    path = run_dir(spark, "cart_info_full")
-    partition_overwrite(rows, path, ["dt"])
-    back = read_back(rows, path)
+    back = write_partitions(rows, table_dir(spark, "cart_info_full"), ["dt"])
     return back.select("id", "user_id", "sku_id", "sku_num", "source_type", "source_type_name",
                        "source_id", "create_time", F.col("dt").cast("date"))
 
 
 def dim_sku_snapshot_job(spark, data_dir, day: str = "2026-03-14"):
     snap = K.sku_snapshot(C.records(spark, data_dir, ("catalog",)), day)
-    path = run_dir(spark, "dim_sku")
-    partition_overwrite(snap, path, ["dt"])
-    back = read_back(snap, path).filter(F.col("dt") == F.lit(day).cast("date"))
+    back = write_partitions(snap, table_dir(spark, "dim_sku"), ["dt"])
     return back.select(*K.SNAPSHOT_COLUMNS[:-1], F.col("dt").cast("date"))
 
 
 def dim_table_upsert_job(spark, data_dir):
     rows = D.upserted(C.all_changes(spark, data_dir), D._config(spark, data_dir))
-    path = run_dir(spark, "dim_tables")
-    rows.write.mode("overwrite").partitionBy("sink_table").parquet(path)
-    return read_back(rows, path).select("sink_table", "pk", "columns", "ts")
+    return write_partitions(rows, table_dir(spark, "dimensions"), ["sink_table"])
 
 
 def traffic_backfill(pages: DataFrame, day_from: str, day_to: str) -> DataFrame:
@@ -126,9 +121,7 @@ def traffic_backfill(pages: DataFrame, day_from: str, day_to: str) -> DataFrame:
 def traffic_backfill_job(spark, data_dir, day_from: str = "2026-03-03", day_to: str = "2026-03-05"):
     rows = traffic_backfill(T.read_pages(spark, data_dir, staged=True), day_from, day_to).withColumn(
         "dt", F.substring("stt", 1, 10))
-    path = run_dir(spark, "traffic_window")
-    partition_overwrite(rows, path, ["dt"])
-    return read_back(rows, path).drop("dt")
+    return write_partitions(rows, table_dir(spark, "traffic_window"), ["dt"]).drop("dt")
 
 
 def partition_profile(rows: pd.DataFrame, index: int | None) -> pd.DataFrame:

@@ -81,6 +81,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def table_dir(spark: SparkSession, table: str) -> str:
+    """The folder of a standing table, the same for every run."""
+    return f"{work_dir(spark)}/tables/{table}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point DataFrame.checkpoint() at the shared folder when the session has none."""
     if not spark.sparkContext.getCheckpointDir():

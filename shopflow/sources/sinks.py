@@ -1,7 +1,7 @@
 """Writers: text exports, routed and partitioned folders, catalog tables, message folders.
 
-Every writer targets a folder that belongs to one job run, so a retried or
-restarted run replaces only its own output.
+Every writer needs a new folder and fails where one exists, so no run removes the output
+of another.  Tables that several runs write to are in :mod:`shopflow.sources.standing`.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ def text_sink(df: DataFrame, path: str, cols: Sequence[str], sep: str = "\t",
               codec: str | None = None, partition_by: Sequence[str] = ()) -> None:
     """Delimited text lines, optionally compressed (gzip, bzip2, snappy...)."""
     line = F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]).alias("value")
-    out = df.select(line, *partition_by).write.mode("overwrite").option("lineSep", "\n")
+    out = df.select(line, *partition_by).write.option("lineSep", "\n")
     if codec:
         out = out.option("compression", codec)
     if partition_by:
@@ -38,7 +38,7 @@ def routed_sink(df: DataFrame, line_col: str, rules: Sequence[tuple[str, str]],
     """Every line into the folder of its route (``route=<name>``), duplicates kept."""
     routed = df.select(F.col(line_col).alias("value"),
                        route_by_substring(F.col(line_col), rules, default).alias("route"))
-    routed.write.mode("overwrite").option("lineSep", "\n").partitionBy("route").text(path)
+    routed.write.option("lineSep", "\n").partitionBy("route").text(path)
 
 
 def partitioned_table_sink(df: DataFrame, name: str, path: str, partition_by: Sequence[str],
@@ -56,13 +56,6 @@ def partitioned_table_sink(df: DataFrame, name: str, path: str, partition_by: Se
     writer.saveAsTable(name)
 
 
-def partition_overwrite(df: DataFrame, path: str, partition_by: Sequence[str],
-                        fmt: str = "parquet") -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).format(fmt).save(path))
-
-
 def message_sink(df: DataFrame, path: str, key: Column, value: Column,
                  sequence: Column | None = None) -> None:
     """Keyed messages (``key``, ``value`` JSON, optional ``sequence``) in a message folder.
@@ -73,7 +66,7 @@ def message_sink(df: DataFrame, path: str, key: Column, value: Column,
     cols = [key.cast("string").alias("key"), value.alias("value")]
     if sequence is not None:
         cols.append(sequence.alias("sequence"))
-    df.select(*cols).write.mode("overwrite").parquet(path)
+    df.select(*cols).write.parquet(path)
 
 
 def jdbc_sink(df: DataFrame, url: str, table: str, exclude: Sequence[str] = (),
@@ -92,15 +85,12 @@ def publish(df: DataFrame, path: str, partitions: dict[str, Column] | None = Non
     """Write rows to a table folder by column name and return them read back from it.
 
     ``partitions`` maps folder-level partition names to expressions; they shape the
-    folder layout only, and re-running replaces just the partitions it writes.  The
-    read-back keeps the original column order and types.
+    folder layout only.  The read-back keeps the original column order and types.
     """
     cols = df.columns
     parts = partitions or {}
     out = df.select(*cols, *[expr.alias(name) for name, expr in parts.items()])
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if parts:
-        writer = writer.partitionBy(*parts)
+    writer = out.hint("rebalance", *parts).write.partitionBy(*parts) if parts else out.write
     writer.parquet(path)
     back = read_back(out, path)
     return back.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in cols])

@@ -1,7 +1,6 @@
 """Structured Streaming forms of the log and change jobs.
 
-Micro-batches are written into folders named by batch id, so a batch replayed
-after a restart overwrites only its own output; readers de-duplicate by record
-key and resolve everything that depends on the whole history (the new-visitor
-repair, window totals revised by late records) when they read.
+Micro-batches are added to folders named by batch id.  A batch replayed after a
+restart adds its rows again; readers take each record once and the newest version of
+a row that a later batch revised (new-visitor flags, window totals).
 """

@@ -15,12 +15,12 @@ def fact_batch(batch: DataFrame, batch_id: int, dictionary: Callable[[], DataFra
     """Facts of one micro-batch, joined to the dictionary as it stands when the batch runs.
 
     Re-reading the dictionary every batch is a processing-time lookup: a new code is
-    seen from the next batch on.  The batch's own folder makes a replay replace itself.
+    seen from the next batch on.  A replay adds the same facts again; readers take each once.
     """
     records = C.usable(C.parse_changes(batch, "biz")).select(
         "source", "change_offset", "table", "type", "ts", "data", "old").dropDuplicates(C.KEY)
     facts = C.cart_additions(records, dictionary())
-    facts.write.mode("overwrite").parquet(f"{out_dir}/facts/batch_id={batch_id}")
+    facts.write.mode("append").parquet(f"{out_dir}/facts/batch_id={batch_id}")
 
 
 def start_cart_facts(spark: SparkSession, stream: DataFrame, dictionary: Callable[[], DataFrame],

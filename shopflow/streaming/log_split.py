@@ -1,4 +1,4 @@
-"""Streaming ingest of the behaviour-log topic into quarantine, records and split outputs."""
+"""Streaming ingest of the behaviour-log topic into quarantine and the five split outputs."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopflow.operators.keyed import latest_per_key
 from shopflow.plans import applog
 from shopflow.session import use_utc
 
@@ -25,25 +26,55 @@ def log_stream(spark: SparkSession, source: str, schema, files_per_batch: int |
 
 
 def split_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Write one micro-batch: dirty records, valid records and the error, action, display outputs.
+    """Write one micro-batch: dirty records and the start, page, error, action and display outputs.
 
-    The batch is parsed once and kept for the several sinks it feeds.
+    The batch is parsed once and kept for the outputs it feeds.  A replayed batch adds its rows again; readers
+    take each row once.
     """
     parsed = applog.parse_log(batch).persist()
     try:
-        part = f"batch_id={batch_id}"
-        dirty = parsed.filter(~F.col("valid")).select("log_offset", "log_partition", "line", "arrival_ts")
-        dirty.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{part}")
-        parsed.filter("valid").select(*RAW_COLUMNS).write.mode("overwrite").parquet(
-            f"{out_dir}/records/{part}")
         records = applog.typed_records(parsed.filter("valid"))
-        applog.error_rows_from(records).write.mode("overwrite").parquet(f"{out_dir}/error/{part}")
-        applog.action_rows_from(records).write.mode("overwrite").parquet(f"{out_dir}/action/{part}")
-        applog.display_rows_from(records).write.mode("overwrite").parquet(f"{out_dir}/display/{part}")
+        outputs = {
+            "quarantine": parsed.filter(~F.col("valid")).select("log_offset", "log_partition", "line", "arrival_ts"),
+            "error": applog.error_rows_from(records),
+            "action": applog.action_rows_from(records),
+            "display": applog.display_rows_from(records),
+            "device": applog.device_first_record(records),
+        }
+        for name, rows in outputs.items():
+            rows.write.mode("append").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
+        _write_repaired(records, batch_id, out_dir)
     finally:
         parsed.unpersist()
 
 
+def _write_repaired(records: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Write start and page rows with the repaired is_new.
+
+    A late record can move its device's first-visit day.  Rows of such devices from earlier batches are written
+    again with the new flag; the newest version of a row counts.
+    """
+    spark = records.sparkSession
+    devices = spark.read.parquet(f"{out_dir}/device").filter(F.col("batch_id") <= batch_id)
+    visits = applog.device_first_visit(devices)
+    before = applog.device_first_visit(devices.filter(F.col("batch_id") < batch_id))
+    moved = visits.join(before.withColumnRenamed("first_visit_day", "old_day"), "mid").filter(
+        "first_visit_day <> old_day").select("mid", "first_visit_day").persist()
+    try:
+        any_moved = not moved.isEmpty()
+        for kind in ("start", "page"):
+            folder = f"{out_dir}/{kind}/batch_id={batch_id}"
+            rows = applog.repair_is_new(applog.unrepaired_rows(records, kind), visits)
+            rows.drop("first_visit_day").write.mode("append").parquet(f"{folder}/cause=arrived")
+            if any_moved:
+                earlier = spark.read.parquet(f"{out_dir}/{kind}").filter(F.col("batch_id") < batch_id)
+                earlier = earlier.drop("is_new", "batch_id", "cause").join(moved.select("mid"), "mid", "left_semi")
+                again = applog.repair_is_new(earlier.dropDuplicates(applog.KEY), moved)
+                again.drop("first_visit_day").write.mode("append").parquet(f"{folder}/cause=moved")
+    finally:
+        moved.unpersist()
+
+
 def start_log_split(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
                     files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the split stream; restarting with the same checkpoint resumes without loss or repeats."""
@@ -63,13 +94,19 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return _landed(spark, out_dir, "quarantine").dropDuplicates(applog.KEY)
 
 
+def _newest(spark: SparkSession, out_dir: str, kind: str, columns: list[str]) -> DataFrame:
+    rows = spark.read.parquet(f"{out_dir}/{kind}")
+    return latest_per_key(rows, applog.KEY, ["batch_id"], columns).select(*columns)
+
+
 def read_page_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The page output over everything landed, with is_new repaired against the whole history."""
-    return applog.page_rows(_landed(spark, out_dir, "records")).select(*applog.PAGE_COLUMNS)
+    """The page output: the newest version of every row, its is_new repaired against the whole history."""
+    return _newest(spark, out_dir, "page", applog.PAGE_COLUMNS)
 
 
 def read_start_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    return applog.start_rows(_landed(spark, out_dir, "records"))
+    """The start output, likewise."""
+    return _newest(spark, out_dir, "start", applog.START_COLUMNS)
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str, key: list[str]) -> DataFrame:

@@ -23,7 +23,7 @@ from shopflow.functions import jsonv as J
 
 
 def write_changelog(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+    batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
         f"{out_dir}/changelog/batch_id={batch_id}")
 
 

@@ -361,17 +361,17 @@ def test_active_user_summary(spark, scale):
 def test_landings_read_back(spark):
     from shopflow.plans import landing
     from shopflow.session import run_dir
+    from shopflow.sources.standing import read_partitions
     d = folder("odd")
-    rows = applog.landing_rows(read_table(spark, d, "app_log"))
-    path = run_dir(spark, "landing-test")
-    landing.land_lines(rows, path, ["dt"])
-    back = spark.read.option("lineSep", "\n").text(path)
-    assert collect(back, ["dt", "value"]) == collect(rows, ["dt", "line"])
-    changes_rows = landing.landed_change_rows(changes.all_changes(spark, d))
-    path = run_dir(spark, "change-landing-test")
-    landing.land_lines(changes_rows, path, ["table_name", "dt"])
-    back = spark.read.option("lineSep", "\n").text(path)
-    assert collect(back, ["table_name", "dt", "value"]) == collect(changes_rows, ["table_name", "dt", "line"])
+    log_rows = applog.landing_rows(read_table(spark, d, "app_log"))
+    change_rows = landing.landed_change_rows(changes.all_changes(spark, d))
+    for rows, parts in ((log_rows, ["dt"]), (change_rows, ["table_name", "dt"])):
+        path, want = run_dir(spark, "landing-test"), collect(rows, [*parts, "line"])
+        for _ in range(2):  # a second run leaves every line once
+            landed = landing.land_lines(rows, path, parts)
+            assert collect(landed, [*parts, "line"]) == want
+            back = read_partitions(spark, path, landed.schema, parts, "text")
+            assert collect(back, [*parts, "line"]) == want
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

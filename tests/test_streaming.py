@@ -48,7 +48,8 @@ def test_log_split_restart_without_loss_or_repeats(spark):
     _same(log_split.read_output(spark, out, "display", [*applog.KEY, "display_index"]),
           applog.display_log_job(spark, data))
     _same(log_split.read_output(spark, out, "error", applog.KEY), applog.error_log_job(spark, data))
-    landed = spark.read.parquet(f"{out}/records")
+    landed = spark.read.parquet(f"{out}/page")
+    assert landed.filter("cause = 'moved'").count() > 0, "no late record moved a first-visit day"
     assert landed.groupBy("log_partition", "log_offset", "batch_id").count().filter("count > 1") \
                  .join(raw.groupBy("log_partition", "log_offset").count().filter("count > 1"),
                        ["log_partition", "log_offset"], "left_anti").count() == 0
