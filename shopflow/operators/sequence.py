@@ -1,4 +1,4 @@
-"""Per-key "next row" without putting a whole key into one task.
+"""Per-key "next row" and "last marked row" without putting a whole key into one task.
 
 A device may send a third of all records, so a ``lead()`` window over the device
 alone would sort that device in a single task.  Rows are instead cut into
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,21 @@ def with_next_row(df: DataFrame, key: str, order: Sequence[str], time_col: str,
     out = rows.join(heads, [key, "_bucket"], "left")
     return (out.withColumn(next_col, F.coalesce("_next_in", "_next_head"))
                .drop("_bucket", "_next_in", "_next_head"))
+
+
+def with_last_row(df: DataFrame, key: str, order: Sequence[str], time_col: str, carry: Sequence[str],
+                  marked: Column, bucket_seconds: int = 60, last_col: str = "last") -> DataFrame:
+    """Add ``last_col``: a struct of ``carry`` columns of the key's latest ``marked`` row up to and including this one.
+
+    NULL before the key's first marked row.  ``order`` is as in :func:`with_next_row`.
+    """
+    bucket = F.floor(F.unix_micros(F.col(time_col)) / (bucket_seconds * 1_000_000))
+    rows = df.withColumn("_bucket", bucket).withColumn("_mark", F.when(marked, F.struct(*carry)))
+    so_far = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    position = F.when(F.col("_mark").isNotNull(), F.struct(*order))
+    tails = rows.groupBy(key, "_bucket").agg(F.max_by("_mark", position).alias("_tail"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    tails = tails.select(key, "_bucket", F.last("_tail", ignorenulls=True).over(earlier).alias("_before"))
+    out = rows.withColumn("_last_in", F.last("_mark", ignorenulls=True).over(so_far)).join(tails, [key, "_bucket"], "left")
+    return (out.withColumn(last_col, F.coalesce("_last_in", "_before"))
+               .drop("_bucket", "_mark", "_last_in", "_before"))

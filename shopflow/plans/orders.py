@@ -17,13 +17,13 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.current_orders(C.records(spark, data_dir, ("biz",)))
 
 
-def _created(col: str = "create_time"):
+def created_at(col: str = "create_time"):
     return F.try_to_timestamp(F.col(col), F.lit("yyyy-MM-dd HH:mm:ss"))
 
 
 def monthly_summary(orders: DataFrame, year: int = 2026) -> DataFrame:
     """Per month of ``year``: orders, distinct buyers and total amount."""
-    created = _created()
+    created = created_at()
     rows = orders.filter(F.year(created) == year).withColumn("month", F.date_format(created, "yyyy-MM"))
     return rows.groupBy("month").agg(
         F.count(F.lit(1)).alias("order_count"),
@@ -34,7 +34,7 @@ def monthly_summary(orders: DataFrame, year: int = 2026) -> DataFrame:
 def new_customers(orders: DataFrame, month: str = "2026-03") -> DataFrame:
     """Users whose first order day falls in ``month`` (first seen counts)."""
     first = (orders.filter(F.col("user_id").isNotNull())
-             .groupBy("user_id").agg(F.min(F.to_date(_created())).alias("first_day")))
+             .groupBy("user_id").agg(F.min(F.to_date(created_at())).alias("first_day")))
     hit = F.date_format("first_day", "yyyy-MM") == month
     return first.agg(F.count_if(hit).alias("new_user_count")).select(
         F.lit(month).alias("month"), "new_user_count")
