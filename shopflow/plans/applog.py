@@ -162,13 +162,24 @@ def start_fields(v) -> dict:
     }
 
 
-def unrepaired_rows(records: DataFrame, kind: str) -> DataFrame:
-    """Start or page rows (``kind``) of parsed records, each once, with ``is_new_sent`` and ``day`` for the later repair."""
+def unrepaired_rows(records: DataFrame, kind: str, keep: str = "true") -> DataFrame:
+    """Start or page rows (``kind``) of parsed records, each once, with ``is_new_sent`` and ``day`` for the later repair.
+
+    Rows that ``keep`` (SQL) does not hold for are left out before copies are looked for.
+    """
     start = kind == "start"
     rows = records.filter("has_start" if start else "has_page AND NOT has_start")
     fields = (start_fields if start else page_fields)(F.col("v"))
     columns = [c for c in (START_COLUMNS if start else PAGE_COLUMNS) if c != "is_new" and c not in fields]
-    return rows.select(*columns, *[c.alias(k) for k, c in fields.items()], "is_new_sent", "day").dropDuplicates(KEY)
+    return rows.select(*columns, *[c.alias(k) for k, c in fields.items()], "is_new_sent", "day").filter(keep).dropDuplicates(KEY)
+
+
+def page_views(raw: DataFrame, keep: str = "true") -> DataFrame:
+    """The page rows that ``keep`` holds for, for jobs that do not ask who is new: without the repaired ``is_new``.
+
+    Only columns that the job reads are shuffled, and nothing is stored.
+    """
+    return unrepaired_rows(valid_records(raw), "page", keep)
 
 
 def page_rows(raw: DataFrame) -> DataFrame:

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.lookup import bounded_broadcast
 from shopflow.operators.stage import stage
-from shopflow.plans import applog, changes as C
-from shopflow.plans.traffic import windowed
-from shopflow.session import use_utc
-from shopflow.sources.tables import read_table
+from shopflow.plans import changes as C
+from shopflow.plans.traffic import read_views, windowed
 
 ATTR_FIELDS = ["attr_id", "value_id", "attr_name", "value_name"]
 SALE_ATTR_FIELDS = ["sale_attr_id", "sale_attr_value_id", "sale_attr_name", "sale_attr_value_name"]
@@ -66,10 +64,8 @@ def sku_names(changes: DataFrame, keep_deleted: bool = True, as_of_ts: int | Non
         F.col("id").alias("category2_id"), F.col("name").alias("category2_name"), "category1_id")
     c1 = categories(changes, 1, keep_deleted, as_of_ts).select(
         F.col("id").alias("category1_id"), F.col("name").alias("category1_name"))
-    return (sku.join(bounded_broadcast(spu), "spu_id", "left").join(bounded_broadcast(tm), "tm_id", "left")
-               .join(bounded_broadcast(c3), "category3_id", "left")
-               .join(bounded_broadcast(c2), "category2_id", "left")
-               .join(bounded_broadcast(c1), "category1_id", "left"))
+    return (sku.join(spu, "spu_id", "left").join(tm, "tm_id", "left").join(c3, "category3_id", "left")
+               .join(c2, "category2_id", "left").join(c1, "category1_id", "left"))
 
 
 def attribute_sets(changes: DataFrame, as_of_ts: int | None = None) -> DataFrame:
@@ -135,35 +131,36 @@ def sku_order_summary(wide: DataFrame, names: DataFrame, seconds: int = 10) -> D
     dims = names.select("sku_id", "sku_name", "spu_id", "spu_name", F.col("tm_id").alias("trademark_id"),
                         F.col("tm_name").alias("trademark_name"), "category3_id", "category3_name",
                         "category2_id", "category2_name", "category1_id", "category1_name")
-    out = sums.join(bounded_broadcast(dims), "sku_id", "left")
+    out = sums.join(dims, "sku_id", "left")
     return out.select("stt", "edt", "sku_id", "sku_name", "spu_id", "spu_name", "trademark_id",
                       "trademark_name", "category3_id", "category3_name", "category2_id",
                       "category2_name", "category1_id", "category1_name", "original_amount",
                       "activity_amount", "coupon_amount", "order_amount")
 
 
+PRODUCT_VIEWS = "page_id = 'good_detail' AND item_type = 'sku_id' AND uid IS NOT NULL"
+
+
 def brand_top_visitors(pages: DataFrame, sku: DataFrame, n: int = 3) -> DataFrame:
     """Per brand, the ``n`` users viewing its products most often, ties kept."""
     from shopflow.operators.ranking import top_n_with_ties
-    views = pages.filter((F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id")
-                         & F.col("uid").isNotNull())
-    views = views.select("uid", F.col("item").try_cast("bigint").alias("sku_id"))
-    mapped = views.join(bounded_broadcast(sku.select(F.col("id").alias("sku_id"), "tm_id")), "sku_id", "inner") \
-                  .filter(F.col("tm_id").isNotNull())
-    counts = mapped.groupBy("tm_id", "uid").agg(F.count(F.lit(1)).alias("visit_count"))
+    # Counted per product first, so a hot product is one row per user in the join.
+    views = pages.filter(PRODUCT_VIEWS).groupBy("uid", F.col("item").try_cast("bigint").alias("sku_id")).count()
+    mapped = views.join(sku.select(F.col("id").alias("sku_id"), "tm_id"), "sku_id").filter("tm_id IS NOT NULL")
+    counts = mapped.groupBy("tm_id", "uid").agg(F.sum("count").alias("visit_count"))
     ranked = top_n_with_ties(counts, ["tm_id"], [F.desc("visit_count")], n)
     return ranked.select("tm_id", "uid", "visit_count", F.col("rnk").cast("int"))
 
 
 def above_category_average(wide: DataFrame, sku: DataFrame) -> DataFrame:
     """Buyers scoring strictly above the category mean in every category they bought from."""
-    rows = wide.filter(F.col("user_id").isNotNull()).join(
-        bounded_broadcast(sku.select(F.col("id").alias("sku_id"), "category3_id")), "sku_id", "left")
-    scores = stage(rows.groupBy("user_id", "category3_id").agg(F.sum("split_total_amount").alias("score")))
-    means = scores.groupBy("category3_id").agg(F.avg("score").alias("mean"))
+    bought = wide.filter("user_id IS NOT NULL").groupBy("user_id", "sku_id").agg(F.sum("split_total_amount").alias("spent"))
+    rows = bought.join(sku.select(F.col("id").alias("sku_id"), "category3_id"), "sku_id", "left")
+    scores = stage(rows.groupBy("user_id", "category3_id").agg(F.sum("spent").cast("decimal(26,2)").alias("score")))
+    means = scores.groupBy("category3_id").agg(F.sum("score").alias("total"), F.count("score").alias("n"))
     means = bounded_broadcast(stage(means))
     joined = scores.join(means, scores["category3_id"].eqNullSafe(means["category3_id"]), "left")
-    passed = F.coalesce(F.col("score") > F.col("mean"), F.lit(False))
+    passed = F.coalesce(F.col("score") * F.col("n") > F.col("total"), F.lit(False))  # no rounded mean
     return joined.groupBy("user_id").agg(F.bool_and(passed).alias("ok")).filter("ok").select("user_id")
 
 
@@ -209,8 +206,7 @@ def sku_order_window_job(spark, data_dir):
 
 
 def top_visitors_per_brand_job(spark, data_dir):
-    use_utc(spark)
-    pages = applog.page_rows(read_table(spark, data_dir, "app_log"))
+    pages = read_views(spark, data_dir, PRODUCT_VIEWS)
     return brand_top_visitors(pages, skus(C.records(spark, data_dir, ("catalog",))))
 
 

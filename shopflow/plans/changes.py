@@ -214,7 +214,7 @@ def cart_additions(changes: DataFrame, dic: DataFrame | None = None) -> DataFram
     adds = carts.filter((F.col("type") == "insert") | raised)
     dic = (dic if dic is not None else dictionary(changes)).select(
         F.col("dic_code").alias("source_type"), F.col("dic_name").alias("source_type_name"))
-    out = adds.join(bounded_broadcast(dic), "source_type", "inner")
+    out = adds.join(bounded_broadcast(stage(dic)), "source_type", "inner")
     ts = F.timestamp_seconds("ts")
     return out.select("change_offset", "id", "user_id", "sku_id", "sku_num", "source_type",
                       "source_type_name", "source_id", ts.alias("ts"), F.to_date(ts).alias("date_id"))
@@ -253,7 +253,7 @@ def order_wide(changes: DataFrame, retention_seconds: int = 905, newest_only: bo
                          & (F.abs(F.col("c_ts") - F.col("od_ts_s")) <= r), "left")
     dic = dictionary(changes).select(F.col("dic_code").alias("source_type"),
                                      F.col("dic_name").alias("source_type_name"))
-    joined = joined.join(bounded_broadcast(dic), "source_type", "inner")
+    joined = joined.join(bounded_broadcast(stage(dic)), "source_type", "inner")
     od_ts = F.timestamp_seconds("od_ts_s")
     wide = joined.select(
         "id", "order_id", "user_id", "province_id", "order_status", "sku_id", "sku_name",

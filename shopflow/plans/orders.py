@@ -73,8 +73,9 @@ def largest_orders(orders: DataFrame) -> DataFrame:
 
 
 def above_average(orders: DataFrame) -> DataFrame:
-    mean = orders.agg(F.avg("total_amount")).scalar()
-    return orders.filter(F.col("total_amount") > mean).select("order_id", "user_id", "total_amount")
+    """Orders above the mean amount, compared as amount * count > sum, which needs no rounding."""
+    known = orders.agg(F.struct(F.sum("total_amount").alias("total"), F.count("total_amount").alias("n"))).scalar()
+    return orders.filter(F.col("total_amount") * known["n"] > known["total"]).select("order_id", "user_id", "total_amount")
 
 
 AVG_AMOUNT_SQL = """

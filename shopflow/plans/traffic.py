@@ -15,6 +15,7 @@ from shopflow.functions.text import keyword_words
 from shopflow.functions.timefmt import day_of, epoch_window, label
 from shopflow.operators.keyed import first_per_key
 from shopflow.operators.sequence import with_next_row
+from shopflow.operators.stage import stage
 from shopflow.plans import applog
 from shopflow.session import use_utc
 from shopflow.sources.tables import read_table
@@ -23,14 +24,25 @@ ORDER = ["event_ts", "log_partition", "log_offset"]
 GROUP4 = ["vc", "ch", "ar", "is_new"]
 
 
+# Page views that a summary counts, as SQL.
+SEARCHES = "last_page_id = 'search' AND item_type = 'keyword' AND item IS NOT NULL"
+HOME_OR_DETAIL = "page_id IN ('home', 'good_detail')"
+LOGINS = "uid IS NOT NULL AND (last_page_id IS NULL OR last_page_id = 'login')"
+LOGGED_IN = "uid IS NOT NULL"
+MOVES = "last_page_id IS NOT NULL"
+
+
+def read_views(spark: SparkSession, data_dir: str, keep: str = "true") -> DataFrame:
+    """Page rows without the repaired ``is_new``, for jobs that do not need it; ``keep`` is one of the conditions above."""
+    use_utc(spark)
+    return applog.page_views(read_table(spark, data_dir, "app_log"), keep)
+
+
 def read_pages(spark: SparkSession, data_dir: str, staged: bool = False) -> DataFrame:
     """Page rows of the log; ``staged`` pins them once for jobs that read them in several branches."""
     use_utc(spark)
     pages = applog.page_rows(read_table(spark, data_dir, "app_log"))
-    if staged:
-        from shopflow.operators.stage import stage
-        pages = stage(pages)
-    return pages
+    return stage(pages) if staged else pages
 
 
 def windowed(df: DataFrame, ts_col: str, seconds: int, keys: list[str], aggs: list) -> DataFrame:
@@ -88,7 +100,7 @@ def sequence_matches(pages: DataFrame, first: str = "good_detail", second: str =
 
 def user_days(pages: DataFrame) -> DataFrame:
     """Distinct (uid, UTC day) of logged-in page views."""
-    return pages.filter(F.col("uid").isNotNull()).select("uid", F.col("day").alias("dt")).distinct()
+    return pages.filter(LOGGED_IN).select("uid", F.col("day").alias("dt")).distinct()
 
 
 def longest_streaks(visits: DataFrame, user_col: str = "uid", days: int = 2) -> DataFrame:
@@ -110,7 +122,7 @@ def longest_streaks(visits: DataFrame, user_col: str = "uid", days: int = 2) ->
 
 def monthly_visits(pages: DataFrame) -> DataFrame:
     """Page views per user and month with a running total over the user's months."""
-    monthly = (pages.filter(F.col("uid").isNotNull())
+    monthly = (pages.filter(LOGGED_IN)
                .groupBy("uid", F.date_format("event_ts", "yyyy-MM").alias("month"))
                .agg(F.count(F.lit(1)).alias("visit_count")))
     w = Window.partitionBy("uid").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
@@ -121,9 +133,7 @@ def monthly_visits(pages: DataFrame) -> DataFrame:
 
 def keyword_counts(pages: DataFrame, seconds: int = 10) -> DataFrame:
     """Search keywords per window: words of ``item`` on pages reached from search."""
-    searches = pages.filter((F.col("last_page_id") == "search") & (F.col("item_type") == "keyword")
-                            & F.col("item").isNotNull())
-    words = searches.select("event_ts", F.explode(keyword_words(F.col("item"))).alias("keyword"))
+    words = pages.filter(SEARCHES).select("event_ts", F.explode(keyword_words(F.col("item"))).alias("keyword"))
     out = windowed(words, "event_ts", seconds, ["keyword"],
                    [F.count(F.lit(1)).alias("keyword_count")])
     return out.select("stt", "edt", F.lit("search").alias("source"), "keyword", "keyword_count")
@@ -154,7 +164,7 @@ def traffic_summary(measures: DataFrame, seconds: int = 10) -> DataFrame:
 
 def home_detail_summary(pages: DataFrame, seconds: int = 10) -> DataFrame:
     """Per window: devices' first home and first good_detail views of the day."""
-    visits = pages.filter(F.col("page_id").isin("home", "good_detail"))
+    visits = pages.filter(HOME_OR_DETAIL)
     firsts = first_per_key(visits, ["mid", "day", "page_id"], ORDER, ["event_ts"])
     zero = F.lit(0).cast("bigint")
     every = visits.select("event_ts", zero.alias("home"), zero.alias("detail"))
@@ -167,8 +177,7 @@ def home_detail_summary(pages: DataFrame, seconds: int = 10) -> DataFrame:
 
 def login_summary(pages: DataFrame, seconds: int = 10, gap_days: int = 7) -> DataFrame:
     """Per window: users' first login of the day, and those back after ``gap_days`` or more."""
-    logins = pages.filter(F.col("uid").isNotNull()
-                          & (F.col("last_page_id").isNull() | (F.col("last_page_id") == "login")))
+    logins = pages.filter(LOGINS)
     firsts = first_per_key(logins, ["uid", "day"], ORDER, ["event_ts"])
     w = Window.partitionBy("uid").orderBy("day")
     prev = F.lag("day").over(w)
@@ -226,15 +235,15 @@ def bounce_job(spark, data_dir):
 
 
 def sequence_match_job(spark, data_dir):
-    return sequence_matches(read_pages(spark, data_dir))
+    return sequence_matches(stage(read_views(spark, data_dir).select("mid", "page_id", *ORDER)))
 
 
 def consecutive_day_users_job(spark, data_dir):
-    return longest_streaks(user_days(read_pages(spark, data_dir)))
+    return longest_streaks(user_days(read_views(spark, data_dir, LOGGED_IN)))
 
 
 def cumulative_monthly_visits_job(spark, data_dir):
-    return monthly_visits(read_pages(spark, data_dir))
+    return monthly_visits(read_views(spark, data_dir, LOGGED_IN))
 
 
 def write_summary(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
@@ -245,7 +254,7 @@ def write_summary(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
 
 
 def keyword_window_job(spark, data_dir):
-    return write_summary(spark, keyword_counts(read_pages(spark, data_dir)), "keyword_window")
+    return write_summary(spark, keyword_counts(read_views(spark, data_dir, SEARCHES)), "keyword_window")
 
 
 def traffic_window_job(spark, data_dir):
@@ -254,11 +263,13 @@ def traffic_window_job(spark, data_dir):
 
 
 def home_detail_window_job(spark, data_dir):
-    return write_summary(spark, home_detail_summary(read_pages(spark, data_dir, staged=True)), "home_detail_window")
+    views = stage(read_views(spark, data_dir, HOME_OR_DETAIL).select("mid", "day", "page_id", *ORDER))
+    return write_summary(spark, home_detail_summary(views), "home_detail_window")
 
 
 def login_window_job(spark, data_dir):
-    return write_summary(spark, login_summary(read_pages(spark, data_dir, staged=True)), "login_window")
+    logins = stage(read_views(spark, data_dir, LOGINS).select("uid", "day", "last_page_id", *ORDER))
+    return write_summary(spark, login_summary(logins), "login_window")
 
 
 def item_log_rows(raw: DataFrame) -> DataFrame:
@@ -268,7 +279,6 @@ def item_log_rows(raw: DataFrame) -> DataFrame:
     pass and staged once; the three log kinds are then projections of that.
     """
     from shopflow.functions import jsonv as J
-    from shopflow.operators.stage import stage
     v = F.col("v")
 
     def elements(path, fields):
@@ -304,7 +314,7 @@ def item_action_window_job(spark, data_dir):
 
 
 def approx_daily_visitors_job(spark, data_dir):
-    return daily_visitor_estimate(read_pages(spark, data_dir))
+    return daily_visitor_estimate(read_views(spark, data_dir))
 
 
 # ---- further summaries -------------------------------------------------------------------
@@ -317,7 +327,6 @@ def visitor_retention(raw: DataFrame, days: int = 7) -> DataFrame:
     (device, day) set, so a device sending a huge share of records adds only one row
     per active day before the join to its cohort.
     """
-    from shopflow.operators.stage import stage
     records = stage(applog.valid_records(raw).select("mid", "ts_ms", *applog.KEY, "day", "is_new_sent")
                     .dropDuplicates(applog.KEY))
     firsts = first_per_key(records, ["mid"], ["ts_ms", *applog.KEY], ["day", "is_new_sent"]).filter(
@@ -338,7 +347,7 @@ def visitor_retention(raw: DataFrame, days: int = 7) -> DataFrame:
 def top_transitions(pages: DataFrame, n: int = 10) -> DataFrame:
     """Per UTC day, the ``n`` most frequent (previous page -> page) moves, ties kept."""
     from shopflow.operators.ranking import top_n_with_ties
-    moves = pages.filter(F.col("last_page_id").isNotNull()).groupBy(
+    moves = pages.filter(MOVES).groupBy(
         F.col("day").alias("dt"), F.col("last_page_id").alias("from_page"), F.col("page_id").alias("to_page")
     ).agg(F.count(F.lit(1)).alias("move_count"))
     ranked = top_n_with_ties(moves, ["dt"], [F.desc("move_count")], n)
@@ -351,4 +360,4 @@ def visitor_retention_job(spark, data_dir):
 
 
 def page_transitions_job(spark, data_dir):
-    return top_transitions(read_pages(spark, data_dir))
+    return top_transitions(read_views(spark, data_dir, MOVES))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.plans import changes as C
+from shopflow.plans.orders import cart_user_summary
 from shopflow.session import use_utc
 
 
@@ -35,3 +36,8 @@ def start_cart_facts(spark: SparkSession, stream: DataFrame, dictionary: Callabl
 def read_cart_facts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The fact table: each change record once, across replays and copies in different batches."""
     return spark.read.parquet(f"{out_dir}/facts").drop("batch_id").dropDuplicates(["change_offset"])
+
+
+def read_cart_users(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per window, the users who first added to their cart that day; facts count however late they came."""
+    return cart_user_summary(read_cart_facts(spark, out_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -76,11 +78,19 @@ def _write_repaired(records: DataFrame, batch_id: int, out_dir: str) -> None:
 
 
 def start_log_split(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
-                    files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the split stream; restarting with the same checkpoint resumes without loss or repeats."""
+                    files_per_batch: int | None = None, available_now: bool = True,
+                    then: Callable[[SparkSession, int], None] | None = None) -> StreamingQuery:
+    """Start the split stream; restarting with the same checkpoint resumes without loss or repeats.
+
+    ``then`` is called with the session and the batch id once a batch's outputs are written.
+    """
+    def save(batch: DataFrame, batch_id: int) -> None:
+        split_batch(batch, batch_id, out_dir)
+        if then:
+            then(batch.sparkSession, batch_id)
+
     use_utc(spark)
-    writer = (log_stream(spark, source, schema, files_per_batch).writeStream
-              .foreachBatch(lambda df, bid: split_batch(df, bid, out_dir))
+    writer = (log_stream(spark, source, schema, files_per_batch).writeStream.foreachBatch(save)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -94,19 +104,19 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return _landed(spark, out_dir, "quarantine").dropDuplicates(applog.KEY)
 
 
-def _newest(spark: SparkSession, out_dir: str, kind: str, columns: list[str]) -> DataFrame:
-    rows = spark.read.parquet(f"{out_dir}/{kind}")
+def newest(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The newest version of each start or page row."""
     return latest_per_key(rows, applog.KEY, ["batch_id"], columns).select(*columns)
 
 
 def read_page_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """The page output: the newest version of every row, its is_new repaired against the whole history."""
-    return _newest(spark, out_dir, "page", applog.PAGE_COLUMNS)
+    return newest(spark.read.parquet(f"{out_dir}/page"), applog.PAGE_COLUMNS)
 
 
 def read_start_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """The start output, likewise."""
-    return _newest(spark, out_dir, "start", applog.START_COLUMNS)
+    return newest(spark.read.parquet(f"{out_dir}/start"), applog.START_COLUMNS)
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str, key: list[str]) -> DataFrame:

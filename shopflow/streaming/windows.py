@@ -1,235 +1,89 @@
-"""Event-time window summaries as streams.
+"""Window summaries kept up to date while the log split runs.
 
-Windows are aggregated in update mode under a watermark; every micro-batch writes
-the windows it changed as a keyed changelog (one folder per batch id), and a
-reader keeps the newest version of each window.  With a watermark delay at least
-as long as the latest arrival, late records still count in their own window, so
-the compacted result equals the batch summary over the whole table.
+After each micro-batch, the days for which it brought rows are summed anew from the split's outputs and replaced in
+standing tables.  No state expires: a record counts in its own window however late it arrives, also if it changes who
+was a new visitor earlier.  Split outputs hold few days per file, so their time range skips the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.functions.text import keyword_words
-from shopflow.functions.timefmt import epoch_window, label
-from shopflow.operators.keyed import latest_per_key
-from shopflow.plans import applog
-from shopflow.functions import jsonv as J
-
-
-def write_changelog(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-        f"{out_dir}/changelog/batch_id={batch_id}")
-
-
-def start_summary(summary: DataFrame, out_dir: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
-    writer = (summary.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: write_changelog(df, bid, out_dir))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def read_summary(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The summary table: the newest version of each window row by column name."""
-    log = spark.read.parquet(f"{out_dir}/changelog")
-    columns = [c for c in log.columns if c != "batch_id"]
-    values = [c for c in columns if c not in keys]
-    return latest_per_key(log, keys, ["batch_id"], values).select(*columns)
-
-
-def keyword_summary_stream(raw_stream: DataFrame, seconds: int = 10, delay: str = "1 day") -> DataFrame:
-    """Search keywords per window over a raw log stream, copies dropped within the watermark."""
-    parsed = J.with_parsed(raw_stream)
-    v = F.col("v")
-    pages = applog.typed_records(parsed.filter(applog.parse_validity(v))).filter(
-        ~F.col("has_start") & F.col("has_page")).select(
-        "log_offset", "log_partition", "event_ts",
-        J.text(v, "$.page.last_page_id").alias("last_page_id"),
-        J.text(v, "$.page.item_type").alias("item_type"), J.text(v, "$.page.item").alias("item"))
-    pages = pages.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(applog.KEY)
-    searches = pages.filter((F.col("last_page_id") == "search") & (F.col("item_type") == "keyword")
-                            & F.col("item").isNotNull())
-    words = searches.select("event_ts", F.explode(keyword_words(F.col("item"))).alias("keyword"))
-    counts = words.groupBy(epoch_window(F.col("event_ts"), seconds).alias("w"), "keyword").agg(
-        F.count(F.lit(1)).alias("keyword_count"))
-    return counts.select(label(F.col("w.start")).alias("stt"), label(F.col("w.end")).alias("edt"),
-                         F.lit("search").alias("source"), "keyword", "keyword_count")
-
-
-def run_keyword_summary(spark: SparkSession, raw_stream: DataFrame, out_dir: str, checkpoint: str,
-                        delay: str = "1 day") -> DataFrame:
-    query = start_summary(keyword_summary_stream(raw_stream, delay=delay), out_dir, checkpoint)
-    query.awaitTermination()
-    return read_summary(spark, out_dir, ["stt", "keyword"])
-
-
-def item_summary_stream(raw_stream: DataFrame, seconds: int = 5, delay: str = "1 day") -> DataFrame:
-    """Buy and other item logs per item and window over a raw log stream.
-
-    Records are de-duplicated within the watermark before their pages, displays and
-    actions become item logs; logs are windowed on their own time (an action's ts).
-    A query has one watermark (on the record time), so counts are also keyed by the
-    record's day window: that key lets state be evicted, and the reader sums it away.
-    """
-    parsed = J.with_parsed(raw_stream)
-    v = F.col("v")
-    records = applog.typed_records(parsed.filter(applog.parse_validity(v))).filter(~F.col("has_start"))
-    records = records.select(*applog.KEY, "has_page", "event_ts", "v").withWatermark("event_ts", delay) \
-                     .dropDuplicatesWithinWatermark(applog.KEY)
-    buys = records.filter(F.col("has_page") & (J.text(v, "$.page.item_type") == "sku_ids")).select(
-        F.lit("buy").alias("log_name"), F.col("event_ts").alias("ts"),
-        F.explode(F.split(J.text(v, "$.page.item"), ",", -1)).alias("item_id"))
-    shown = records.select("event_ts", F.explode(F.try_variant_get(v, "$.displays", "array<variant>")).alias("e"))
-    refresh = shown.filter(J.is_object(F.col("e"))).select(
-        F.lit("refresh").alias("log_name"), F.col("event_ts").alias("ts"), J.text(F.col("e"), "$.item").alias("item_id"))
-    acted = records.select("event_ts", F.explode(F.try_variant_get(v, "$.actions", "array<variant>")).alias("e"))
-    e = F.col("e")
-    acts = acted.filter(J.is_object(e) & (J.text(e, "$.item_type") == "sku_id")).select(
-        J.text(e, "$.action_id").alias("log_name"),
-        F.timestamp_millis(J.whole_number(e, "$.ts")).alias("ts"), J.text(e, "$.item").alias("item_id"),
-        "event_ts")
-    buys = buys.withColumn("event_ts", F.col("ts"))
-    refresh = refresh.withColumn("event_ts", F.col("ts"))
-    logs = buys.unionByName(refresh).unionByName(acts).withColumn("item_id", F.trim("item_id"))
-    logs = logs.filter((F.col("item_id") != "") & F.col("ts").isNotNull())
-    is_buy = F.coalesce(F.col("log_name") == "buy", F.lit(False))
-    # The item window is epoch-bucket arithmetic: an aggregation allows one window
-    # expression, which is the watermark-derived record day.
-    start = F.floor(F.unix_micros("ts") / (seconds * 1_000_000)) * seconds
-    counts = logs.groupBy(start.alias("w_start"), "item_id",
-                          F.window("event_ts", "1 day").alias("record_day")).agg(
-        F.count_if(is_buy).alias("buy"), F.count_if(~is_buy).alias("refresh"))
-    return counts.select(label(F.timestamp_seconds("w_start")).alias("stt"),
-                         label(F.timestamp_seconds(F.col("w_start") + seconds)).alias("edt"),
-                         "item_id", F.col("record_day.start").alias("record_day"), "buy", "refresh")
-
-
-def run_item_summary(spark: SparkSession, raw_stream: DataFrame, out_dir: str, checkpoint: str,
-                     delay: str = "1 day") -> DataFrame:
-    query = start_summary(item_summary_stream(raw_stream, delay=delay), out_dir, checkpoint)
-    query.awaitTermination()
-    parts = read_summary(spark, out_dir, ["stt", "item_id", "record_day"])
-    return parts.groupBy("stt", "edt", "item_id").agg(F.sum("buy").alias("buy"), F.sum("refresh").alias("refresh"))
-
-
-def home_detail_stream(raw_stream: DataFrame, seconds: int = 10, delay: str = "1 day") -> DataFrame:
-    """Per (device, page, UTC day): the first view's time and the windows any view fell in.
-
-    One update-mode aggregation keyed by the watermark-derived day window, so state
-    for a day is evicted once the watermark passes it.  The window set per key is
-    bounded by the windows in a day.
-    """
-    parsed = J.with_parsed(raw_stream)
-    v = F.col("v")
-    pages = applog.typed_records(parsed.filter(applog.parse_validity(v))).filter(
-        ~F.col("has_start") & F.col("has_page")).select(
-        *applog.KEY, "mid", "event_ts", J.text(v, "$.page.page_id").alias("page_id"))
-    pages = pages.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(applog.KEY)
-    visits = pages.filter(F.col("page_id").isin("home", "good_detail"))
-    start = F.floor(F.unix_micros("event_ts") / (seconds * 1_000_000)) * seconds
-    firsts = visits.groupBy("mid", "page_id", F.window("event_ts", "1 day").alias("day")).agg(
-        F.min(F.struct("event_ts", "log_partition", "log_offset")).alias("first"),
-        F.collect_set(start).alias("windows"))
-    return firsts.select("mid", "page_id", F.col("day.start").alias("day"),
-                         F.col("first.event_ts").alias("first_ts"), "windows")
-
-
-def read_home_detail(spark: SparkSession, out_dir: str, seconds: int = 10) -> DataFrame:
-    """Window rows from the newest first-visit state: first views counted, empty windows kept."""
-    state = read_summary(spark, out_dir, ["mid", "page_id", "day"])
-    start = F.floor(F.unix_micros("first_ts") / (seconds * 1_000_000)) * seconds
-    flags = state.select(start.alias("w"), (F.col("page_id") == "home").cast("bigint").alias("home"),
-                         (F.col("page_id") == "good_detail").cast("bigint").alias("detail"))
-    zero = F.lit(0).cast("bigint")
-    every = state.select(F.explode("windows").alias("w"), zero.alias("home"), zero.alias("detail"))
-    out = every.unionByName(flags).groupBy("w").agg(F.sum("home").alias("home_uv_ct"),
-                                                    F.sum("detail").alias("good_detail_uv_ct"))
-    return out.select(label(F.timestamp_seconds("w")).alias("stt"),
-                      label(F.timestamp_seconds(F.col("w") + seconds)).alias("edt"),
-                      "home_uv_ct", "good_detail_uv_ct")
-
-
-def run_home_detail(spark: SparkSession, raw_stream: DataFrame, out_dir: str, checkpoint: str,
-                    delay: str = "1 day") -> DataFrame:
-    query = start_summary(home_detail_stream(raw_stream, delay=delay), out_dir, checkpoint)
-    query.awaitTermination()
-    return read_home_detail(spark, out_dir)
-
-
-def login_stream(raw_stream: DataFrame, seconds: int = 10, delay: str = "1 day") -> DataFrame:
-    """Per (user, UTC day): the first login's time and the windows any login fell in."""
-    parsed = J.with_parsed(raw_stream)
-    v = F.col("v")
-    pages = applog.typed_records(parsed.filter(applog.parse_validity(v))).filter(
-        ~F.col("has_start") & F.col("has_page")).select(
-        *applog.KEY, "uid", "event_ts", J.text(v, "$.page.last_page_id").alias("last_page_id"))
-    pages = pages.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(applog.KEY)
-    logins = pages.filter(F.col("uid").isNotNull()
-                          & (F.col("last_page_id").isNull() | (F.col("last_page_id") == "login")))
-    start = F.floor(F.unix_micros("event_ts") / (seconds * 1_000_000)) * seconds
-    firsts = logins.groupBy("uid", F.window("event_ts", "1 day").alias("day")).agg(
-        F.min(F.struct("event_ts", "log_partition", "log_offset")).alias("first"),
-        F.collect_set(start).alias("windows"))
-    return firsts.select("uid", F.col("day.start").alias("day"), F.col("first.event_ts").alias("first_ts"),
-                         "windows")
-
-
-def read_logins(spark: SparkSession, out_dir: str, seconds: int = 10, gap_days: int = 7) -> DataFrame:
-    """Window rows from the kept per-day login state; the gap to the previous login day is
-    taken over the user's whole history of days."""
-    from pyspark.sql import Window
-    state = read_summary(spark, out_dir, ["uid", "day"]).withColumn("d", F.to_date("day"))
-    prev = F.lag("d").over(Window.partitionBy("uid").orderBy("d"))
-    back = F.coalesce((F.datediff("d", prev) >= gap_days).cast("bigint"), F.lit(0).cast("bigint"))
-    start = F.floor(F.unix_micros("first_ts") / (seconds * 1_000_000)) * seconds
-    flags = state.select(start.alias("w"), back.alias("back"), F.lit(1).cast("bigint").alias("uu"))
-    zero = F.lit(0).cast("bigint")
-    every = state.select(F.explode("windows").alias("w"), zero.alias("back"), zero.alias("uu"))
-    out = every.unionByName(flags).groupBy("w").agg(F.sum("back").alias("back_ct"), F.sum("uu").alias("uu_ct"))
-    return out.select(label(F.timestamp_seconds("w")).alias("stt"),
-                      label(F.timestamp_seconds(F.col("w") + seconds)).alias("edt"), "back_ct", "uu_ct")
-
-
-def run_logins(spark: SparkSession, raw_stream: DataFrame, out_dir: str, checkpoint: str,
-               delay: str = "1 day") -> DataFrame:
-    query = start_summary(login_stream(raw_stream, delay=delay), out_dir, checkpoint)
-    query.awaitTermination()
-    return read_logins(spark, out_dir)
-
-
-def cart_user_stream(change_stream: DataFrame, dictionary: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Per (user, UTC day): the first cart addition's time, from a shop change stream.
-
-    The dictionary is a static lookup joined to the stream; records are de-duplicated
-    by offset within the watermark.
-    """
-    from shopflow.plans import changes as C
-    records = C.usable(C.parse_changes(change_stream, "biz")).select(
-        "source", "change_offset", "table", "type", "ts", "data", "old")
-    adds = C.cart_additions(records, dictionary).withWatermark("ts", delay) \
-            .dropDuplicatesWithinWatermark(["change_offset"])
-    firsts = adds.groupBy("user_id", F.window("ts", "1 day").alias("day")).agg(
-        F.min(F.struct("ts", "change_offset")).alias("first"))
-    return firsts.select("user_id", F.col("day.start").alias("day"), F.col("first.ts").alias("first_ts"))
-
-
-def read_cart_users(spark: SparkSession, out_dir: str, seconds: int = 10) -> DataFrame:
-    state = read_summary(spark, out_dir, ["user_id", "day"])
-    start = F.floor(F.unix_micros("first_ts") / (seconds * 1_000_000)) * seconds
-    out = state.groupBy(start.alias("w")).agg(F.count(F.lit(1)).alias("cart_add_uu_ct"))
-    return out.select(label(F.timestamp_seconds("w")).alias("stt"),
-                      label(F.timestamp_seconds(F.col("w") + seconds)).alias("edt"), "cart_add_uu_ct")
-
-
-def run_cart_users(spark: SparkSession, change_stream: DataFrame, dictionary: DataFrame, out_dir: str,
-                   checkpoint: str, delay: str = "1 day") -> DataFrame:
-    query = start_summary(cart_user_stream(change_stream, dictionary, delay), out_dir, checkpoint)
-    query.awaitTermination()
-    return read_cart_users(spark, out_dir)
+from shopflow.functions.timefmt import day_of
+from shopflow.operators.stage import stage
+from shopflow.plans import applog, traffic
+from shopflow.sources.standing import VERSION, read_partitions, write_partitions
+from shopflow.streaming import log_split
+
+# A page's outcome depends on its device's next page only if that follows within this time.
+REACH = timedelta(seconds=10)
+
+
+def _touched_days(rows: DataFrame, time: str, batch_id: int) -> list:
+    """Days whose summaries the rows of one batch can change; as many as the calendar days it holds."""
+    near = F.array(day_of(F.col(time)), day_of(F.col(time) - F.lit(REACH)))
+    arrived = rows.filter((F.col("batch_id") == batch_id) & F.col(time).isNotNull())
+    return sorted(r.day for r in arrived.select(F.explode(near).alias("day")).distinct().collect())
+
+
+def _on_days(rows: DataFrame, time: str, days: list) -> DataFrame:
+    """Rows of ``days`` and those that follow within reach."""
+    at = F.col(time)
+    span = (at >= F.lit(days[0]).cast("timestamp")) & (at < F.lit(days[-1] + timedelta(days=2)).cast("timestamp"))
+    return rows.filter(span & (day_of(at).isin(days) | day_of(at - F.lit(REACH)).isin(days)))
+
+
+def _replace(summary: DataFrame, time: str, days: list, path: str) -> None:
+    write_partitions(summary.withColumn("dt", F.to_date(time)).filter(F.col("dt").isin(days)), path, ["dt"])
+
+
+PAGE_SUMMARIES: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
+    "keyword": (traffic.keyword_counts, "stt"),
+    "home_detail": (traffic.home_detail_summary, "stt"),
+    "traffic": (lambda pages: traffic.traffic_summary(traffic.traffic_measures(pages)), "stt"),
+    "sequence_match": (traffic.sequence_matches, "first_ts"),
+}
+
+
+def refresh(spark: SparkSession, batch_id: int, split_dir: str, out_dir: str) -> None:
+    """Bring all summaries up to date with one batch of the split; repeating it changes nothing."""
+    pages = spark.read.parquet(f"{split_dir}/page")
+    if days := _touched_days(pages, "event_ts", batch_id):
+        rows = log_split.newest(_on_days(pages, "event_ts", days), applog.PAGE_COLUMNS)
+        rows = stage(rows.withColumn("day", day_of(F.col("event_ts"))))
+        for name, (summarise, time) in PAGE_SUMMARIES.items():
+            _replace(summarise(rows), time, days, f"{out_dir}/{name}")
+
+    # Actions have a time of their own, so item logs are dated by the log and not by its record.
+    displays, actions = (spark.read.parquet(f"{split_dir}/{name}") for name in ("display", "action"))
+    times = [(pages, "event_ts"), (displays, "event_ts"), (actions, "action_ts")]
+    if days := sorted({day for rows, time in times for day in _touched_days(rows, time, batch_id)}):
+        keys = [applog.KEY, [*applog.KEY, "display_index"], [*applog.KEY, "action_index"]]
+        found = [_on_days(rows, time, days).dropDuplicates(key) for (rows, time), key in zip(times, keys)]
+        _replace(traffic.item_action_summary(traffic.item_logs(*found)), "stt", days, f"{out_dir}/item_action")
+
+
+def start_summaries(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
+                    files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the log split with its summaries; its own outputs go to ``out_dir/split``."""
+    split = f"{out_dir}/split"
+    return log_split.start_log_split(spark, source, schema, split, checkpoint, files_per_batch, available_now,
+                                     then=lambda session, batch: refresh(session, batch, split, out_dir))
+
+
+def read_summary(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A summary as it stands: keyword, home_detail, traffic, sequence_match or item_action."""
+    path = f"{out_dir}/{name}"
+    schema = spark.read.parquet(f"{path}/data").drop(VERSION).schema
+    return read_partitions(spark, path, schema, ["dt"]).drop("dt")
+
+
+def read_logins(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The login summary, from the page output: who is back depends on a user's whole history."""
+    pages = log_split.read_page_output(spark, f"{out_dir}/split")
+    return traffic.login_summary(stage(pages.withColumn("day", day_of(F.col("event_ts"))).filter(traffic.LOGINS)))

@@ -55,13 +55,22 @@ def test_log_split_restart_without_loss_or_repeats(spark):
                        ["log_partition", "log_offset"], "left_anti").count() == 0
 
 
-def test_keyword_summary_stream_equals_batch(spark):
-    data = os.path.join(data_root(), "sf0.01")
+def test_summaries_of_late_records_equal_batch(spark):
+    data = os.path.join(data_root(), "odd")
     raw = read_table(spark, data, "app_log")
-    base = tempfile.mkdtemp(prefix="kw-")
-    stream = log_split.log_stream(spark, f"{data}/app_log*.parquet", raw.schema)
-    got = windows.run_keyword_summary(spark, stream, f"{base}/out", f"{base}/ck")
-    _same(got, traffic.keyword_window_job(spark, data))
+    base = tempfile.mkdtemp(prefix="windows-")
+    # Every slice spans all days, so the later ones bring records that are days late.
+    for i in range(2):
+        raw.filter(F.pmod("log_offset", F.lit(2)) == i).coalesce(1).write.parquet(f"{base}/topic/part-{i}")
+    # Stopped after the first slice and started again on the same checkpoint.
+    for parts in ("part-0", "part-*"):
+        windows.start_summaries(spark, f"{base}/topic/{parts}/*.parquet", raw.schema, f"{base}/out", f"{base}/ck",
+                                files_per_batch=1).awaitTermination()
+    for name, job in {"keyword": traffic.keyword_window_job, "home_detail": traffic.home_detail_window_job,
+                      "traffic": traffic.traffic_window_job, "sequence_match": traffic.sequence_match_job,
+                      "item_action": traffic.item_action_window_job}.items():
+        _same(windows.read_summary(spark, f"{base}/out", name), job(spark, data))
+    _same(windows.read_logins(spark, f"{base}/out"), traffic.login_window_job(spark, data))
 
 
 def test_dimension_upsert_stream_equals_batch(spark):
@@ -79,7 +88,7 @@ def test_dimension_upsert_stream_equals_batch(spark):
 
 
 def test_cart_fact_stream_equals_batch(spark):
-    from shopflow.plans import changes
+    from shopflow.plans import changes, orders
     from shopflow.streaming import cart_facts
     data = os.path.join(data_root(), "odd")
     raw = read_table(spark, data, "biz_changes")
@@ -93,42 +102,4 @@ def test_cart_fact_stream_equals_batch(spark):
     cart_facts.start_cart_facts(spark, stream, dictionary, f"{base}/out", f"{base}/ck").awaitTermination()
     got = cart_facts.read_cart_facts(spark, f"{base}/out")
     _same(got, changes.cart_additions(changes.records(spark, data)))
-
-
-def test_item_summary_stream_equals_batch(spark):
-    data = os.path.join(data_root(), "odd")
-    raw = read_table(spark, data, "app_log")
-    base = tempfile.mkdtemp(prefix="items-")
-    stream = log_split.log_stream(spark, f"{data}/app_log*.parquet", raw.schema)
-    got = windows.run_item_summary(spark, stream, f"{base}/out", f"{base}/ck")
-    _same(got, traffic.item_action_window_job(spark, data))
-
-
-def test_home_detail_stream_equals_batch(spark):
-    data = os.path.join(data_root(), "odd")
-    raw = read_table(spark, data, "app_log")
-    base = tempfile.mkdtemp(prefix="home-")
-    stream = log_split.log_stream(spark, f"{data}/app_log*.parquet", raw.schema)
-    got = windows.run_home_detail(spark, stream, f"{base}/out", f"{base}/ck")
-    _same(got, traffic.home_detail_window_job(spark, data))
-
-
-def test_login_stream_equals_batch(spark):
-    data = os.path.join(data_root(), "odd")
-    raw = read_table(spark, data, "app_log")
-    base = tempfile.mkdtemp(prefix="login-")
-    stream = log_split.log_stream(spark, f"{data}/app_log*.parquet", raw.schema)
-    got = windows.run_logins(spark, stream, f"{base}/out", f"{base}/ck")
-    _same(got, traffic.login_window_job(spark, data))
-
-
-def test_cart_user_stream_equals_batch(spark):
-    from shopflow.plans import changes, orders
-    data = os.path.join(data_root(), "odd")
-    raw = read_table(spark, data, "biz_changes")
-    base = tempfile.mkdtemp(prefix="cartu-")
-    stream = spark.readStream.schema(raw.schema).parquet(f"{data}/biz_changes*.parquet").select(
-        "change_offset", "arrival_ts", "line")
-    dictionary = changes.dictionary(changes.records(spark, data, ("catalog",)))
-    got = windows.run_cart_users(spark, stream, dictionary, f"{base}/out", f"{base}/ck")
-    _same(got, orders.cart_user_window_job(spark, data))
+    _same(cart_facts.read_cart_users(spark, f"{base}/out"), orders.cart_user_window_job(spark, data))
