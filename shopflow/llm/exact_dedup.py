@@ -40,8 +40,8 @@ def _place() -> Column:
 def update_state(spark: SparkSession, source: str, path: str, digest=sha256, bytes_per_batch: int = BYTES_PER_BATCH) -> None:
     """Bring the state up to date with the files in ``source``; files read before are not read again.
 
-    Each micro-batch writes the digests it changed to ``path/state/batch=N``, so a batch that is
-    repeated after a failure replaces its own rows.
+    Each micro-batch adds the digests it changed to ``path/state/batch=N``.  A batch that is repeated
+    after a failure adds the same rows again, which changes no digest's newest row.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
@@ -57,7 +57,7 @@ def update_state(spark: SparkSession, source: str, path: str, digest=sha256, byt
     state = keyed.groupBy("digest").agg(F.min("rank").alias("best"), F.count(F.lit(1)).alias("copies"))
 
     def save(changed: DataFrame, batch: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{path}/state/batch={batch}")
+        changed.write.mode("append").parquet(f"{path}/state/batch={batch}")
 
     (state.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", f"{path}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())

@@ -2,12 +2,13 @@
 
 A batch of changes inserts documents, revises their counts or deletes them.  A ledger holds the
 last count of each document, so a change becomes a signed difference: the old count is taken from
-its group and the new one is added.  Totals are the sum of all batches' differences.  A batch owns one
-folder of the ledger and one of the differences; committing it again replaces them with the same rows.
+its group and the new one is added.  Totals are the sum of all batches' differences.  Committing a batch
+again adds the same rows to its folders once more, and readers take each once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -49,8 +50,9 @@ def commit(spark: SparkSession, path: str, batch: int, changes: DataFrame) -> No
     entry = F.struct("source", "lang", "n_tokens")
     order = F.struct(*[c for c in ("change",) if c in changes.columns], F.coalesce("n_tokens", F.lit(-1)), "source", "lang")
     new = changes.groupBy("doc_id", "tokenizer").agg(F.max_by(entry, order).alias("new"))
-    new.select("doc_id", "tokenizer", "new.*").write.mode("overwrite").parquet(f"{path}/ledger/batch={batch}")
-    new = spark.read.schema(ENTRY).parquet(f"{path}/ledger/batch={batch}").withColumn("sign", F.lit(1))
+    attempt = f"{path}/ledger/batch={batch}/attempt={uuid.uuid4()}"
+    new.select("doc_id", "tokenizer", "new.*").write.parquet(attempt)
+    new = spark.read.schema(ENTRY).parquet(attempt).withColumn("sign", F.lit(1))
     if batch:
         earlier = spark.read.schema(ENTRY + ", batch INT").parquet(f"{path}/ledger").filter(F.col("batch") < batch)
         old = earlier.groupBy("doc_id", "tokenizer").agg(F.max_by(entry, "batch").alias("old")).select(
@@ -60,13 +62,13 @@ def commit(spark: SparkSession, path: str, batch: int, changes: DataFrame) -> No
         new = new.unionByName(old.select("doc_id", "tokenizer", "source", "lang", "n_tokens", F.lit(-1).alias("sign")))
     signed = new.filter("n_tokens IS NOT NULL").groupBy(*GROUP).agg(
         F.sum("sign").cast("bigint").alias("n_docs"), F.sum(F.col("sign") * F.col("n_tokens")).alias("n_tokens"))
-    signed.write.mode("overwrite").parquet(f"{path}/differences/batch={batch}")
+    signed.write.mode("append").parquet(f"{path}/differences/batch={batch}")
 
 
 def totals(spark: SparkSession, path: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer; groups without documents are left out."""
     rows = spark.read.schema(DIFFERENCE + ", batch INT").parquet(f"{path}/differences")
-    return rows.groupBy(*GROUP).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")).filter("n_docs <> 0")
+    return rows.distinct().groupBy(*GROUP).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")).filter("n_docs <> 0")
 
 
 def document_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
