@@ -81,7 +81,7 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
     n = labels.count()
     share, shards = min(1, settings.max_rows / max(1, n)), 1 + min(n, settings.max_rows) // settings.shard_rows
     order = F.xxhash64("doc_id", F.lit("order"))
-    labels = labels.filter(F.pmod(order, F.lit(1_000_000)) < int(share * 1_000_000))
+    labels = labels.filter(order / F.lit(2.0 ** 64) + 0.5 <= share)
     rows = (docs.join(labels, "doc_id").select(F.pmod(order, F.lit(shards)).alias("shard"), order.alias("order"),
                                                F.col("label").cast("double"), _body())
             .repartition(shards, "shard").sortWithinPartitions("order"))
