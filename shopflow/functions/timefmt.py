@@ -21,3 +21,17 @@ def label(ts: Column) -> Column:
 def day_of(ts: Column) -> Column:
     """UTC calendar day of a timestamp."""
     return F.to_date(ts)
+
+
+# The first and the last second of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def from_seconds(epoch: Column) -> Column:
+    """Timestamp of epoch seconds; NULL outside the years 1 to 9999, as when a sender mistakes the unit."""
+    return F.when(epoch.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(epoch))
+
+
+def from_millis(epoch: Column) -> Column:
+    """Timestamp of epoch milliseconds, likewise."""
+    return F.when(epoch.between(FIRST_SECOND * 1000, LAST_SECOND * 1000 + 999), F.timestamp_millis(epoch))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions import jsonv as J
-from shopflow.functions.timefmt import day_of
+from shopflow.functions.timefmt import day_of, from_millis
 from shopflow.operators.keyed import first_per_key
 from shopflow.operators.stage import stage
 from shopflow.session import use_utc
@@ -71,7 +71,7 @@ def typed_records(parsed: DataFrame) -> DataFrame:
     cols["has_page"] = J.is_object_at(v, "$.page")
     out = parsed.select("log_offset", "log_partition", "line", "v",
                         *[c.alias(k) for k, c in cols.items()])
-    return (out.withColumn("event_ts", F.timestamp_millis("ts_ms"))
+    return (out.withColumn("event_ts", from_millis(F.col("ts_ms")))
                .withColumn("day", day_of(F.col("event_ts"))))
 
 
@@ -239,7 +239,7 @@ def action_rows_from(records: DataFrame) -> DataFrame:
         "mid", "uid", "page_id", "last_page_id",
         J.text(e, "$.action_id").alias("action_id"), J.text(e, "$.item").alias("item"),
         J.text(e, "$.item_type").alias("item_type"),
-        F.timestamp_millis(J.whole_number(e, "$.ts")).alias("action_ts"),
+        from_millis(J.whole_number(e, "$.ts")).alias("action_ts"),
     ).dropDuplicates([*KEY, "action_index"])
 
 

@@ -19,32 +19,12 @@ SALE_ATTR_SET_TYPE = ("array<struct<sale_attr_id:bigint,sale_attr_value_id:bigin
                       "sale_attr_name:string,sale_attr_value_name:string>>")
 
 
-def _state(changes: DataFrame, table: str, columns: dict, keep_deleted: bool,
-           as_of_ts: int | None = None) -> DataFrame:
-    rows = C.table_changes(changes, table, {"id": C.whole("id"), **columns}, once=False)
-    return C.current_state(rows, keep_deleted=keep_deleted, as_of_ts=as_of_ts)
+def _state(changes: DataFrame, table: str, keep_deleted: bool, as_of_ts: int | None = None) -> DataFrame:
+    return C.current_state(C.table_changes(changes, table, once=False), keep_deleted=keep_deleted, as_of_ts=as_of_ts)
 
 
-def skus(changes, keep_deleted=True, as_of_ts=None):
-    return _state(changes, "sku_info", {
-        "price": C.money("price"), "sku_name": C.txt("sku_name"), "sku_desc": C.txt("sku_desc"),
-        "weight": C.money("weight"), "is_sale": C.whole("is_sale"), "spu_id": C.whole("spu_id"),
-        "category3_id": C.whole("category3_id"), "tm_id": C.whole("tm_id"),
-        "create_time": C.txt("create_time")}, keep_deleted, as_of_ts)
-
-
-def spus(changes, keep_deleted=True, as_of_ts=None):
-    return _state(changes, "spu_info", {"spu_name": C.txt("spu_name")}, keep_deleted, as_of_ts)
-
-
-def trademarks(changes, keep_deleted=True, as_of_ts=None):
-    return _state(changes, "base_trademark", {"tm_name": C.txt("tm_name")}, keep_deleted, as_of_ts)
-
-
-def categories(changes, level: int, keep_deleted=True, as_of_ts=None):
-    parent = {} if level == 1 else {f"category{level - 1}_id": C.whole(f"category{level - 1}_id")}
-    return _state(changes, f"base_category{level}", {"name": C.txt("name"), **parent},
-                  keep_deleted, as_of_ts)
+def skus(changes: DataFrame, keep_deleted: bool = True) -> DataFrame:
+    return _state(changes, "sku_info", keep_deleted)
 
 
 def sku_names(changes: DataFrame, keep_deleted: bool = True, as_of_ts: int | None = None) -> DataFrame:
@@ -53,16 +33,16 @@ def sku_names(changes: DataFrame, keep_deleted: bool = True, as_of_ts: int | Non
     A missing record or NULL link leaves only the columns reached through it NULL.
     The catalog tables are small; adaptive execution broadcasts them by measured size.
     """
-    sku = skus(changes, keep_deleted, as_of_ts).select(
+    sku = _state(changes, "sku_info", keep_deleted, as_of_ts).select(
         F.col("id").alias("sku_id"), "price", "sku_name", "sku_desc", "weight", "is_sale", "spu_id",
         "category3_id", "tm_id", "create_time")
-    spu = spus(changes, keep_deleted, as_of_ts).select(F.col("id").alias("spu_id"), "spu_name")
-    tm = trademarks(changes, keep_deleted, as_of_ts).select(F.col("id").alias("tm_id"), "tm_name")
-    c3 = categories(changes, 3, keep_deleted, as_of_ts).select(
+    spu = _state(changes, "spu_info", keep_deleted, as_of_ts).select(F.col("id").alias("spu_id"), "spu_name")
+    tm = _state(changes, "base_trademark", keep_deleted, as_of_ts).select(F.col("id").alias("tm_id"), "tm_name")
+    c3 = _state(changes, "base_category3", keep_deleted, as_of_ts).select(
         F.col("id").alias("category3_id"), F.col("name").alias("category3_name"), "category2_id")
-    c2 = categories(changes, 2, keep_deleted, as_of_ts).select(
+    c2 = _state(changes, "base_category2", keep_deleted, as_of_ts).select(
         F.col("id").alias("category2_id"), F.col("name").alias("category2_name"), "category1_id")
-    c1 = categories(changes, 1, keep_deleted, as_of_ts).select(
+    c1 = _state(changes, "base_category1", keep_deleted, as_of_ts).select(
         F.col("id").alias("category1_id"), F.col("name").alias("category1_name"))
     return (sku.join(spu, "spu_id", "left").join(tm, "tm_id", "left").join(c3, "category3_id", "left")
                .join(c2, "category2_id", "left").join(c1, "category1_id", "left"))
@@ -70,12 +50,8 @@ def sku_names(changes: DataFrame, keep_deleted: bool = True, as_of_ts: int | Non
 
 def attribute_sets(changes: DataFrame, as_of_ts: int | None = None) -> DataFrame:
     """Per SKU: sorted distinct platform and sale attribute structs; empty arrays when none."""
-    attrs = _state(changes, "sku_attr_value", {
-        "sku_id": C.whole("sku_id"), **{f: (C.whole(f) if f.endswith("_id") else C.txt(f))
-                                        for f in ATTR_FIELDS}}, False, as_of_ts)
-    sale = _state(changes, "sku_sale_attr_value", {
-        "sku_id": C.whole("sku_id"), **{f: (C.whole(f) if f.endswith("_id") else C.txt(f))
-                                        for f in SALE_ATTR_FIELDS}}, False, as_of_ts)
+    attrs = _state(changes, "sku_attr_value", False, as_of_ts)
+    sale = _state(changes, "sku_sale_attr_value", False, as_of_ts)
     a = attrs.filter(F.col("sku_id").isNotNull()).groupBy("sku_id").agg(
         F.sort_array(F.collect_set(F.struct(*ATTR_FIELDS))).alias("sku_attr_values"))
     s = sale.filter(F.col("sku_id").isNotNull()).groupBy("sku_id").agg(
@@ -94,6 +70,8 @@ def day_end_ts(day: str) -> int:
     return int(datetime(d.year, d.month, d.day, tzinfo=timezone.utc).timestamp())
 
 
+NAME_TABLES = ["sku_info", "spu_info", "base_trademark", "base_category3", "base_category2", "base_category1"]
+ATTRIBUTE_TABLES = ["sku_attr_value", "sku_sale_attr_value"]
 SNAPSHOT_COLUMNS = ["id", "price", "sku_name", "sku_desc", "weight", "is_sale", "spu_id", "spu_name",
                     "category3_id", "category3_name", "category2_id", "category2_name",
                     "category1_id", "category1_name", "tm_id", "tm_name", "create_time",
@@ -121,13 +99,18 @@ def sku_order_summary(wide: DataFrame, names: DataFrame, seconds: int = 10) -> D
     zero = F.lit(0).cast("decimal(16,2)")
 
     def total(col):
-        return F.sum(F.coalesce(col, zero)).cast("decimal(18,2)")
+        return F.sum(F.coalesce(col, zero)).try_cast("decimal(18,2)")
 
     sums = windowed(rows, "od_ts", seconds, ["sku_id"], [
         total(F.col("split_original_amount")).alias("original_amount"),
         total(F.col("split_activity_amount")).alias("activity_amount"),
         total(F.col("split_coupon_amount")).alias("coupon_amount"),
         total(F.col("split_total_amount")).alias("order_amount")])
+    return with_names(sums, names)
+
+
+def with_names(sums: DataFrame, names: DataFrame) -> DataFrame:
+    """Sums per window and SKU with the SKU's catalog names; a missing link leaves them NULL."""
     dims = names.select("sku_id", "sku_name", "spu_id", "spu_name", F.col("tm_id").alias("trademark_id"),
                         F.col("tm_name").alias("trademark_name"), "category3_id", "category3_name",
                         "category2_id", "category2_name", "category1_id", "category1_name")
@@ -170,7 +153,7 @@ def province_source_counts(changes: DataFrame, wide: DataFrame) -> DataFrame:
     The source types of dictionary group '24' are a bounded list, read as one scalar
     array and exploded per province, so no join pairs rows.
     """
-    provinces = _state(changes, "base_province", {}, True).select(F.col("id").alias("province_id"))
+    provinces = _state(changes, "base_province", True).select(F.col("id").alias("province_id"))
     types = C.dictionary(changes, parent_code="24")
     type_list = types.agg(F.sort_array(F.collect_set("dic_code"))).scalar()
     grid = provinces.filter(F.col("province_id").isNotNull()).select(
@@ -183,7 +166,7 @@ def province_source_counts(changes: DataFrame, wide: DataFrame) -> DataFrame:
 
 def cart_first_rows(changes: DataFrame) -> DataFrame:
     """Bootstrap cart rows, each once, named by dictionary group '24' (left join)."""
-    carts = C.cart_changes(changes, ["bootstrap-insert"])
+    carts = C.table_changes(changes, "cart_info", ["bootstrap-insert"])
     dic = C.dictionary(changes, parent_code="24").select(
         F.col("dic_code").alias("source_type"), F.col("dic_name").alias("source_type_name"))
     out = carts.join(dic, "source_type", "left")
@@ -195,12 +178,12 @@ def cart_first_rows(changes: DataFrame) -> DataFrame:
 # ---- jobs ------------------------------------------------------------------------------
 
 def sku_attribute_sets_job(spark, data_dir):
-    return attribute_sets(C.records(spark, data_dir, ("catalog",)))
+    return attribute_sets(C.split_tables(C.records(spark, data_dir, ("catalog",)), ATTRIBUTE_TABLES))
 
 
 def sku_order_window_job(spark, data_dir):
     from shopflow.plans.traffic import write_summary
-    changes = C.records(spark, data_dir)
+    changes = C.order_tables(spark, data_dir, *NAME_TABLES)
     return write_summary(spark, sku_order_summary(C.order_wide(changes), sku_names(changes)),
                          "sku_order_window")
 
@@ -211,21 +194,21 @@ def top_visitors_per_brand_job(spark, data_dir):
 
 
 def above_average_all_categories_job(spark, data_dir):
-    changes = C.records(spark, data_dir)
+    changes = C.order_tables(spark, data_dir, "sku_info")
     return above_category_average(C.order_wide(changes), skus(changes))
 
 
 def province_source_grid_job(spark, data_dir):
-    changes = C.records(spark, data_dir)
+    changes = C.order_tables(spark, data_dir, "base_province")
     return province_source_counts(changes, C.order_wide(changes))
 
 
 def distinct_user_skus_job(spark, data_dir):
-    return C.order_wide(C.records(spark, data_dir)).select("user_id", "sku_id").distinct()
+    return C.order_wide(C.order_tables(spark, data_dir)).select("user_id", "sku_id").distinct()
 
 
 def cart_or_order_skus_job(spark, data_dir):
-    changes = C.records(spark, data_dir)
+    changes = C.order_tables(spark, data_dir, "cart_info")
     carts = C.cart_additions(changes).select("sku_id")
     orders = C.order_wide(changes).select("sku_id")
     return carts.union(orders).filter(F.col("sku_id").isNotNull()).distinct()

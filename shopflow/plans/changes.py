@@ -9,11 +9,13 @@ latest usable record per id by (ts, change_offset) as a partial aggregate.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions import jsonv as J
+from shopflow.functions.timefmt import from_seconds
 from shopflow.operators.keyed import latest_per_key
 from shopflow.operators.lookup import bounded_broadcast
 from shopflow.operators.stage import stage
@@ -87,23 +89,100 @@ def records(spark: SparkSession, data_dir: str, sources: tuple[str, ...] = ("biz
     return functools.reduce(DataFrame.unionByName, lines)
 
 
-def table_changes(recs: DataFrame, table: str, columns: dict[str, Column],
-                  types: list[str] | None = None, once: bool = True) -> DataFrame:
-    """One table's usable records with payload ``columns`` read from ``data``.
+def whole(field: str) -> Column:
+    return J.whole_number(F.col("data"), f"$.{field}")
+
+
+def whole_or_text(field: str) -> Column:
+    return J.whole_number_or_text(F.col("data"), f"$.{field}")
+
+
+def previous(field: str) -> Column:
+    """A number before an update: ``old_sku_num`` is the old value of ``sku_num``."""
+    return J.whole_number_or_text(F.col("old"), f"$.{field.removeprefix('old_')}")
+
+
+def txt(field: str) -> Column:
+    return J.text(F.col("data"), f"$.{field}")
+
 
-    ``recs`` holds raw lines (:func:`records`) or parsed records.  Of raw lines, only those that can
-    name the table are parsed, and only typed fields leave the scan.  ``once`` removes copies of a record;
-    a latest-per-key step does not need that.
+def money(field: str, precision: int = 16) -> Column:
+    return J.decimal(F.col("data"), f"$.{field}", precision, 2)
+
+
+def small_money(field: str) -> Column:
+    return money(field, 10)
+
+
+# The payload columns that jobs read of each table, by how they are read.
+LAYOUTS: dict[str, dict[Callable[[str], Column], list[str]]] = {
+    "order_info": {whole: ["id", "user_id", "province_id"], txt: ["order_status", "create_time", "operate_time"], money: ["total_amount"]},
+    "order_detail": {whole: ["id", "order_id", "sku_id", "source_id"], whole_or_text: ["sku_num"],
+                     txt: ["sku_name", "create_time", "source_type"],
+                     money: ["order_price", "split_total_amount", "split_activity_amount", "split_coupon_amount"]},
+    "order_detail_activity": {whole: ["order_detail_id", "activity_id", "activity_rule_id"]},
+    "order_detail_coupon": {whole: ["order_detail_id", "coupon_id"]},
+    "cart_info": {whole: ["id", "sku_id", "source_id"], whole_or_text: ["sku_num"], previous: ["old_sku_num"],
+                  txt: ["user_id", "sku_name", "create_time", "source_type"], small_money: ["cart_price"]},
+    "user_info": {whole: ["id"], txt: ["name", "user_level", "birthday", "gender", "create_time", "login_name", "nick_name", "email"]},
+    "base_dic": {txt: ["dic_code", "dic_name", "parent_code"]},
+    "base_province": {whole: ["id"]},
+    "sku_info": {whole: ["id", "is_sale", "spu_id", "category3_id", "tm_id"], money: ["price", "weight"],
+                 txt: ["sku_name", "sku_desc", "create_time"]},
+    "spu_info": {whole: ["id"], txt: ["spu_name"]},
+    "base_trademark": {whole: ["id"], txt: ["tm_name"]},
+    "base_category1": {whole: ["id"], txt: ["name"]},
+    "base_category2": {whole: ["id", "category1_id"], txt: ["name"]},
+    "base_category3": {whole: ["id", "category2_id"], txt: ["name"]},
+    "sku_attr_value": {whole: ["id", "sku_id", "attr_id", "value_id"], txt: ["attr_name", "value_name"]},
+    "sku_sale_attr_value": {whole: ["id", "sku_id", "sale_attr_id", "sale_attr_value_id"],
+                            txt: ["sale_attr_name", "sale_attr_value_name"]},
+}
+HEAD = ["source", "change_offset", "type", "ts"]
+
+
+def layout(table: str) -> dict[str, Column]:
+    return {name: read(name) for read, names in LAYOUTS[table].items() for name in names}
+
+
+def _lines_of(recs: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Usable parsed records of ``tables``; lines that can't name one of them are not parsed."""
+    source = F.when(F.col("table").isin(SHOP_TABLES), "biz").otherwise("catalog")
+    # A name may also be written with escapes.
+    named = functools.reduce(Column.__or__, (F.col("line").contains(t) for t in tables), F.col("line").contains("\\u"))
+    sources = sorted({"biz" if t in SHOP_TABLES else "catalog" for t in tables})
+    found = usable(parse_changes(recs.filter(F.col("source").isin(sources) & named), None))
+    return found.filter(F.col("table").isin(list(tables)) & (F.col("source") == source))
+
+
+def typed_rows(recs: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Records of ``tables`` out of raw lines, each parsed once: the typed fields are in a struct named like the table."""
+    fields = (F.when(F.col("table") == t, F.struct(*[c.alias(k) for k, c in layout(t).items()])).alias(t) for t in tables)
+    return _lines_of(recs, tables).select(*HEAD, "table", *fields)
+
+
+def split_tables(recs: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """:func:`typed_rows`, written with a folder for each table: a job that joins many tables reads the lines once."""
+    rows, path = typed_rows(recs, tables), run_dir(recs.sparkSession, "change_tables")
+    rows.write.partitionBy("table").parquet(path)
+    return recs.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def table_changes(recs: DataFrame, table: str, types: Sequence[str] = (), once: bool = True,
+                  columns: dict[str, Column] | None = None) -> DataFrame:
+    """One table's usable records with its payload columns: those of its layout, or ``columns`` read from ``data``.
+
+    ``recs`` holds raw lines (:func:`records`), parsed records or typed ones (:func:`typed_rows`); only typed fields
+    leave the scan.  ``once`` removes copies of a record; a latest-per-key step does not need that.
     """
-    if "line" in recs.columns:
-        source = "biz" if table in SHOP_TABLES else "catalog"
-        # A name may also be written with escapes.
-        named = F.col("line").contains(table) | F.col("line").contains("\\u")
-        recs = usable(parse_changes(recs.filter((F.col("source") == source) & named), None))
-    rows = recs.filter(F.col("table") == table)
+    if table in recs.columns:
+        rows, found = recs.filter(F.col("table") == table), {name: F.col(table)[name] for name in layout(table)}
+    else:
+        rows = _lines_of(recs, [table]) if "line" in recs.columns else recs.filter(F.col("table") == table)
+        found = columns or layout(table)
     if types:
-        rows = rows.filter(F.col("type").isin(types))
-    rows = rows.select("source", "change_offset", "type", "ts", *[c.alias(k) for k, c in columns.items()])
+        rows = rows.filter(F.col("type").isin(list(types)))
+    rows = rows.select(*HEAD, *[c.alias(k) for k, c in found.items()])
     return rows.dropDuplicates(KEY) if once else rows
 
 
@@ -122,79 +201,24 @@ def current_state(rows: DataFrame, key: str = "id", keep_deleted: bool = False,
     return latest
 
 
-def whole(field: str) -> Column:
-    return J.whole_number(F.col("data"), f"$.{field}")
-
-
-def whole_or_text(field: str) -> Column:
-    return J.whole_number_or_text(F.col("data"), f"$.{field}")
-
-
-def txt(field: str) -> Column:
-    return J.text(F.col("data"), f"$.{field}")
-
-
-def money(field: str, precision: int = 16) -> Column:
-    return J.decimal(F.col("data"), f"$.{field}", precision, 2)
-
-
-# ---- payload layouts -------------------------------------------------------------------
-
-def orders_changes(changes: DataFrame, once: bool = True) -> DataFrame:
-    return table_changes(changes, "order_info", {
-        "id": whole("id"), "user_id": whole("user_id"), "province_id": whole("province_id"),
-        "order_status": txt("order_status"), "total_amount": money("total_amount"),
-        "create_time": txt("create_time"), "operate_time": txt("operate_time")}, once=once)
-
-
 def current_orders(changes: DataFrame) -> DataFrame:
     """Current order table: order_id, user_id, province_id, order_status, total_amount, create_time."""
-    cur = current_state(orders_changes(changes, once=False))
+    cur = current_state(table_changes(changes, "order_info", once=False))
     return cur.select(F.col("id").alias("order_id"), "user_id", "province_id", "order_status",
                       "total_amount", "create_time")
 
 
-def detail_changes(changes: DataFrame, types: list[str] | None = None, once: bool = True) -> DataFrame:
-    return table_changes(changes, "order_detail", {
-        "id": whole("id"), "order_id": whole("order_id"), "sku_id": whole("sku_id"),
-        "sku_name": txt("sku_name"), "order_price": money("order_price"),
-        "sku_num": whole_or_text("sku_num"), "create_time": txt("create_time"),
-        "source_type": txt("source_type"), "source_id": whole("source_id"),
-        "split_total_amount": money("split_total_amount"),
-        "split_activity_amount": money("split_activity_amount"),
-        "split_coupon_amount": money("split_coupon_amount")}, types, once)
-
-
 def current_details(changes: DataFrame) -> DataFrame:
-    return current_state(detail_changes(changes, once=False))
-
-
-def cart_changes(changes: DataFrame, types: list[str] | None = None) -> DataFrame:
-    return table_changes(changes, "cart_info", {
-        "id": whole("id"), "user_id": txt("user_id"), "sku_id": whole("sku_id"),
-        "cart_price": money("cart_price", 10), "sku_num": whole_or_text("sku_num"),
-        "old_sku_num": J.whole_number_or_text(F.col("old"), "$.sku_num"),
-        "sku_name": txt("sku_name"), "create_time": txt("create_time"),
-        "source_type": txt("source_type"), "source_id": whole("source_id")}, types)
-
-
-def user_changes(changes: DataFrame) -> DataFrame:
-    """User records with their typed fields; copies of a record are not removed."""
-    return table_changes(changes, "user_info", {
-        "id": whole("id"), "name": txt("name"), "user_level": txt("user_level"),
-        "birthday": txt("birthday"), "gender": txt("gender"), "create_time": txt("create_time"),
-        "login_name": txt("login_name"), "nick_name": txt("nick_name"), "email": txt("email")}, once=False)
+    return current_state(table_changes(changes, "order_detail", once=False))
 
 
 def current_users(changes: DataFrame) -> DataFrame:
-    return current_state(user_changes(changes))
+    return current_state(table_changes(changes, "user_info", once=False))
 
 
 def dictionary(changes: DataFrame, parent_code: str | None = None) -> DataFrame:
     """Current base_dic entries (latest per dic_code, deletes excluded): dic_code, dic_name, parent_code."""
-    rows = table_changes(changes, "base_dic", {
-        "dic_code": txt("dic_code"), "dic_name": txt("dic_name"), "parent_code": txt("parent_code")}, once=False)
-    cur = current_state(rows, key="dic_code")
+    cur = current_state(table_changes(changes, "base_dic", once=False), key="dic_code")
     if parent_code is not None:
         cur = cur.filter(F.col("parent_code") == parent_code)
     return cur.select("dic_code", "dic_name", "parent_code")
@@ -208,65 +232,76 @@ def cart_additions(changes: DataFrame, dic: DataFrame | None = None) -> DataFram
     sku_num is the new quantity, not the increase.  ``dic`` is the dictionary to
     look codes up in (dic_code, dic_name); by default the current one in ``changes``.
     """
-    carts = cart_changes(changes, ["insert", "update"])
+    carts = table_changes(changes, "cart_info", ["insert", "update"])
     raised = (F.col("type") == "update") & F.col("old_sku_num").isNotNull() & \
              (F.col("sku_num") > F.col("old_sku_num"))
     adds = carts.filter((F.col("type") == "insert") | raised)
     dic = (dic if dic is not None else dictionary(changes)).select(
         F.col("dic_code").alias("source_type"), F.col("dic_name").alias("source_type_name"))
     out = adds.join(bounded_broadcast(stage(dic)), "source_type", "inner")
-    ts = F.timestamp_seconds("ts")
+    ts = from_seconds(F.col("ts"))
     return out.select("change_offset", "id", "user_id", "sku_id", "sku_num", "source_type",
                       "source_type_name", "source_id", ts.alias("ts"), F.to_date(ts).alias("date_id"))
 
 
-def order_wide(changes: DataFrame, retention_seconds: int = 905, newest_only: bool = True) -> DataFrame:
-    """Order details joined to their order changes, activity, coupon and source-type name.
+ORDER_TABLES = ["order_info", "order_detail", "order_detail_activity", "order_detail_coupon"]
+RETENTION_SECONDS = 905
+
+
+def _near(one: str, other: str, seconds: int) -> Column:
+    """Whether two epoch seconds lie at most ``seconds`` apart; values too far apart to subtract do not."""
+    return F.try_subtract(one, other).between(-seconds, seconds)
+
+
+def order_messages(changes: DataFrame, details: DataFrame | None = None,
+                   retention_seconds: int = RETENTION_SECONDS) -> DataFrame:
+    """Every order detail insert (of ``details``, if given) with every order insert or update of its order, and its
+    activity and coupon.
 
-    Each detail insert meets every order insert/update with id = order_id whose ts
-    lies within ``retention_seconds`` either side; activity and coupon inserts join
-    by detail id within the same bound.  The time bound is part of the join
-    condition, the way a streaming interval join bounds its state.  With
-    ``newest_only`` one row per detail survives: the greatest order change
-    (ts, change_offset).
+    The changes of a message lie within ``retention_seconds`` of the detail.  Of several activities or coupons, the one
+    with the greatest offset counts.  Details are not yet checked against the dictionary.
     """
-    details = detail_changes(changes, ["insert"]).drop("type", "source")
-    details = details.withColumnRenamed("ts", "od_ts_s").withColumnRenamed("change_offset", "od_offset")
-    orders = orders_changes(changes).filter(F.col("type").isin("insert", "update")).select(
+    details = table_changes(changes, "order_detail", ["insert"]) if details is None else details
+    details = details.drop("type", "source")
+    details = details.withColumnRenamed("ts", "od_ts_s").withColumnRenamed("change_offset", "detail_offset")
+    orders = table_changes(changes, "order_info", ["insert", "update"]).select(
         F.col("id").alias("oi_id"), "user_id", "province_id", "order_status",
-        F.col("ts").alias("oi_ts_s"), F.col("change_offset").alias("oi_offset"))
-    act = table_changes(changes, "order_detail_activity", {
-        "order_detail_id": whole("order_detail_id"), "activity_id": whole("activity_id"),
-        "activity_rule_id": whole("activity_rule_id")}, ["insert"]).select(
-        F.col("order_detail_id").alias("a_detail"), "activity_id", "activity_rule_id",
-        F.col("ts").alias("a_ts"), F.col("change_offset").alias("a_offset"))
-    cpn = table_changes(changes, "order_detail_coupon", {
-        "order_detail_id": whole("order_detail_id"), "coupon_id": whole("coupon_id")},
-        ["insert"]).select(F.col("order_detail_id").alias("c_detail"), "coupon_id",
-                           F.col("ts").alias("c_ts"), F.col("change_offset").alias("c_offset"))
-    r = retention_seconds
-    joined = details.join(orders, (F.col("order_id") == F.col("oi_id"))
-                          & (F.abs(F.col("oi_ts_s") - F.col("od_ts_s")) <= r), "inner")
-    joined = joined.join(act, (F.col("id") == F.col("a_detail"))
-                         & (F.abs(F.col("a_ts") - F.col("od_ts_s")) <= r), "left")
-    joined = joined.join(cpn, (F.col("id") == F.col("c_detail"))
-                         & (F.abs(F.col("c_ts") - F.col("od_ts_s")) <= r), "left")
-    dic = dictionary(changes).select(F.col("dic_code").alias("source_type"),
-                                     F.col("dic_name").alias("source_type_name"))
-    joined = joined.join(bounded_broadcast(stage(dic)), "source_type", "inner")
-    od_ts = F.timestamp_seconds("od_ts_s")
-    wide = joined.select(
+        F.col("ts").alias("oi_ts_s"), F.col("change_offset").alias("order_offset"))
+    found = details.join(orders, (F.col("order_id") == F.col("oi_id")) & _near("oi_ts_s", "od_ts_s", retention_seconds))
+    for table, columns in (("order_detail_activity", ["activity_id", "activity_rule_id"]), ("order_detail_coupon", ["coupon_id"])):
+        extra = table_changes(changes, table, ["insert"], once=False)
+        extra = details.select(F.col("id").alias("order_detail_id"), "detail_offset", "od_ts_s").join(extra, "order_detail_id")
+        extra = latest_per_key(extra.filter(_near("ts", "od_ts_s", retention_seconds)), ["detail_offset"], ["change_offset"], columns)
+        found = found.join(extra, "detail_offset", "left")
+    return found
+
+
+def named_messages(messages: DataFrame, dic: DataFrame) -> DataFrame:
+    """Messages with their source type's name and final columns; those with an unknown type are dropped."""
+    dic = dic.select(F.col("dic_code").alias("source_type"), F.col("dic_name").alias("source_type_name"))
+    od_ts = from_seconds(F.col("od_ts_s"))
+    return messages.join(bounded_broadcast(stage(dic)), "source_type").select(
+        "detail_offset", "order_offset",
         "id", "order_id", "user_id", "province_id", "order_status", "sku_id", "sku_name",
         "sku_num", "source_id", "source_type", "source_type_name", "create_time", "activity_id",
         "activity_rule_id", "coupon_id",
-        (F.col("sku_num") * F.col("order_price")).cast("decimal(16,2)").alias("split_original_amount"),
+        (F.col("sku_num") * F.col("order_price")).try_cast("decimal(16,2)").alias("split_original_amount"),
         "split_activity_amount", "split_coupon_amount", "split_total_amount",
-        od_ts.alias("od_ts"), F.timestamp_seconds("oi_ts_s").alias("oi_ts"),
-        F.to_date(od_ts).alias("date_id"), "oi_ts_s", "oi_offset", "a_offset", "c_offset")
-    if not newest_only:
-        return wide
-    newest = latest_per_key(wide, ["id"], ["oi_ts_s", "oi_offset", "a_offset", "c_offset"])
-    return newest.drop("oi_ts_s", "oi_offset", "a_offset", "c_offset")
+        od_ts.alias("od_ts"), from_seconds(F.col("oi_ts_s")).alias("oi_ts"), F.to_date(od_ts).alias("date_id"), "oi_ts_s")
+
+
+LAST_MESSAGE = ["oi_ts_s", "order_offset", "detail_offset"]
+
+
+def order_wide(changes: DataFrame) -> DataFrame:
+    """Order details with their newest order state, activity, coupon and source-type name: the last message of each."""
+    messages = named_messages(order_messages(changes), dictionary(changes))
+    return latest_per_key(messages, ["id"], LAST_MESSAGE).select(*WIDE_COLUMNS)
+
+
+def order_tables(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
+    """The changes that :func:`order_wide` and tables ``others`` need, parsed once."""
+    return split_tables(records(spark, data_dir), [*ORDER_TABLES, "base_dic", *others])
 
 
 WIDE_COLUMNS = ["id", "order_id", "user_id", "province_id", "order_status", "sku_id", "sku_name",
@@ -293,7 +328,7 @@ def cart_add_fact_job(spark, data_dir):
 def order_wide_detail_job(spark, data_dir):
     """The order wide table, also written as a keyed changelog (last value per detail id wins)."""
     from shopflow.sources.sinks import message_sink
-    wide = stage(order_wide(records(spark, data_dir)).select(*WIDE_COLUMNS))
+    wide = stage(order_wide(order_tables(spark, data_dir)))
     message_sink(wide, run_dir(spark, "dwd_order_wide"), F.col("id"),
                  F.to_json(F.struct(*WIDE_COLUMNS)), F.struct(F.unix_millis("oi_ts")))
     return wide

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions.timefmt import from_seconds
 from shopflow.operators.keyed import latest_per_key
 from shopflow.operators.partitions import map_partitions
 from shopflow.operators.stage import stage
@@ -29,10 +30,17 @@ def land_lines(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
     return write_partitions(df.select("line", *partition_by), path, partition_by, "text")
 
 
+def landed(rows: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Land the lines of ``rows``; return those of its rows whose line is found in its partition when read back."""
+    line = F.sha2(F.concat_ws(" ", *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in partition_by], "line"), 256).alias("landed")
+    back = land_lines(rows, path, partition_by).select(line).distinct()
+    return rows.withColumn("landed", line).join(back, "landed", "left_semi").drop("landed")
+
+
 def landed_change_rows(changes: DataFrame) -> DataFrame:
     rows = changes.filter("landable").select(
         "source", "change_offset", F.col("table").alias("table_name"),
-        F.to_date(F.timestamp_seconds("ts")).alias("dt"), "line")
+        F.to_date(from_seconds(F.col("ts"))).alias("dt"), "line")
     return rows.dropDuplicates(C.KEY)
 
 
@@ -58,15 +66,13 @@ def compact_changelog(messages: DataFrame) -> DataFrame:
 
 def change_landing_job(spark, data_dir):
     rows = stage(landed_change_rows(C.all_changes(spark, data_dir)))
-    land_lines(rows, table_dir(spark, "change_lines"), ["table_name", "dt"])
-    return rows
+    return landed(rows, table_dir(spark, "change_lines"), ["table_name", "dt"])
 
 
 def log_landing_job(spark, data_dir):
     use_utc(spark)
     rows = stage(applog.landing_rows(read_table(spark, data_dir, "app_log")))
-    land_lines(rows, table_dir(spark, "log_lines"), ["dt"])
-    return rows
+    return landed(rows, table_dir(spark, "log_lines"), ["dt"])
 
 
 def page_topic_job(spark, data_dir):
@@ -82,10 +88,11 @@ WIDE_CHANGELOG_SCHEMA = ("id BIGINT, order_id BIGINT, order_status STRING, oi_ts
 
 
 def order_wide_changelog_job(spark, data_dir):
-    joined = C.order_wide(C.records(spark, data_dir), newest_only=False)
+    changes = C.order_tables(spark, data_dir)
+    joined = C.named_messages(C.order_messages(changes), C.dictionary(changes))
     value = F.to_json(F.struct("id", "order_id", "order_status", F.unix_millis("oi_ts").alias("oi_ts"),
                                "split_total_amount"))
-    seq = F.struct("oi_ts_s", "oi_offset", "a_offset", "c_offset")
+    seq = F.struct(*C.LAST_MESSAGE)
     path = run_dir(spark, "order_wide_changelog")
     message_sink(joined, path, F.col("id"), value, seq)
     compacted = compact_changelog(spark.read.parquet(path))
@@ -101,7 +108,7 @@ def cart_first_load_job(spark, data_dir):
 
 
 def dim_sku_snapshot_job(spark, data_dir, day: str = "2026-03-14"):
-    snap = K.sku_snapshot(C.records(spark, data_dir, ("catalog",)), day)
+    snap = K.sku_snapshot(C.split_tables(C.records(spark, data_dir, ("catalog",)), [*K.NAME_TABLES, *K.ATTRIBUTE_TABLES]), day)
     back = write_partitions(snap, table_dir(spark, "dim_sku"), ["dt"])
     return back.select(*K.SNAPSHOT_COLUMNS[:-1], F.col("dt").cast("date"))
 

@@ -1,7 +1,7 @@
 """Bulk table maintenance on file tables: append, update, delete, schema change, checks.
 
-Parquet tables are not edited in place.  Each change writes a new version folder
-and readers switch to it; the version being read is never overwritten.
+Parquet tables are not edited in place.  Each change writes a new version, which becomes the current one when it is
+complete; later statements and jobs find it by the table's name.
 """
 
 from __future__ import annotations
@@ -11,17 +11,16 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.ranking import positions
 from shopflow.plans import changes as C
-from shopflow.session import run_dir
+from shopflow.session import table_dir, use_utc
+from shopflow.sources.versions import read_current, replace_tables
 
 ORDER_STATUSES = ["1001", "1002", "1003", "1004"]  # allowed order_status codes
 USER_DEFAULTS = {"user_level": "1", "status": "active"}  # filled when absent
 
 
 def write_version(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    """Write ``df`` as a new version of ``table`` and return the version read back."""
-    path = run_dir(spark, f"tables/{table}")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Make ``df`` the current version of ``table`` and return it, read back."""
+    return replace_tables(table_dir(spark, "maintained"), {table: df})[table]
 
 
 def append_rows(table: DataFrame, rows: DataFrame, id_col: str = "id",
@@ -83,6 +82,28 @@ def purge_cancelled(orders: DataFrame, details: DataFrame) -> tuple[DataFrame, D
     return kept, rest
 
 
+def evolve_orders(orders: DataFrame) -> DataFrame:
+    """New order layout: the buyer renamed, the creation time as a timestamp (UTC), a new channel."""
+    created = F.try_to_timestamp("create_time", F.lit("yyyy-MM-dd HH:mm:ss"))
+    return orders.select("order_id", F.col("user_id").alias("buyer_id"), "order_status", "total_amount", created.alias("create_time"),
+                         F.lit(None).cast("string").alias("channel"))
+
+
+def maintain_orders(orders: DataFrame, details: DataFrame, path: str) -> DataFrame:
+    """Load both tables at ``path``, then update, purge and change them, each statement on what the last one left.
+
+    Returns the orders that are left with their number of details.  A statement that fails leaves both tables as they were.
+    """
+    spark = orders.sparkSession
+    current = lambda name: read_current(spark, path, name)
+    replace_tables(path, {"orders": orders, "order_details": details})
+    replace_tables(path, {"orders": order_status_rewrite(current("orders"))})
+    replace_tables(path, dict(zip(("orders", "order_details"), purge_cancelled(current("orders"), current("order_details")))))
+    replace_tables(path, {"orders": evolve_orders(current("orders"))})
+    counts = current("order_details").groupBy("order_id").agg(F.count("*").alias("detail_ct"))
+    return current("orders").join(counts, "order_id", "left").fillna(0, "detail_ct")
+
+
 def evolve_cart(carts: DataFrame) -> DataFrame:
     """New cart layout: rename id, retype user_id and sku_num, decimal price, new channel, drop the rest."""
     return carts.select(
@@ -124,7 +145,7 @@ def order_status_update_job(spark, data_dir):
 
 
 def cancelled_order_purge_job(spark, data_dir):
-    changes = C.records(spark, data_dir, ("biz",))
+    changes = C.split_tables(C.records(spark, data_dir, ("biz",)), ["order_info", "order_detail"])
     orders = C.current_orders(changes)
     details = C.current_details(changes).select("id", "order_id", "sku_id", "sku_num")
     kept, rest = purge_cancelled(orders, details)
@@ -132,13 +153,20 @@ def cancelled_order_purge_job(spark, data_dir):
     return write_version(spark, rest, "order_detail")
 
 
+def order_table_upkeep_job(spark, data_dir):
+    use_utc(spark)
+    changes = C.split_tables(C.records(spark, data_dir, ("biz",)), ["order_info", "order_detail"])
+    details = C.current_details(changes).select("id", "order_id", "sku_id", "sku_num")
+    return maintain_orders(C.current_orders(changes), details, table_dir(spark, "order_upkeep"))
+
+
 def cart_schema_evolve_job(spark, data_dir):
-    carts = C.current_state(C.cart_changes(C.records(spark, data_dir, ("biz",))))
+    carts = C.current_state(C.table_changes(C.records(spark, data_dir, ("biz",)), "cart_info"))
     return write_version(spark, evolve_cart(carts), "cart_info")
 
 
 def order_constraint_report_job(spark, data_dir):
-    changes = C.records(spark, data_dir, ("biz",))
+    changes = C.split_tables(C.records(spark, data_dir, ("biz",)), ["order_info", "order_detail"])
     return constraint_report(C.current_orders(changes), C.current_details(changes))
 
 
@@ -150,7 +178,7 @@ def user_dim_append_job(spark, data_dir, cutoff: str = "2026-03-08"):
     defaults filled and fresh ids generated after the table's largest id.
     """
     from shopflow.plans.catalog import day_end_ts
-    users = C.user_changes(C.records(spark, data_dir, ("biz",)))
+    users = C.table_changes(C.records(spark, data_dir, ("biz",)), "user_info", once=False)
     cut = day_end_ts(cutoff)
     table = C.current_state(users, as_of_ts=cut).select("id", "name", "login_name", "user_level",
                                                         "gender", "birthday", "create_time")

@@ -28,7 +28,7 @@ def sessions(pages: DataFrame) -> DataFrame:
         F.min_by(first, order).alias("first"), F.max_by(last, order).alias("last"),
         F.max_by("uid", F.when(F.col("uid").isNotNull(), order)).alias("uid"),
         F.count(F.lit(1)).alias("page_ct"),
-        F.sum(F.coalesce("during_time", F.lit(0))).alias("dur_sum"),
+        F.try_sum(F.coalesce("during_time", F.lit(0))).alias("dur_sum"),
         F.max(F.coalesce(F.col("page_id") == "payment_done", F.lit(False))).alias("paid"))
     return found.select("first.log_partition", "first.log_offset", "mid", "first.start_ts", "first.entry_page_id",
                         "first.vc", "first.ch", "first.ar", "first.is_new", "last.*", "uid", "page_ct", "dur_sum", "paid")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.text import keyword_words
-from shopflow.functions.timefmt import day_of, epoch_window, label
+from shopflow.functions.timefmt import day_of, epoch_window, from_millis, label
 from shopflow.operators.keyed import first_per_key
 from shopflow.operators.sequence import with_next_row
 from shopflow.operators.stage import stage
@@ -157,7 +157,7 @@ def traffic_measures(pages: DataFrame, within_seconds: int = 10) -> DataFrame:
 def traffic_summary(measures: DataFrame, seconds: int = 10) -> DataFrame:
     out = windowed(measures, "event_ts", seconds, GROUP4, [
         F.sum("uv").alias("uv_ct"), F.sum("sv").alias("sv_ct"), F.sum("pv").alias("pv_ct"),
-        F.sum("dur").alias("dur_sum"), F.sum("uj").alias("uj_ct")])
+        F.try_sum("dur").alias("dur_sum"), F.sum("uj").alias("uj_ct")])
     # Each measure counts by itself: a negative duration may cancel the others in a sum.
     return out.filter("uv_ct <> 0 OR sv_ct <> 0 OR pv_ct <> 0 OR dur_sum <> 0 OR uj_ct <> 0")
 
@@ -303,7 +303,7 @@ def item_log_rows(raw: DataFrame) -> DataFrame:
     acted = records.select(F.explode("actions").alias("a")).filter(
         F.col("a.ok") & (F.col("a.item_type") == "sku_id"))
     acts = acted.select(F.col("a.action_id").alias("log_name"),
-                        F.timestamp_millis("a.ts").alias("ts"), F.col("a.item").alias("item_id"))
+                        from_millis(F.col("a.ts")).alias("ts"), F.col("a.item").alias("item_id"))
     logs = buys.unionByName(refresh).unionByName(acts).withColumn("item_id", F.trim("item_id"))
     return logs.filter((F.col("item_id") != "") & F.col("ts").isNotNull())
 

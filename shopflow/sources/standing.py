@@ -17,8 +17,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 VERSION = "table_version"
 
 
+# Ends a text record: JSON may hold line breaks between its fields, but never this control character.
+RECORD_END = "\x1e\n"
+
+
 def _options(fmt: str) -> dict[str, str]:
-    return {"lineSep": "\n"} if fmt == "text" else {}
+    return {"lineSep": RECORD_END} if fmt == "text" else {}
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> DataFrame:

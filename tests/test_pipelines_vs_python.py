@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow.plans import applog, changes, orders, traffic
 from shopflow.sources.tables import read_table
@@ -365,6 +366,11 @@ def test_landings_read_back(spark):
     d = folder("odd")
     log_rows = applog.landing_rows(read_table(spark, d, "app_log"))
     change_rows = landing.landed_change_rows(changes.all_changes(spark, d))
+    # Made-up records that are spread over several lines, and one that ends in a line break.
+    spread = spark.range(4).select(F.lit("biz").alias("source"), F.col("id").alias("change_offset"), F.lit("t").alias("table_name"),
+                                   F.lit(None).cast("date").alias("dt"), F.concat(F.lit('{"a":\n\r\n'), "id", F.lit("}\n")).alias("line"))
+    change_rows = change_rows.unionByName(spread)
+    assert landing.landed(spread, run_dir(spark, "landing-test"), ["table_name", "dt"]).count() == 4
     for rows, parts in ((log_rows, ["dt"]), (change_rows, ["table_name", "dt"])):
         path, want = run_dir(spark, "landing-test"), collect(rows, [*parts, "line"])
         for _ in range(2):  # a second run leaves every line once
