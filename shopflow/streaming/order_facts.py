@@ -53,9 +53,9 @@ def add_messages(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     rows = stage(C.typed_rows(batch.select(F.lit("biz").alias("source"), "change_offset", "arrival_ts", "line"), C.ORDER_TABLES))
     if rows.isEmpty():
         return
-    rows.withColumn("hour", _hour(F.col("ts"))).withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
-        "hour", "batch_id", "table").parquet(folder)
-    stored = _near(spark, rows, folder).filter(F.col("batch_id") <= batch_id)
+    (rows.withColumn("hour", _hour(F.col("ts"))).withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "hour")
+         .write.mode("append").partitionBy("hour", "batch_id").parquet(folder))
+    stored = stage(_near(spark, rows, folder).filter(F.col("batch_id") <= batch_id))
     details = C.table_changes(stored, "order_detail", ["insert"])
     orders = C.table_changes(rows, "order_info", ["insert", "update"]).select(F.col("id").alias("order_id"))
     extras = [C.table_changes(rows, t, ["insert"]).select(F.col("order_detail_id").alias("id")) for t in C.ORDER_TABLES[2:]]
