@@ -17,7 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.functions.timefmt import day_of
 from shopflow.operators.stage import stage
 from shopflow.plans import applog, traffic
+from shopflow.session import run_dir
 from shopflow.sources.standing import VERSION, read_partitions, write_partitions
+from shopflow.sources.tables import read_table
 from shopflow.streaming import log_split
 
 # A page's outcome depends on its device's next page only if that follows within this time.
@@ -87,3 +89,22 @@ def read_logins(spark: SparkSession, out_dir: str) -> DataFrame:
     """The login summary, from the page output: who is back depends on a user's whole history."""
     pages = log_split.read_page_output(spark, f"{out_dir}/split")
     return traffic.login_summary(stage(pages.withColumn("day", day_of(F.col("event_ts"))).filter(traffic.LOGINS)))
+
+
+# ---- jobs ------------------------------------------------------------------------------
+
+def _streamed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    out = run_dir(spark, "log_summaries")
+    schema = read_table(spark, data_dir, "app_log").schema
+    start_summaries(spark, f"{data_dir.rstrip('/')}/app_log*.parquet", schema, f"{out}/data", f"{out}/checkpoint").awaitTermination()
+    return read_summary(spark, f"{out}/data", name)
+
+
+def traffic_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log to its end; return the traffic summary as it then stands."""
+    return _streamed(spark, data_dir, "traffic")
+
+
+def sequence_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log to its end; return the matches and timeouts of product views as they then stand."""
+    return _streamed(spark, data_dir, "sequence_match")

@@ -74,16 +74,21 @@ def test_summaries_of_late_records_equal_batch(spark):
 
 
 def test_dimension_upsert_stream_equals_batch(spark):
+    """Changes and config rows in any order: half of the config comes after all changes, and one slice comes twice."""
     from shopflow.plans import changes, dims
     from shopflow.streaming import dim_upsert
-    data = os.path.join(data_root(), "sf0.01")
-    schema = read_table(spark, data, "biz_changes").schema
+    data = os.path.join(data_root(), "odd")
     base = tempfile.mkdtemp(prefix="dims-")
-    stream = dim_upsert.change_stream(spark, {"biz": f"{data}/biz_changes*.parquet",
-                                              "catalog": f"{data}/catalog_changes*.parquet"}, schema)
-    config = lambda: read_table(spark, data, "table_config")
-    dim_upsert.start_dim_upsert(spark, stream, config, f"{base}/out", f"{base}/ck").awaitTermination()
-    want = dims.upserted(changes.all_changes(spark, data), read_table(spark, data, "table_config"))
+    tables = {name: read_table(spark, data, name) for name in ("biz_changes", "catalog_changes", "table_config")}
+    for name, table in tables.items():
+        for i, half in enumerate((0, 1, 0)):
+            table.filter(F.pmod(F.xxhash64(table.columns[0]), F.lit(2)) == half).coalesce(1).write.parquet(f"{base}/{name}/part-{i}")
+    schema, config_schema = tables["biz_changes"].schema, tables["table_config"].schema
+    for some, rules in (("part-0", "part-0"), ("part-*", "part-0"), ("part-*", "part-*")):
+        stream = dim_upsert.change_stream(spark, {s: f"{base}/{s}_changes/{some}/*.parquet" for s in ("biz", "catalog")}, schema)
+        stream = stream.unionByName(dim_upsert.config_stream(spark, f"{base}/table_config/{rules}/*.parquet", config_schema))
+        dim_upsert.start_dim_upsert(spark, stream, f"{base}/out", f"{base}/ck").awaitTermination()
+    want = dims.upserted(changes.all_changes(spark, data), tables["table_config"])
     _same(dim_upsert.read_dimensions(spark, f"{base}/out"), want)
 
 
