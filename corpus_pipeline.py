@@ -21,13 +21,20 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier predicts to be good."""
+    """Documents that the quality classifier predicts to be good.
+
+    Null and empty texts get the classifier's score of no words at all; repeated rows stay or go together.
+    """
     scored = quality_model.score(docs.select(F.struct("*").alias("doc"), "text"), quality_model.quality_weights(spark, sf_dir))
     return scored.filter("score >= 0.5").select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier document holds."""
+    """Documents without the lines that an earlier document holds.
+
+    Every document stays, also one that loses all its lines.  Null texts become empty; rows that share a ``doc_id`` are
+    one document and keep their lines alike.
+    """
     kept = line_dedup.dedup_lines(docs.select(F.struct("*").alias("doc"), "doc_id", "text"), run_dir(spark, "pipeline_lines"))
     columns = [F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
     return _with_length(kept.select(*columns))
@@ -36,19 +43,28 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: that with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay, and rows that share one stay or go together.
+    Null and empty texts are near copies of each other.  Rows without a ``doc_id`` stay.  Rows that share one stay or go
+    together, but a row with the same text as another of them goes.
     """
     groups = simhash.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().filter("doc_id IS NOT NULL AND count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(
+        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with personal data replaced by its kind."""
+    """Documents with personal data replaced by its kind; null texts stay null, and repeated rows are changed alike."""
     return _with_length(personal_data.redact(docs, personal_data.classifier(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of token ids with the documents' boundaries in them."""
+    """Sequences of token ids with the documents' boundaries in them.
+
+    A null or empty text adds its end mark alone; repeated rows are packed as often as they occur.
+    """
     pieces = packing.pack(docs, tokenizer_file("word_bpe_49k.json"), run_dir(spark, "pipeline_packing"), with_ids=True)
     return packing.sequences(pieces)
 
