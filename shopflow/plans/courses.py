@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.lookup import bounded_broadcast
+from shopflow.operators.stage import stage
 from shopflow.operators.ranking import pick_one
 from shopflow.session import run_dir
 from shopflow.sources.files import json_scan
@@ -45,7 +46,7 @@ def course_wide(course: DataFrame, cart: DataFrame, pay: DataFrame) -> DataFrame
     k = cart.select("courseid", "orderid", "discount", "sellmoney", "createtime")
     p = pay.select("orderid", "paymoney", F.col("createtime").alias("pay_createtime"))
     matched = k.join(bounded_broadcast(course), "courseid", "inner")
-    named = k.select("courseid").distinct()
+    named = stage(k.select("courseid").distinct())
     lonely = course.join(bounded_broadcast(named), "courseid", "left_anti")
     for name, kind in (("orderid", "string"), ("discount", "string"), ("sellmoney", "string"),
                        ("createtime", "string")):

@@ -50,3 +50,13 @@ def test_order_upkeep_builds_on_each_statement(spark):
         got = {r.order_id: (r.buyer_id, r.order_status, r.total_amount, r.create_time and str(r.create_time), r.channel, r.detail_ct) for r in rows}
         assert got == want and len(rows) == len(want)
     assert len(want) < len(orders)
+
+
+def test_text_scan_keeps_lines_and_session_settings(spark, tmp_path):
+    from shopflow.sources.files import text_scan
+    (tmp_path / "a.txt").write_bytes(b"one\r\n\ntwo")
+    (tmp_path / "b.txt").write_bytes(b"three|four")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert sorted(r.value for r in text_scan(spark, str(tmp_path / "a.txt")).collect()) == ["", "one\r", "two"]
+    assert sorted(r.value for r in text_scan(spark, str(tmp_path / "b.txt"), "|").collect()) == ["four", "three"]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
