@@ -2,10 +2,13 @@
 
 Fingerprints are leaves of a binary trie.  Two nodes of equal depth are visited together
 with the number of bits in which their paths differ, and a pair is given up as soon as that
-number exceeds the permitted distance.  The top of the trie is walked by Spark: its nodes
-are blocks of fingerprints, and every pair of blocks near enough is one unit of work.  Inside a
-pair the walk goes on over sorted arrays, and pairs of nodes that are connected already are
-skipped, so a large group of near copies does not cost all its pairs.
+number exceeds the permitted distance.
+
+The 64 bits are cut into one group more than bits may differ, so two fingerprints near enough agree
+in a whole group.  The trie is built once for each group, with that group on top, and walked below
+equal tops only: every fingerprint is shuffled a fixed number of times, however many there are.
+Subtrees are walked in parallel over sorted arrays, and pairs of nodes that are connected already
+are skipped, so a large group of near copies does not cost all its pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from shopflow.operators.stage import stage
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
-BLOCK = 1 << 17  # fingerprints in a block, about
+BLOCK = 1 << 23  # fingerprints walked in one task, about; larger subtrees are dealt to several
 LEAF_PAIRS = 64  # node pairs with no more fingerprint pairs than this are compared directly
 FRONTIER = 1 << 17  # node pairs walked at a time
 
@@ -85,17 +88,23 @@ class Labels:
         return (c[xl] == c[xh - 1]) & (c[yl] == c[yh - 1]) & (self.of[xl] == self.of[yl])
 
 
-def trie_links(x: np.ndarray, y: np.ndarray | None, depth: int, apart: int, max_bits: int) -> tuple:
+def trie_links(x: np.ndarray, y: np.ndarray | None, depth: int, max_bits: int) -> tuple:
     """Members and roots of the components that links between ``x`` and ``y`` (or inside ``x``) make.
 
-    Each array holds distinct unsigned fingerprints that agree in their first ``depth`` bits;
-    ``apart`` is the number of those bits in which the arrays differ.
+    Each array holds distinct unsigned fingerprints; only those that agree in their first ``depth`` bits are linked.
     """
     x = np.sort(x)
-    values = x if y is None else np.concatenate([x, np.sort(y)])
+    y = y if y is None else np.sort(y)
+    values = x if y is None else np.concatenate([x, y])
     n, labels = len(x), Labels(len(values))
-    start = (0, n, 0, n) if y is None else (0, n, n, len(values))
-    todo = [(depth, *(np.array([v]) for v in (*start, apart)))]
+
+    def top(v):
+        return v >> np.uint64(1) >> np.uint64(63 - depth)
+
+    tops = np.unique(top(x))
+    xl, xh = (np.searchsorted(top(x), tops, side) for side in ("left", "right"))
+    yl, yh = (xl, xh) if y is None else (n + np.searchsorted(top(y), tops, side) for side in ("left", "right"))
+    todo = [(depth, *(v[yl < yh] for v in (xl, xh, yl, yh, np.zeros_like(xl))))]
     while todo:
         depth, xl, xh, yl, yh, apart = todo.pop()
         if len(xl) > FRONTIER:
@@ -140,37 +149,37 @@ def trie_links(x: np.ndarray, y: np.ndarray | None, depth: int, apart: int, max_
 def links(found: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct ``fingerprint`` values within ``max_bits`` of each other.
 
-    Connected values stay connected, but a group's links number no more than its members for
-    each pair of blocks.
+    Connected values stay connected, but a group's links number no more than its members for each trie.
     """
-    spark = found.sparkSession
     distinct = stage(found.select("fingerprint").distinct())
-    depth = max(4, (distinct.count() // block).bit_length())
-    node = F.shiftrightunsigned("fingerprint", 64 - depth)
-    sizes = distinct.groupBy(node.alias("node")).agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
-    blocks = stage(distinct.withColumn("node", node).join(F.broadcast(sizes), "node")  # at most 2^depth rows
-                   .groupBy("node", F.pmod(F.xxhash64("fingerprint"), "blocks").alias("block"))
-                   .agg(F.collect_list("fingerprint").alias("values")))
-    masks = [m for m in range(1 << depth) if m.bit_count() <= max_bits]
-    name = F.struct("node", "block")
-    near = blocks.select(name.alias("x"), F.explode(F.lit(masks)).alias("mask"))
-    other = blocks.select(name.alias("y"))
-    pairs = (near.withColumn("node", F.col("x.node").bitwiseXOR(F.col("mask")))
-             .join(other, F.col("node") == F.col("y.node")).filter("x <= y").select("x", "y", "mask"))
-    pairs = (pairs.join(blocks.select(name.alias("x"), F.col("values").alias("xs")), "x")
-             .join(blocks.select(name.alias("y"), F.col("values").alias("ys")), "y"))
+    edges = [64 * g // (max_bits + 1) for g in range(max_bits + 2)]
+    width = {turn: end - turn for turn, end in zip(edges, edges[1:])}
+    depth = min(width[0], max(6, (64 * distinct.count() // block).bit_length()))
+    turned = distinct.select("fingerprint", F.explode(F.lit(edges[:-1])).alias("turn")).select(
+        "turn", F.expr("shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, 64 - turn)").alias("value"))
+    turned = turned.withColumn("node", F.shiftrightunsigned("value", 64 - depth))
+    parts = turned.groupBy("turn", "node").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts")).filter("parts > 1")
+    # There are at most 2^depth nodes for each group of bits.  The parts of a large one meet in pairs.
+    sized = turned.join(F.broadcast(parts), ["turn", "node"], "left").fillna(1, "parts")
+    met = sized.withColumn("part", F.pmod(F.xxhash64("value"), "parts").cast("int")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    met = met.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+    unit = ["turn", "node", "low", "high"]
+    units = met.groupBy(*unit).agg(F.collect_list(F.when(F.col("part") == F.col("low"), F.col("value"))).alias("xs"),
+                                   F.collect_list(F.when(F.col("part") != F.col("low"), F.col("value"))).alias("ys"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                same, mask, xs, ys = (c[row] for c in batch.columns)
-                x, y = (v.values.to_numpy().view(np.uint64) for v in (xs, ys))
-                a, b = trie_links(x, None if same.as_py() else y, depth, mask.as_py().bit_count(), max_bits)
-                yield pa.record_batch([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
-
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = pairs.select((F.col("x") == F.col("y")).alias("same"), F.col("mask").cast("bigint"), "xs", "ys", "x", "y")
-    return spread.repartition(parts, "x", "y").drop("x", "y").mapInArrow(run, "a BIGINT, b BIGINT")
+                turn, xs, ys = (c[row] for c in batch.columns)
+                turn, x, y = turn.as_py(), *(v.values.to_numpy().view(np.uint64) for v in (xs, ys))
+                found = trie_links(x, y if len(y) else None, width[turn], max_bits)
+                back = [(v >> np.uint64(turn) | v << np.uint64(-turn % 64)).view(np.int64) for v in found]
+                yield pa.record_batch([pa.array(v) for v in back], ["a", "b"])
+
+    # A fixed number of partitions, since small arrays may take long to walk.
+    count = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return units.repartition(count, *unit).select("turn", "xs", "ys").mapInArrow(run, "a BIGINT, b BIGINT")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

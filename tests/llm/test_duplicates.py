@@ -77,13 +77,13 @@ def clustered(n: int, seed: int) -> np.ndarray:
     return np.array(sorted(set(out)), np.uint64)
 
 
-@pytest.mark.parametrize("block, leaf, frontier", [(1 << 17, 64, 1 << 17), (16, 1, 8)])
+@pytest.mark.parametrize("block, leaf, frontier", [(1 << 17, 64, 1 << 17), (16, 1, 8), (2, 1, 8)])
 def test_trie_join_finds_all_links(spark, monkeypatch, block, leaf, frontier):
     monkeypatch.setattr(simhash, "LEAF_PAIRS", leaf)
     monkeypatch.setattr(simhash, "FRONTIER", frontier)
     x = clustered(400, 3)
     want = plain_components(x.tolist(), x.tolist(), 4)
-    a, b = simhash.trie_links(x, None, 0, 0, 4)
+    a, b = simhash.trie_links(x, None, 0, 4)
     root = dict(zip(a.tolist(), b.tolist()))
     assert [root.get(v, v) for v in x.tolist()] == want
     found = spark.createDataFrame([(int(v),) for v in x.view(np.int64)], "fingerprint BIGINT")
