@@ -155,10 +155,13 @@ def _lines_of(recs: DataFrame, tables: Sequence[str]) -> DataFrame:
     return found.filter(F.col("table").isin(list(tables)) & (F.col("source") == source))
 
 
-def typed_rows(recs: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """Records of ``tables`` out of raw lines, each parsed once: the typed fields are in a struct named like the table."""
+def typed_rows(recs: DataFrame, tables: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+    """Records of ``tables`` out of raw lines, each parsed once: the typed fields are in a struct named like the table.
+
+    ``also`` names columns of the raw lines to keep.
+    """
     fields = (F.when(F.col("table") == t, F.struct(*[c.alias(k) for k, c in layout(t).items()])).alias(t) for t in tables)
-    return _lines_of(recs, tables).select(*HEAD, "table", *fields)
+    return _lines_of(recs, tables).select(*HEAD, *also, "table", *fields)
 
 
 def split_tables(recs: DataFrame, tables: Sequence[str]) -> DataFrame:

@@ -50,7 +50,8 @@ def add_messages(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     that is repeated after a failure writes the same rows again.
     """
     spark, folder = batch.sparkSession, f"{out_dir}/changes"
-    rows = stage(C.typed_rows(batch.select(F.lit("biz").alias("source"), "change_offset", "arrival_ts", "line"), C.ORDER_TABLES))
+    rows = stage(C.typed_rows(batch.select(F.lit("biz").alias("source"), "change_offset", "arrival_ts", "line"), C.ORDER_TABLES,
+                              also=["arrival_ts"]))
     if rows.isEmpty():
         return
     (rows.withColumn("hour", _hour(F.col("ts"))).withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "hour")
@@ -62,10 +63,15 @@ def add_messages(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     concerned = (C.table_changes(rows, "order_detail", ["insert"]).unionByName(details.join(orders, "order_id", "left_semi"))
                  .unionByName(details.join(extras[0].union(extras[1]), "id", "left_semi")).dropDuplicates(C.KEY))
     messages = C.order_messages(stored, concerned)
+    # A message arrives with the later of its two records.
+    at = stored.groupBy("change_offset").agg(F.min("arrival_ts").alias("at"))
+    for offset in PAIR:
+        messages = messages.join(at.select(F.col("change_offset").alias(offset), F.col("at").alias(f"{offset}_at")), offset)
+    messages = messages.withColumn("arrival_ts", F.greatest(*[f"{offset}_at" for offset in PAIR])).drop(*[f"{offset}_at" for offset in PAIR])
     messages.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out_dir}/messages")
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_writer(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
@@ -74,7 +80,7 @@ def start_order_messages(spark: SparkSession, stream: DataFrame, out_dir: str, c
                          available_now: bool = True) -> StreamingQuery:
     """Keep the changelog of order details in ``out_dir`` from a stream of change lines."""
     use_utc(spark)
-    return _start(stream.writeStream.foreachBatch(lambda df, n: add_messages(df, n, out_dir)), checkpoint, available_now)
+    return start_writer(stream.writeStream.foreachBatch(lambda df, n: add_messages(df, n, out_dir)), checkpoint, available_now)
 
 
 def read_order_messages(spark: SparkSession, out_dir: str, dictionary: DataFrame) -> DataFrame:
@@ -115,7 +121,7 @@ def start_sku_amounts(spark: SparkSession, out_dir: str, checkpoint: str, availa
     rows = messages.filter("id IS NOT NULL").select("id", *C.LAST_MESSAGE, *[F.col(c).cast("string").alias(c) for c in ADDED[:3]], *amounts)
     changes = rows.groupBy("id").applyInPandasWithState(
         replace_amounts, "sign INT, " + ", ".join(f"{c} STRING" for c in ADDED), LAST_TYPE, "append", GroupStateTimeout.NoTimeout)
-    return _start(changes.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/amounts"), checkpoint, available_now)
+    return start_writer(changes.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/amounts"), checkpoint, available_now)
 
 
 def read_sku_summary(spark: SparkSession, out_dir: str, changes: DataFrame, seconds: int = 10) -> DataFrame:
@@ -134,7 +140,8 @@ def read_sku_summary(spark: SparkSession, out_dir: str, changes: DataFrame, seco
 
 # ---- jobs ------------------------------------------------------------------------------
 
-def _order_messages(spark: SparkSession, data_dir: str, out: str) -> None:
+def stream_change_log(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Stream the shop's change log to its end, with the changelog of order details in ``out``."""
     schema = read_table(spark, data_dir, "biz_changes").schema
     stream = spark.readStream.schema(schema).parquet(f"{data_dir.rstrip('/')}/biz_changes*.parquet")
     start_order_messages(spark, stream, out, f"{out}/checkpoint/messages").awaitTermination()
@@ -143,13 +150,13 @@ def _order_messages(spark: SparkSession, data_dir: str, out: str) -> None:
 def order_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the shop's change log to its end; return the changelog of order details."""
     out = run_dir(spark, "order_stream")
-    _order_messages(spark, data_dir, out)
+    stream_change_log(spark, data_dir, out)
     return read_order_messages(spark, out, C.dictionary(C.records(spark, data_dir, ("catalog",))))
 
 
 def sku_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the shop's change log and then its changelog to their ends; return the summary per window and SKU."""
     out = run_dir(spark, "sku_stream")
-    _order_messages(spark, data_dir, out)
+    stream_change_log(spark, data_dir, out)
     start_sku_amounts(spark, out, f"{out}/checkpoint/amounts").awaitTermination()
     return read_sku_summary(spark, out, C.split_tables(C.records(spark, data_dir, ("catalog",)), [*K.NAME_TABLES, "base_dic"]))
