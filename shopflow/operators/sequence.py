@@ -43,7 +43,7 @@ def with_last_row(df: DataFrame, key: str, order: Sequence[str], time_col: str,
                   marked: Column, bucket_seconds: int = 60, last_col: str = "last") -> DataFrame:
     """Add ``last_col``: a struct of ``carry`` columns of the key's latest ``marked`` row up to and including this one.
 
-    NULL before the key's first marked row.  ``order`` is as in :func:`with_next_row`.
+    NULL before the key's first marked row.  ``order`` is as in :func:`with_next_row`.  Rows without a key share one.
     """
     bucket = F.floor(F.unix_micros(F.col(time_col)) / (bucket_seconds * 1_000_000))
     rows = df.withColumn("_bucket", bucket).withColumn("_mark", F.when(marked, F.struct(*carry)))
@@ -51,7 +51,9 @@ def with_last_row(df: DataFrame, key: str, order: Sequence[str], time_col: str,
     position = F.when(F.col("_mark").isNotNull(), F.struct(*order))
     tails = rows.groupBy(key, "_bucket").agg(F.max_by("_mark", position).alias("_tail"))
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    tails = tails.select(key, "_bucket", F.last("_tail", ignorenulls=True).over(earlier).alias("_before"))
-    out = rows.withColumn("_last_in", F.last("_mark", ignorenulls=True).over(so_far)).join(tails, [key, "_bucket"], "left")
+    tails = tails.select(F.col(key).alias("_key"), F.col("_bucket").alias("_tail_bucket"),
+                         F.last("_tail", ignorenulls=True).over(earlier).alias("_before"))
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col("_bucket").eqNullSafe(F.col("_tail_bucket"))
+    out = rows.withColumn("_last_in", F.last("_mark", ignorenulls=True).over(so_far)).join(tails, same, "left")
     return (out.withColumn(last_col, F.coalesce("_last_in", "_before"))
-               .drop("_bucket", "_mark", "_last_in", "_before"))
+               .drop("_bucket", "_mark", "_last_in", "_before", "_key", "_tail_bucket"))

@@ -14,12 +14,17 @@ from shopflow.sources.standing import write_partitions
 RECORD = ["log_partition", "log_offset"]
 
 
-def sessions(pages: DataFrame) -> DataFrame:
-    """One row per session: a device's page views from an entry (no last page) up to its next entry.
+def with_entry(pages: DataFrame) -> DataFrame:
+    """Page views with the ``entry`` that opened their session: the device's last view without a last page.
 
-    Views before a device's first entry form a session of their own.
+    Views before a device's first entry have none and form a session of their own.
     """
-    rows = with_last_row(pages, "mid", T.ORDER, "event_ts", RECORD, F.col("last_page_id").isNull(), last_col="entry")
+    return with_last_row(pages, "mid", T.ORDER, "event_ts", RECORD, F.col("last_page_id").isNull(), last_col="entry")
+
+
+def sessions(pages: DataFrame) -> DataFrame:
+    """One row per session: a device's page views from an entry up to its next entry."""
+    rows = with_entry(pages)
     order = F.struct(*T.ORDER)
     first = F.struct(*RECORD, F.col("event_ts").alias("start_ts"), F.col("page_id").alias("entry_page_id"),
                      "vc", "ch", "ar", "is_new")
