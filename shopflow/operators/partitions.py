@@ -2,38 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import sys
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def map_partitions(df: DataFrame, fn: Callable[[pd.DataFrame, int | None], pd.DataFrame],
+def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame], int | None], pd.DataFrame],
                    schema: str, with_index: bool = False) -> DataFrame:
-    """Apply ``fn(rows, partition_index)`` to each partition's rows (Arrow batches, one call).
+    """Call ``fn(batches, partition_index)`` once for each partition that has rows.
 
-    The partition index is taken JVM-side with ``spark_partition_id()``; ``fn`` sees
-    all of one partition's batches concatenated, once per partition.
+    ``batches`` hands over the partition's rows a few thousand at a time, so a partition may be larger than memory.
+    The index is None unless ``with_index``.
     """
     module = sys.modules.get(getattr(fn, "__module__", ""))
     if module is not None and module.__name__ != "__main__":
         # Ship the function itself, so Python workers need not import its package.
         cloudpickle.register_pickle_by_value(module)
-    src = df.withColumn("_partition", F.spark_partition_id()) if with_index else df
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        index = None
-        if with_index:
-            index = int(rows["_partition"].iloc[0]) if len(rows) else None
-            rows = rows.drop(columns=["_partition"])
-        yield fn(rows, index)
-
-    return src.mapInPandas(run, schema)
+        first = next(batches, None)
+        if first is not None:
+            yield fn(chain([first], batches), TaskContext.get().partitionId() if with_index else None)
+
+    return df.mapInPandas(run, schema)

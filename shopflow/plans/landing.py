@@ -6,6 +6,8 @@ partitions that it writes; jobs return the rows of their own run.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,14 +133,13 @@ def traffic_backfill_job(spark, data_dir, day_from: str = "2026-03-03", day_to:
     return write_partitions(rows, table_dir(spark, "traffic_window"), ["dt"]).drop("dt")
 
 
-def partition_profile(rows: pd.DataFrame, index: int | None) -> pd.DataFrame:
+def partition_profile(batches: Iterator[pd.DataFrame], index: int | None) -> pd.DataFrame:
     """Per partition: its index, record count, line bytes and offset range."""
-    lines = rows["line"].fillna("")
+    parts = pd.DataFrame([(len(rows), int(rows["line"].fillna("").str.len().sum()), rows["log_offset"].min(), rows["log_offset"].max())
+                          for rows in batches], columns=["row_count", "line_bytes", "min_offset", "max_offset"])
     return pd.DataFrame({
-        "partition_index": [index], "row_count": [len(rows)],
-        "line_bytes": [int(lines.str.len().sum())],
-        "min_offset": [rows["log_offset"].min() if len(rows) else None],
-        "max_offset": [rows["log_offset"].max() if len(rows) else None]})
+        "partition_index": [index], "row_count": [parts["row_count"].sum()], "line_bytes": [parts["line_bytes"].sum()],
+        "min_offset": [parts["min_offset"].min()], "max_offset": [parts["max_offset"].max()]})
 
 
 def per_partition_job(spark, data_dir):
