@@ -8,6 +8,8 @@ carries narrow rows rather than whole JSON lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,14 +64,14 @@ def valid_records(raw: DataFrame) -> DataFrame:
     return typed_records(parse_log(raw).filter("valid"))
 
 
-def typed_records(parsed: DataFrame) -> DataFrame:
-    """Device fields, event time, UTC day and record kind of parsed valid records."""
+def typed_records(parsed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Device fields, event time, UTC day and record kind of parsed valid records; ``also`` names further columns to keep."""
     v = F.col("v")
     cols = {k: c for k, c in _common(v).items()}
     cols["ts_ms"] = J.whole_number(v, "$.ts")
     cols["has_start"] = J.is_object_at(v, "$.start")
     cols["has_page"] = J.is_object_at(v, "$.page")
-    out = parsed.select("log_offset", "log_partition", "line", "v",
+    out = parsed.select("log_offset", "log_partition", "line", "v", *also,
                         *[c.alias(k) for k, c in cols.items()])
     return (out.withColumn("event_ts", from_millis(F.col("ts_ms")))
                .withColumn("day", day_of(F.col("event_ts"))))

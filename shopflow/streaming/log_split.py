@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.operators.keyed import latest_per_key
+from shopflow.operators.stage import table_of
 from shopflow.plans import applog
 from shopflow.session import use_utc
 
@@ -30,12 +31,12 @@ def log_stream(spark: SparkSession, source: str, schema, files_per_batch: int |
 def split_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Write one micro-batch: dirty records and the start, page, error, action and display outputs.
 
-    The batch is parsed once and kept for the outputs it feeds.  A replayed batch adds its rows again; readers
+    The batch is parsed once, into a table that its outputs read.  A replayed batch adds its rows again; readers
     take each row once.
     """
-    parsed = applog.parse_log(batch).persist()
-    try:
-        records = applog.typed_records(parsed.filter("valid"))
+    parsed = applog.typed_records(applog.parse_log(batch), also=["arrival_ts", "valid"])
+    with table_of(parsed.withColumn("line", F.when(~F.col("valid"), F.col("line")))) as parsed:
+        records = parsed.filter("valid")
         outputs = {
             "quarantine": parsed.filter(~F.col("valid")).select("log_offset", "log_partition", "line", "arrival_ts"),
             "error": applog.error_rows_from(records),
@@ -46,8 +47,6 @@ def split_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         for name, rows in outputs.items():
             rows.write.mode("append").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
         _write_repaired(records, batch_id, out_dir)
-    finally:
-        parsed.unpersist()
 
 
 def _write_repaired(records: DataFrame, batch_id: int, out_dir: str) -> None:

@@ -45,3 +45,9 @@ def test_a_user_function_gets_a_partition_piece_by_piece(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(map(tuple, rows)) == [(0, 10, 95), (1, 10, 95)]
+
+
+def test_outputs_of_the_log_split_read_a_batch_in_parts_of_the_split_size(spark, sf0001, tmp_path, monkeypatch, small_splits):
+    found = parts_seen(monkeypatch, applog, "error_rows_from")
+    log_split.split_batch(read_table(spark, sf0001, "app_log").repartition(8), 0, str(tmp_path))
+    assert found[0] > 8
