@@ -51,3 +51,11 @@ def test_outputs_of_the_log_split_read_a_batch_in_parts_of_the_split_size(spark,
     found = parts_seen(monkeypatch, applog, "error_rows_from")
     log_split.split_batch(read_table(spark, sf0001, "app_log").repartition(8), 0, str(tmp_path))
     assert found[0] > 8
+
+
+def test_outputs_of_the_dimension_stream_read_a_batch_in_parts_of_the_split_size(spark, sf0001, tmp_path, monkeypatch, small_splits):
+    found = parts_seen(monkeypatch, dims, "dimension_values")
+    config = dim_upsert.config_stream(spark, os.path.join(sf0001, "table_config*.parquet"), read_table(spark, sf0001, "table_config").schema)
+    changes = dim_upsert.change_stream(spark, {"biz": os.path.join(sf0001, "biz_changes*.parquet")}, read_table(spark, sf0001, "biz_changes").schema)
+    dim_upsert.start_dim_upsert(spark, changes.unionByName(config), f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert found[0] > 8
