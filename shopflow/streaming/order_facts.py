@@ -4,19 +4,14 @@ Every micro-batch keeps its typed records in folders by the hour of their own ti
 most 905 s apart, so a batch reads the hours around its records and nothing else, however long the stream has run.  A record
 that arrives late takes the same way into the hours where it belongs.
 
-A later order change takes the place of an earlier one.  The summary therefore remembers what each detail last added,
-and adds the difference only.
+A later order change takes the place of an earlier one.  The summary therefore follows the newest message of each detail.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopflow.functions.timefmt import from_seconds, label
 from shopflow.operators.keyed import latest_per_key
@@ -90,49 +85,35 @@ def read_order_messages(spark: SparkSession, out_dir: str, dictionary: DataFrame
 
 
 AMOUNTS = ["original_amount", "activity_amount", "coupon_amount", "order_amount"]
-ADDED = ["od_ts_s", "sku_id", "source_type", *AMOUNTS]
-ADDED_TYPE = "od_ts_s BIGINT, sku_id BIGINT, source_type STRING, " + ", ".join(f"{c} DECIMAL(16,2)" for c in AMOUNTS)
-# Amounts are remembered as text, which keeps them exact.
-LAST_TYPE = "oi_ts_s BIGINT, order_offset BIGINT, detail_offset BIGINT, od_ts_s STRING, sku_id STRING, source_type STRING, " + \
-    ", ".join(f"{c} STRING" for c in AMOUNTS)
-
-
-def replace_amounts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a detail's newest message changes: its old amounts with sign -1, its new ones with sign 1."""
-    last = old = state.get if state.exists else None
-    for rows in batches:
-        for row in rows[[*C.LAST_MESSAGE, *ADDED]].itertuples(index=False, name=None):
-            if last is None or row[:3] > tuple(last[:3]):
-                last = row
-    if last is not old:
-        state.update(tuple(last))
-        if old is None or tuple(old[3:]) != tuple(last[3:]):
-            signed = [(-1, *old[3:])] if old is not None else []
-            yield pd.DataFrame([*signed, (1, *last[3:])], columns=["sign", *ADDED])
 
 
 def start_sku_amounts(spark: SparkSession, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Follow the changelog in ``out_dir`` and write what every message changes in the sums of its SKU."""
+    """Follow the changelog in ``out_dir`` and write what each detail adds to its SKU whenever it gets new messages.
+
+    The newest message of a detail counts, also if it is read before older ones.
+    """
     use_utc(spark)
     messages = spark.readStream.schema(spark.read.parquet(f"{out_dir}/messages").schema).parquet(f"{out_dir}/messages")
     original = (F.col("sku_num") * F.col("order_price")).try_cast("decimal(16,2)")
     sent = [original, *[F.col(f"split_{c}_amount") for c in ("activity", "coupon", "total")]]
-    amounts = [F.coalesce(c, F.lit(0)).cast("decimal(16,2)").cast("string").alias(name) for c, name in zip(sent, AMOUNTS)]
-    rows = messages.filter("id IS NOT NULL").select("id", *C.LAST_MESSAGE, *[F.col(c).cast("string").alias(c) for c in ADDED[:3]], *amounts)
-    changes = rows.groupBy("id").applyInPandasWithState(
-        replace_amounts, "sign INT, " + ", ".join(f"{c} STRING" for c in ADDED), LAST_TYPE, "append", GroupStateTimeout.NoTimeout)
-    return start_writer(changes.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/amounts"), checkpoint, available_now)
+    amounts = [F.coalesce(c, F.lit(0)).cast("decimal(16,2)").alias(name) for c, name in zip(sent, AMOUNTS)]
+    message = F.struct(*C.LAST_MESSAGE)
+    newest = messages.filter("id IS NOT NULL").groupBy("id").agg(
+        F.max(message).alias("message"), F.max_by(F.struct("od_ts_s", "sku_id", "source_type", *amounts), message).alias("added"))
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        batch.select("id", "message", "added.*").write.mode("append").parquet(f"{out_dir}/amounts/batch_id={batch_id}")
+
+    return start_writer(newest.writeStream.outputMode("update").foreachBatch(save), checkpoint, available_now)
 
 
 def read_sku_summary(spark: SparkSession, out_dir: str, changes: DataFrame, seconds: int = 10) -> DataFrame:
     """The summary per window and SKU as it stands, with the names of the catalog in ``changes``."""
-    rows = spark.read.parquet(f"{out_dir}/amounts")
-    start = F.floor(F.col("od_ts_s").cast("bigint") / seconds) * seconds
-    sums = [F.sum(F.col("sign") * F.col(c).cast("decimal(16,2)")).try_cast("decimal(18,2)").alias(c) for c in AMOUNTS]
-    sums = rows.groupBy(start.alias("start"), F.col("sku_id").cast("bigint").alias("sku_id"), "source_type").agg(*sums, F.sum("sign").alias("n"))
+    rows = latest_per_key(spark.read.parquet(f"{out_dir}/amounts"), ["id"], ["message"])
     known = C.dictionary(changes).select(F.col("dic_code").alias("source_type"))
-    sums = sums.join(known, "source_type", "left_semi").groupBy("start", "sku_id").agg(
-        *[F.sum(c).try_cast("decimal(18,2)").alias(c) for c in AMOUNTS], F.sum("n").alias("n")).filter("n > 0")
+    start = F.floor(F.col("od_ts_s") / seconds) * seconds
+    sums = rows.join(known, "source_type", "left_semi").groupBy(start.alias("start"), "sku_id").agg(
+        *[F.sum(c).try_cast("decimal(18,2)").alias(c) for c in AMOUNTS])
     stamp = lambda epoch: label(from_seconds(epoch))
     return K.with_names(sums.select(stamp(F.col("start")).alias("stt"), stamp(F.col("start") + seconds).alias("edt"), "sku_id", *AMOUNTS),
                         K.sku_names(changes))

@@ -59,3 +59,18 @@ def test_outputs_of_the_dimension_stream_read_a_batch_in_parts_of_the_split_size
     changes = dim_upsert.change_stream(spark, {"biz": os.path.join(sf0001, "biz_changes*.parquet")}, read_table(spark, sf0001, "biz_changes").schema)
     dim_upsert.start_dim_upsert(spark, changes.unionByName(config), f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
     assert found[0] > 8
+
+
+def test_amounts_of_details_are_kept_without_a_call_for_each_detail(spark, tmp_path, capsys):
+    message = ("id BIGINT, oi_ts_s BIGINT, order_offset BIGINT, detail_offset BIGINT, od_ts_s BIGINT, sku_id BIGINT, source_type STRING, sku_num BIGINT, "
+               "order_price DECIMAL(16,2), split_activity_amount DECIMAL(16,2), split_coupon_amount DECIMAL(16,2), split_total_amount DECIMAL(16,2)")
+    spark.createDataFrame([], message).write.parquet(f"{tmp_path}/messages")
+    spark.sql("SELECT 1L id, 2L oi_ts_s, 3L order_offset, 4L detail_offset, 5L od_ts_s, 6L sku_id, 'a' source_type, 7L sku_num").createOrReplaceTempView("one")
+    rows = spark.table("one").selectExpr("*", *[f"CAST(1 AS DECIMAL(16,2)) {c}" for c in (
+        "order_price", "split_activity_amount", "split_coupon_amount", "split_total_amount")])
+    rows.write.mode("append").parquet(f"{tmp_path}/messages")
+    query = order_facts.start_sku_amounts(spark, str(tmp_path), f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
