@@ -28,6 +28,8 @@ from shopflow.streaming import order_facts
 
 HOLD_SECONDS = 5
 MESSAGE = ["arrival", "order_offset", "detail_offset", "oi_ts_s", "order_status", "split_total_amount"]
+HOLD = ["id", "start", "version", "message_ct", *MESSAGE[1:]]
+HOLD_TYPE = ", ".join(f"{c} {'STRING' if c in ('order_status', 'split_total_amount') else 'BIGINT'}" for c in HOLD)
 COLUMNS = ["id", "hold_start", "message_ct", "detail_offset", "order_offset", "order_status", "oi_ts", "split_total_amount"]
 
 
@@ -45,15 +47,19 @@ def holds(messages: list[list], micros: int) -> dict[int, list]:
 
 
 def settle(seconds: int):
-    """The function that keeps one detail's messages and returns the holds that are new or have changed."""
+    """The function that keeps one detail's messages and returns the holds that are new or have changed.
+
+    Messages and holds are JSON texts: Spark converts every column for every detail by itself, which takes longer than the work.
+    """
     micros = seconds * 1_000_000
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         messages, sent, version = json.loads(state.get[0]) if state.exists else ([], [], 0)
         known = {tuple(m[1:3]): m for m in messages}
         for rows in batches:
-            for row in rows[MESSAGE].itertuples(index=False, name=None):
-                known[row[1:3]] = list(row)
+            for text in rows["message"]:
+                message = list(json.loads(text).values())
+                known[tuple(message[1:3])] = message
         now = state.getCurrentProcessingTimeMs() * 1000
         current = holds(list(known.values()), micros)
         due = {start: hold for start, hold in current.items() if start + micros <= now}
@@ -64,8 +70,8 @@ def settle(seconds: int):
         if len(due) < len(current):
             state.setTimeoutDuration(max(1, (min(current.keys() - due.keys()) + micros - now) // 1000 + 1))
         if changed:
-            yield pd.DataFrame([(key[0], start, version, count, *message[1:]) for start, count, message in changed],
-                               columns=["id", "start", "version", "message_ct", *MESSAGE[1:]])
+            rows = [(int(key[0]), start, version, count, *message[1:]) for start, count, message in changed]
+            yield pd.DataFrame({"hold": [json.dumps(dict(zip(HOLD, row))) for row in rows]})
 
     return run
 
@@ -85,11 +91,12 @@ def start_settled(spark: SparkSession, out_dir: str, checkpoint: str, dictionary
     path = f"{out_dir}/messages"
     messages = session.readStream.schema(spark.read.parquet(path).schema).parquet(path)
     known = dictionary.select(F.col("dic_code").alias("source_type"))
-    rows = messages.filter("id IS NOT NULL").join(known, "source_type", "left_semi").select(
-        "id", F.unix_micros("arrival_ts").alias("arrival"), *MESSAGE[1:5], F.col("split_total_amount").cast("string").alias("split_total_amount"))
+    sent = messages.filter("id IS NOT NULL").join(known, "source_type", "left_semi").withColumns(
+        {"arrival": F.unix_micros("arrival_ts"), "split_total_amount": F.col("split_total_amount").cast("string")})
+    rows = sent.select("id", F.to_json(F.struct(*MESSAGE), {"ignoreNullFields": "false"}).alias("message"))
     found = rows.groupBy("id").applyInPandasWithState(
-        settle(seconds), "id BIGINT, start BIGINT, version BIGINT, message_ct BIGINT, order_offset BIGINT, detail_offset BIGINT, "
-        "oi_ts_s BIGINT, order_status STRING, split_total_amount STRING", "kept STRING", "append", GroupStateTimeout.ProcessingTimeTimeout)
+        settle(seconds), "hold STRING", "kept STRING", "append", GroupStateTimeout.ProcessingTimeTimeout)
+    found = found.select(F.from_json("hold", HOLD_TYPE).alias("hold")).select("hold.*")
     writer = found.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/settled")
     return order_facts.start_writer(writer, checkpoint, available_now)
 

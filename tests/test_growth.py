@@ -74,3 +74,18 @@ def test_amounts_of_details_are_kept_without_a_call_for_each_detail(spark, tmp_p
     query.explain()
     plan = capsys.readouterr().out
     assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
+def test_a_detail_hands_over_its_messages_in_one_column():
+    class State:
+        exists, get, timeout = False, None, None
+
+        def getCurrentProcessingTimeMs(self):
+            return 100_000
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    sent = [dict(zip(settled.MESSAGE, m)) for m in ([1_000_000, 1, 9, 5, "a", "1.50"], [2_000_000, 2, 9, 7, None, None])]
+    found = list(settled.settle(5)((3,), iter([pd.DataFrame({"message": [json.dumps(m) for m in sent]})]), State()))
+    assert [[list(json.loads(h).values()) for h in rows["hold"]] for rows in found] == [[[3, 1_000_000, 0, 2, 2, 9, 7, None, None]]]
