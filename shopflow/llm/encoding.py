@@ -10,8 +10,12 @@ from __future__ import annotations
 import functools
 import json
 import os
+import string
 from array import array
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -67,6 +71,8 @@ class TextEncoder:
         self.space = " " if split == BYTE_LEVEL_PATTERN else ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        # What may follow a word's letters as one piece of its own; a special token holds none of it.
+        self.marks = "".join(set(string.punctuation).difference(*self.special)) if self.space else ""
         self.chars = byte_chars()
         self.before = self._in_vocabulary(self.space)
         self.model = self.tokenizer.model
@@ -89,6 +95,27 @@ class TextEncoder:
             ids[i] = self._word(word)
         return self._chunk(first) + b"".join(ids)
 
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each whole text, as :meth:`encode` gives them; a word that the texts share is looked up once."""
+        parts = pc.split_pattern(texts, " ")
+        starts, coded = parts.offsets.to_numpy(), parts.values.dictionary_encode()
+        words, places = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy().copy()
+        ids, odd = list(map(self.words.new.get, words)), []
+        for i in [i for i, known in enumerate(ids) if known is None]:
+            word = words[i]
+            # A space next to other white space is no safe cut.
+            if not word or word[0].isspace() or word[-1].isspace():
+                odd.append(i)
+            else:
+                ids[i] = self._word(word)
+        alone = set(np.searchsorted(starts, np.flatnonzero(np.isin(places, odd)), side="right") - 1) if odd else set()
+        # No space comes before a text's first word.
+        firsts = [self._chunk(word) for word in words[places[starts[:-1]]]]
+        places[starts[:-1]] = len(words) + np.arange(len(texts))
+        _, ends, joined = pa.array(ids + firsts, pa.large_binary()).take(pa.array(places)).buffers()
+        at, joined = np.frombuffer(ends, np.int64)[starts].tolist(), memoryview(joined or b"")
+        return [self.encode(texts[i].as_py()) if i in alone else bytes(joined[at[i]:at[i + 1]]) for i in range(len(texts))]
+
     def _spaced(self, text: str) -> bytes:
         """The same for texts with runs of white space, cut at the single spaces only."""
         first, *rest = SINGLE_SPACE.split(text)
@@ -103,6 +130,8 @@ class TextEncoder:
                 ids = self._merge(self.before + plain)
             elif plain.isalpha() and max(word) < END_OF_LATIN:
                 ids = self._merge(self._in_vocabulary(self.space + plain))
+            elif (letters := word.rstrip(self.marks)) != word and letters.isalpha() and max(letters) < END_OF_LATIN:
+                ids = self._word(letters) + self._piece(word[len(letters):])
             else:
                 ids = self._chunk(" " + word)
             self.words.put(word, ids)

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.corpus import documents, slices
+from shopflow.llm.corpus import documents, parts
 from shopflow.llm.encoding import text_encoder, tokenizer_file
 from shopflow.session import run_dir
 
@@ -64,9 +64,10 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, bl
                    "index": index}
             return pa.RecordBatch.from_pylist([row], schema=BLOCK_ARROW)
 
-        for doc_ids, texts in slices(batches):
-            for doc_id, text in zip(doc_ids.to_pylist(), texts):
-                ids = encoder.encode(text) + end
+        for part in parts(batches):
+            doc_ids, texts = part.columns
+            for doc_id, ids in zip(doc_ids.to_pylist(), encoder.encode_all(texts)):
+                ids += end
                 at, total = 0, len(ids) // 4
                 while at < len(ids):
                     take = min(len(ids) - at, size - len(buffer))

@@ -6,12 +6,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shopflow.llm import bpe_fragments, packing, token_planes, token_rollup
+from shopflow.llm import bpe_fragments, corpus, packing, token_planes, token_rollup
 from shopflow.llm.encoding import Recent, TextEncoder, tokenizer_file
 from tests.llm.conftest import by_id
 
@@ -36,6 +37,26 @@ def test_ids_equal_the_library(text):
     assert CODER.decode(CODER.encode(text)) == ENCODERS[BYTES][0].decode(ids, skip_special_tokens=False)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(TEXTS | st.sampled_from(["end. End", " the.\n", "the   the", "the's the'", ""]), max_size=8))
+def test_texts_encoded_together_have_the_ids_of_each(texts):
+    for path, (_, encoder) in ENCODERS.items():
+        assert encoder.encode_all(pa.array(texts, pa.string())) == [ids_of(path, text) for text in texts]
+
+
+def test_a_word_that_texts_share_is_looked_up_once(monkeypatch):
+    encoder, seen = TextEncoder(BYTES), []
+    monkeypatch.setattr(encoder, "_word", lambda word, original=encoder._word: seen.append(word) or original(word))
+    encoder.encode_all(pa.array(["a shared word"] * 50))
+    assert sorted(w for w in seen if w != "a") == ["shared", "word"]
+
+
+def test_parts_hold_every_row_and_about_the_size_asked_for():
+    batch = pa.RecordBatch.from_pydict({"n": list(range(9)), "text": ["", "ab", "c" * 25, "", "d", "e" * 9, "", "f" * 4, ""]})
+    found = [part["n"].to_pylist() for part in corpus.parts(iter([batch, batch.slice(0, 0)]), size=10)]
+    assert found == [[0, 1], [2, 3, 4], [5, 6], [7, 8]]
+
+
 def test_fragments_are_cut_at_pairs_that_no_token_holds():
     vocabulary = CODER.tokenizer.get_vocab()
     for word in ("Ġthough", "xqĠ1Ġzvv;Q"):
