@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.functions.timefmt import day_of
-from shopflow.operators.stage import stage
+from shopflow.operators.stage import stage, table_of
 from shopflow.plans import applog, traffic
 from shopflow.session import run_dir
 from shopflow.sources.standing import VERSION, read_partitions, write_partitions
@@ -57,9 +57,9 @@ def refresh(spark: SparkSession, batch_id: int, split_dir: str, out_dir: str) ->
     pages = spark.read.parquet(f"{split_dir}/page")
     if days := _touched_days(pages, "event_ts", batch_id):
         rows = log_split.newest(_on_days(pages, "event_ts", days), applog.PAGE_COLUMNS)
-        rows = stage(rows.withColumn("day", day_of(F.col("event_ts"))))
-        for name, (summarise, time) in PAGE_SUMMARIES.items():
-            _replace(summarise(rows), time, days, f"{out_dir}/{name}")
+        with table_of(rows.withColumn("day", day_of(F.col("event_ts")))) as rows:
+            for name, (summarise, time) in PAGE_SUMMARIES.items():
+                _replace(summarise(rows), time, days, f"{out_dir}/{name}")
 
     # Actions have a time of their own, so item logs are dated by the log and not by its record.
     displays, actions = (spark.read.parquet(f"{split_dir}/{name}") for name in ("display", "action"))

@@ -9,9 +9,9 @@ import pandas as pd
 import pytest
 
 from shopflow.operators.partitions import map_partitions
-from shopflow.plans import applog, dims
+from shopflow.plans import applog, dims, traffic
 from shopflow.sources.tables import read_table
-from shopflow.streaming import dim_upsert, log_split, order_facts, settled
+from shopflow.streaming import dim_upsert, log_split, order_facts, settled, windows
 from tests.conftest import data_root
 
 
@@ -53,6 +53,13 @@ def test_outputs_of_the_log_split_read_a_batch_in_parts_of_the_split_size(spark,
     assert found[0] > 8
 
 
+def test_window_summaries_read_the_pages_in_parts_of_the_split_size(spark, sf001, tmp_path, monkeypatch, small_splits):
+    found = parts_seen(monkeypatch, traffic, "bounces")
+    log_split.split_batch(read_table(spark, sf001, "app_log"), 0, f"{tmp_path}/split")
+    windows.refresh(spark, 0, f"{tmp_path}/split", f"{tmp_path}/out")
+    assert found[0] > 8
+
+
 def test_outputs_of_the_dimension_stream_read_a_batch_in_parts_of_the_split_size(spark, sf0001, tmp_path, monkeypatch, small_splits):
     found = parts_seen(monkeypatch, dims, "dimension_values")
     config = dim_upsert.config_stream(spark, os.path.join(sf0001, "table_config*.parquet"), read_table(spark, sf0001, "table_config").schema)
